@@ -13,10 +13,12 @@ Runs of inner spaces are never collapsed.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from functools import lru_cache
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -145,6 +147,11 @@ def clean_text_ascii_first(c: Column) -> Column:
     return _drop_dots_commas(_separators_to_space(t))
 
 
+# Executors may not have this package installed: ship the pandas UDF below by
+# value with each job instead of referring to it by module name.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @pandas_udf(StringType())
 def _nfkd(s: pd.Series) -> pd.Series:
     return s.str.normalize("NFKD")

@@ -401,3 +401,23 @@ def build_report(lines: DataFrame, layout: Layout, as_of=None, keep=()) -> DataF
     """Typed rows of one report from its feed lines."""
     staged = stage_report(lines, layout, as_of, keep=list(keep))
     return type_report(staged, layout, keep=list(keep))
+
+
+def key_column(layout: Layout, fields: dict) -> Column:
+    """The report's header key as the report cleans it (raw for invusa)."""
+    spec = SPECS[layout.report]
+    rule = spec.rules.get(spec.key, raw(spec.key))
+    return rule(fields, {})
+
+
+def data_fields(lines: DataFrame, layout: Layout, keep=LINE_ID, header_rows: bool = False) -> DataFrame:
+    """Raw fields of a report's lines, named by input name, plus ``key`` (the
+    cleaned key).  Header and blank-keyed lines are dropped unless
+    ``header_rows`` is set."""
+    parts = split_fields(F.col("line"), layout.inputs)
+    fields = {n: F.col(f"`{n}`") for n in parts}
+    out = lines.select(*keep, *[c.alias(n) for n, c in parts.items()])
+    out = out.withColumn("key", key_column(layout, fields))
+    if not header_rows:
+        out = out.where(header_filter(F.col("key"), SPECS[layout.report].token))
+    return out
