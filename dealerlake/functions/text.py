@@ -13,13 +13,14 @@ Runs of inner spaces are never collapsed.
 
 from __future__ import annotations
 
+import re
 import sys
 import unicodedata
 from functools import lru_cache
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -90,10 +91,102 @@ def fold_table() -> tuple[str, str, tuple[tuple[str, str], ...]]:
     return "".join(src), "".join(dst), tuple(multi)
 
 
-def _replace_all(c: Column, pairs) -> Column:
+def sql_literal(text: str) -> str:
+    """A SQL string literal for ``text`` that reads the same whatever the
+    session's string-escaping setting: quotes and backslashes are spliced in
+    with ``chr``."""
+    parts = [p for p in re.split(r"(['\\])", text) if p]
+    if not parts:
+        return "''"
+    sql = [f"chr({ord(p)})" if p in ("'", "\\") else f"'{p}'" for p in parts]
+    return sql[0] if len(sql) == 1 else f"concat({', '.join(sql)})"
+
+
+def _replace_sql(x: str, pairs) -> str:
     for search, rep in pairs:
-        c = F.replace(c, F.lit(search), F.lit(rep))
-    return c
+        x = f"replace({x}, {sql_literal(search)}, {sql_literal(rep)})"
+    return x
+
+
+def _trim_sql(x: str, extra: str = "", keep: str = "") -> str:
+    chars = "".join(ch for ch in EDGE_CHARS + extra if ch not in keep)
+    return f"btrim({x}, {sql_literal(chars)})"
+
+
+def _fold_sql(x: str) -> str:
+    src, dst, multi = fold_table()
+    return f"translate({_replace_sql(x, multi)}, {sql_literal(src)}, {sql_literal(dst)})"
+
+
+def _separators_sql(x: str) -> str:
+    return f"translate({x}, '/-_', '   ')"
+
+
+def _drop_dots_sql(x: str) -> str:
+    return f"translate({x}, '.,', '')"
+
+
+def _clean_code_sql(x: str, extra: str = "") -> str:
+    return _fold_sql(_replace_sql(_trim_sql(f"upper({x})", extra), MOJIBAKE_BASIC))
+
+
+def _phone_sql(x: str) -> str:
+    picks = " ".join(
+        f"WHEN instr({x}, {sql_literal(sep)}) > 0 THEN substr({x}, instr({x}, {sql_literal(sep)}) + {len(sep)})"
+        for sep in PHONE_SEPARATORS
+    )
+    picked = f"CASE {picks} ELSE {x} END"
+    return (f"CASE WHEN {x} IS NULL THEN NULL WHEN length({x}) < 2 THEN '' "
+            f"ELSE translate(upper({picked}), {sql_literal(PHONE_LETTERS)}, '') END")
+
+
+def _postal_sql(x: str) -> str:
+    code = _clean_code_sql(x)
+    return f"CASE WHEN length({code}) < 2 THEN '' ELSE substr({code}, 1, 5) END"
+
+
+# Cleaner bodies as SQL over the parameter ``s``.  They are registered once
+# per session as temporary SQL functions, which Spark inlines into native
+# expressions: building a column costs one call instead of dozens.
+_BODIES = {
+    "repair_mojibake": _replace_sql("s", MOJIBAKE_BASIC),
+    "repair_mojibake_extended": _replace_sql("s", MOJIBAKE_EXTENDED),
+    "fold_ascii": _fold_sql("s"),
+    "clean_code": _clean_code_sql("s"),
+    "clean_code_angle": _clean_code_sql("s", "<>"),
+    "clean_text": _fold_sql(_drop_dots_sql(_separators_sql(
+        _replace_sql(_trim_sql("upper(coalesce(s, ''))"), MOJIBAKE_EXTENDED)))),
+    "clean_text_ascii_first": _drop_dots_sql(_separators_sql(
+        _trim_sql(_fold_sql("upper(coalesce(s, ''))"), "<>"))),
+    "clean_email": _fold_sql(_separators_sql(
+        _replace_sql(_trim_sql("upper(s)", keep="@"), MOJIBAKE_EXTENDED))),
+    "clean_phone": _phone_sql("s"),
+    "clean_postal_code": _postal_sql("s"),
+}
+
+FUNCTION_PREFIX = "dealerlake_"
+_registered: set[str] = set()
+
+
+def register_functions(spark: SparkSession) -> None:
+    """Register the cleaners as temporary SQL functions in ``spark`` (once per
+    session).  They can then also be used from SQL, e.g.
+    ``SELECT dealerlake_clean_text(name) FROM t``."""
+    key = spark._jsparkSession.sessionUUID()
+    if key in _registered:
+        return
+    for name, body in _BODIES.items():
+        spark.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {FUNCTION_PREFIX}{name}(s STRING) "
+            f"RETURNS STRING RETURN {body}"
+        )
+    _registered.add(key)
+
+
+def _apply(name: str, c: Column) -> Column:
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+    register_functions(spark)
+    return F.call_function(f"{FUNCTION_PREFIX}{name}", c)
 
 
 def trim_edges(c: Column, extra: str = "", keep: str = "") -> Column:
@@ -104,99 +197,75 @@ def trim_edges(c: Column, extra: str = "", keep: str = "") -> Column:
 
 def repair_mojibake(c: Column, extended: bool = False) -> Column:
     """Replace UTF-8-read-as-cp1252 sequences by plain letters, in rule order."""
-    return _replace_all(c, MOJIBAKE_EXTENDED if extended else MOJIBAKE_BASIC)
+    return _apply("repair_mojibake_extended" if extended else "repair_mojibake", c)
 
 
 def fold_ascii(c: Column) -> Column:
     """Transliterate accented Latin letters and ligatures to ASCII; keep the rest."""
-    src, dst, multi = fold_table()
-    return F.translate(_replace_all(c, multi), src, dst)
-
-
-def _separators_to_space(c: Column) -> Column:
-    return F.translate(c, "/-_", "   ")
-
-
-def _drop_dots_commas(c: Column) -> Column:
-    return F.translate(c, ".,", "")
+    return _apply("fold_ascii", c)
 
 
 def clean_code(c: Column) -> Column:
     """Upper case, edge trim, basic mojibake repair, ASCII fold; NULL stays NULL."""
-    return fold_ascii(repair_mojibake(trim_edges(F.upper(c))))
+    return _apply("clean_code", c)
 
 
 def clean_code_angle(c: Column) -> Column:
     """As ``clean_code``, with ``<`` and ``>`` also trimmed at the edges."""
-    return fold_ascii(repair_mojibake(trim_edges(F.upper(c), extra="<>")))
+    return _apply("clean_code_angle", c)
 
 
 def clean_text(c: Column) -> Column:
     """Free text: NULL to '', upper, trim, full mojibake repair, separators to
     spaces, dots and commas removed, ASCII fold.  Never NULL."""
-    t = trim_edges(F.upper(F.coalesce(c, F.lit(""))))
-    t = repair_mojibake(t, extended=True)
-    return fold_ascii(_drop_dots_commas(_separators_to_space(t)))
+    return _apply("clean_text", c)
 
 
 def clean_text_ascii_first(c: Column) -> Column:
     """Free text folded to ASCII first, then trimmed (with angle brackets);
     mojibake is never repaired.  Never NULL."""
-    t = fold_ascii(F.upper(F.coalesce(c, F.lit(""))))
-    t = trim_edges(t, extra="<>")
-    return _drop_dots_commas(_separators_to_space(t))
-
-
-# Executors may not have this package installed: ship the pandas UDF below by
-# value with each job instead of referring to it by module name.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-@pandas_udf(StringType())
-def _nfkd(s: pd.Series) -> pd.Series:
-    return s.str.normalize("NFKD")
-
-
-def clean_text_nfkd(c: Column) -> Column:
-    """Free text by NFKD decomposition: trims with angle brackets, repairs two
-    cp1252 signs, separators to spaces, drops dots, commas and combining marks
-    (category Mn).  Letters without a decomposition, such as Ø, stay."""
-    t = _nfkd(F.upper(F.coalesce(c, F.lit(""))))
-    t = trim_edges(t, extra="<>")
-    t = _replace_all(t, [("‰", "A"), ("¢", "O")])
-    t = _drop_dots_commas(_separators_to_space(t))
-    return F.regexp_replace(t, r"\p{Mn}", "")
+    return _apply("clean_text_ascii_first", c)
 
 
 def clean_email(c: Column) -> Column:
     """E-mail: upper, trim keeping '@', full mojibake repair, separators to
     spaces, ASCII fold.  Inner dots and commas stay; NULL stays NULL."""
-    t = trim_edges(F.upper(c), keep="@")
-    t = repair_mojibake(t, extended=True)
-    return fold_ascii(_separators_to_space(t))
+    return _apply("clean_email", c)
 
 
 def clean_phone(c: Column) -> Column:
     """Keep what follows the first separator present (by priority), then drop
     letters.  Under two characters gives ''; NULL stays NULL."""
-    picked = c
-    for sep in reversed(PHONE_SEPARATORS):
-        picked = F.when(F.instr(c, sep) > 0, _after_first(c, sep)).otherwise(picked)
-    cleaned = F.translate(F.upper(picked), PHONE_LETTERS, "")
-    return F.when(c.isNull(), F.lit(None).cast("string")).when(F.length(c) < 2, F.lit("")).otherwise(cleaned)
-
-
-def _after_first(c: Column, sep: str) -> Column:
-    """Text after the first occurrence of ``sep`` (which must occur)."""
-    return c.substr(F.instr(c, sep) + F.lit(len(sep)), F.lit(1 << 30))
+    return _apply("clean_phone", c)
 
 
 def clean_postal_code(c: Column) -> Column:
     """Clean as a code, keep the first five characters; under two gives ''."""
-    code = clean_code(c)
-    return F.when(F.length(code) < 2, F.lit("")).otherwise(F.substring(code, 1, 5))
+    return _apply("clean_postal_code", c)
 
 
 def truncate_field(c: Column, n: int) -> Column:
     """First ``n`` characters of the raw value, before any cleaning."""
     return F.substring(c, 1, n)
+
+
+# Executors may not have this package installed: ship the pandas UDF below by
+# value with each job instead of referring to it by module name.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+@pandas_udf(StringType())
+def _nfkd(s: pd.Series) -> pd.Series:
+    return s.str.normalize("NFKD")
+
+
+def clean_text_nfkd(c: Column) -> Column:
+    """Free text by NFKD decomposition: trims with angle brackets, repairs two
+    cp1252 signs, separators to spaces, drops dots, commas and combining marks
+    (category Mn).  Letters without a decomposition, such as Ø, stay."""
+    t = _nfkd(F.upper(F.coalesce(c, F.lit(""))))
+    t = trim_edges(t, extra="<>")
+    for search, rep in [("‰", "A"), ("¢", "O")]:
+        t = F.replace(t, F.lit(search), F.lit(rep))
+    t = F.translate(F.translate(t, "/-_", "   "), ".,", "")
+    return F.regexp_replace(t, r"\p{Mn}", "")

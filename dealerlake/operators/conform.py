@@ -60,3 +60,22 @@ def conform_types(staged: DataFrame, layout: Layout) -> DataFrame:
     return staged.withColumn("reasons", reject_reasons(staged, layout)).withColumn(
         "good", F.size("reasons") == 0
     )
+
+
+def good_rows(conformed: DataFrame) -> DataFrame:
+    """Rows of ``conformed`` that fit every declared type and width.
+
+    A plain filter on ``good`` would be pushed below the cleaning projection
+    and evaluate every cleaner a second time inside the filter.  A generator
+    that yields one row for a good row and none otherwise keeps the check on
+    top of the projection, so each cleaner runs once per row.
+    """
+    keep = F.explode(F.when(F.col("good"), F.array(F.lit(True))).otherwise(F.array().cast("array<boolean>")))
+    return conformed.select("*", keep.alias("_keep")).drop("_keep")
+
+
+def rejected_reasons(conformed: DataFrame, *cols) -> DataFrame:
+    """One row per (rejected row, failing column check): ``cols`` plus
+    ``reason_code`` (``<column>:width`` or ``<column>:type``).  Exploding the
+    reason list needs no filter, so the cleaners are not evaluated twice."""
+    return conformed.select(*cols, F.explode("reasons").alias("reason_code"))

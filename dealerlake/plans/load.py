@@ -17,12 +17,13 @@ Load plan, per batch:
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealerlake.operators.conform import conform_types
+from dealerlake.operators.conform import conform_types, good_rows
 from dealerlake.operators.summary import service_invoice_summary
 from dealerlake.plans.reports import LINE_ID, SPECS, stage_report, type_report
 from dealerlake.session import join_small
@@ -70,89 +71,86 @@ def loaded_rows(lines: DataFrame, layout_files: DataFrame, report: str, as_of="2
     layouts = layouts or load_layouts(layout_files)
     layout = layouts[report]
     conformed = report_rows(newest_lines(lines, excluded), layout, as_of)
-    return type_report(conformed.where(F.col("good")), layout)
+    return type_report(good_rows(conformed), layout)
+
+
+def _load_one(staged: DataFrame, layout: Layout, target: str, as_of, tenants) -> list[tuple]:
+    """Load one report: refresh its typed table, rejects and (for service
+    sales) the invoice summary for every tenant in ``tenants``.  Returns
+    (client, branch, loaded, rejected) per tenant with rows."""
+    report = layout.report
+    conformed = report_rows(staged, layout, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = (conformed.groupBy("Client", "Branch")
+                  .agg(F.count(F.when(F.col("good"), 1)).alias("loaded"),
+                       F.count(F.when(~F.col("good"), 1)).alias("rejected"))
+                  .collect())
+        with_rows = {(r.Client, r.Branch) for r in counts if r.loaded}
+        with_rejects = {(r.Client, r.Branch) for r in counts if r.rejected}
+        good = type_report(conformed.where(F.col("good")), layout)
+        overwrite_tenants(good, os.path.join(target, report),
+                          cleared=[t for t in tenants if t not in with_rows])
+        rejects = conformed.where(~F.col("good")).select(*LINE_ID, "Client", "Branch", "reasons")
+        overwrite_tenants(rejects, os.path.join(target, "_rejects", report),
+                          cleared=[t for t in tenants if t not in with_rejects])
+        if report == "servta":
+            overwrite_tenants(service_invoice_summary(good), os.path.join(target, SUMMARY_TABLE),
+                              cleared=[t for t in tenants if t not in with_rows])
+        return [(r.Client, r.Branch, r.loaded, r.rejected) for r in counts]
+    finally:
+        conformed.unpersist()
 
 
 def load_reports(lines: DataFrame, layout_files: DataFrame, target: str, as_of="2026-01-01",
-                 excluded=("05",), reports=None) -> DataFrame:
+                 excluded=("05",), reports=None, parallel: int = 4) -> DataFrame:
     """Load the newest feed of every report for every tenant into typed tables
     under ``target`` (``<target>/<report>``, partitioned by Client and Branch),
     with rejected rows under ``<target>/_rejects/<report>`` and the service
     invoice summary under ``<target>/servtc``.
 
-    Returns one status row per loaded (client, branch, report): package,
-    status ``ok``/``failed``, loaded and rejected row counts.
+    Reports are independent, so up to ``parallel`` of them are planned and run
+    at the same time from driver threads (Spark schedules their jobs side by
+    side).  Returns one status row per loaded (client, branch, report):
+    package, status ``ok``/``failed``, loaded and rejected row counts.
     """
     spark = lines.sparkSession
     layouts = load_layouts(layout_files)
     reports = [r for r in (reports or SPECS) if r in layouts]
     routed = routed_members(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    newest = newest_packages(routed, excluded).persist(StorageLevel.MEMORY_AND_DISK)
+    # One row per tenant and report: small, so each report's refresh can name
+    # its tenants directly.
+    newest = newest_packages(routed, excluded).collect()
 
     staged_path = os.path.join(target, "_lines")
-    staged = newest_lines(lines, excluded, routed)
-    staged.write.mode("overwrite").partitionBy("report").parquet(staged_path)
+    newest_lines(lines, excluded, routed).write.mode("overwrite").partitionBy("report").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
+    routed.unpersist()
 
-    counts, failed = [], []
-    for report in reports:
-        layout = layouts[report]
-        conformed = None
+    def run(report):
+        tenants = [(r.client, r.branch) for r in newest if r.report == report]
         try:
-            conformed = report_rows(staged, layout, as_of).persist(StorageLevel.MEMORY_AND_DISK)
-            per_tenant = (conformed.groupBy("Client", "Branch")
-                          .agg(F.count(F.when(F.col("good"), 1)).alias("loaded"),
-                               F.count(F.when(~F.col("good"), 1)).alias("rejected"))
-                          .persist(StorageLevel.MEMORY_AND_DISK))
-            refreshed = newest.where(F.col("report") == report).select(
-                F.col("client").alias("Client"), F.col("branch").alias("Branch"))
-            with_rows = {(r.Client, r.Branch) for r in per_tenant.where(F.col("loaded") > 0).collect()}
-            with_rejects = {(r.Client, r.Branch) for r in per_tenant.where(F.col("rejected") > 0).collect()}
-            tenants = [tuple(r) for r in refreshed.collect()]
-            good = type_report(conformed.where(F.col("good")), layout)
-            overwrite_tenants(good, os.path.join(target, report),
-                              cleared=[t for t in tenants if t not in with_rows])
-            rejects = conformed.where(~F.col("good")).select(*LINE_ID, "Client", "Branch", "reasons")
-            overwrite_tenants(rejects, os.path.join(target, "_rejects", report),
-                              cleared=[t for t in tenants if t not in with_rejects])
-            if report == "servta":
-                overwrite_tenants(service_invoice_summary(good), os.path.join(target, SUMMARY_TABLE),
-                                  cleared=[t for t in tenants if t not in with_rows])
-            counts.append(per_tenant.select(
-                F.col("Client").alias("client"), F.col("Branch").alias("branch"),
-                F.lit(report).alias("report"), "loaded", "rejected"))
+            return report, _load_one(staged, layouts[report], target, as_of, tenants)
         except Exception:  # one failing report never stops the others
-            failed.append(report)
-        finally:
-            if conformed is not None:
-                conformed.unpersist()
-
-    status = _status(spark, newest, counts, failed, reports)
+            return report, None
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        results = dict(pool.map(run, reports))
+
+    rows = []
+    for r in newest:
+        if r.report not in results:
+            continue
+        counts = results[r.report]
+        if counts is None:
+            rows.append((r.client, r.branch, r.report, r.package, "failed", None, None))
+            continue
+        mine = next(((c[2], c[3]) for c in counts if (c[0], c[1]) == (r.client, r.branch)), (0, 0))
+        rows.append((r.client, r.branch, r.report, r.package, "ok", int(mine[0]), int(mine[1])))
     status_path = os.path.join(target, "_status")
-    status.write.mode("overwrite").parquet(status_path)
-    routed.unpersist()
-    newest.unpersist()
+    spark.createDataFrame(rows, STATUS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(status_path)
     return spark.read.parquet(status_path)
 
 
-def _status(spark: SparkSession, newest: DataFrame, counts, failed, reports) -> DataFrame:
-    base = newest.where(F.col("report").isin(list(reports))).select("client", "branch", "report", "package")
-    if counts:
-        allc = counts[0]
-        for c in counts[1:]:
-            allc = allc.unionByName(c)
-    else:
-        allc = spark.createDataFrame([], "client int, branch int, report string, loaded bigint, rejected bigint")
-    failed_col = F.col("report").isin(failed) if failed else F.lit(False)
-    joined = base.join(allc, ["client", "branch", "report"], "left")
-    return joined.select(
-        "client", "branch", "report", "package",
-        F.when(failed_col, F.lit("failed")).otherwise(F.lit("ok")).alias("status"),
-        F.when(failed_col, F.lit(None)).otherwise(F.coalesce("loaded", F.lit(0))).cast("bigint").alias("loaded"),
-        F.when(failed_col, F.lit(None)).otherwise(F.coalesce("rejected", F.lit(0))).cast("bigint").alias("rejected"),
-    )
-
-
 def dump_reports(spark: SparkSession, target: str, status: DataFrame, layout_files: DataFrame,
                  dump_root: str | None = None) -> DataFrame:
     """Write a SQL dump per loaded (client, branch, report) with status ok.

@@ -24,7 +24,7 @@ from dealerlake.operators.fields import as_of_column, split_fields
 from dealerlake.operators.summary import invoice_net_sign_summary
 from dealerlake.plans import load as L
 from dealerlake.plans.reports import LINE_ID, SPECS, data_fields, key_column, stage_report, type_report
-from dealerlake.operators.conform import conform_types
+from dealerlake.operators.conform import conform_types, rejected_reasons
 from dealerlake.session import job_folder, read_table
 from dealerlake.sinks import tables as K
 from dealerlake.sinks.dump import sql_tuple
@@ -135,21 +135,23 @@ def feed_quality_report(spark: SparkSession, d: str) -> DataFrame:
 
 
 def reject_counts(spark: SparkSession, d: str) -> DataFrame:
-    """Rows failing each width or type check, per report, tenant and column."""
+    """Rows failing each width or type check, per report, tenant and column.
+
+    Each report's failures are aggregated on their own (partial aggregation
+    before the shuffle) and only the small per-report counts are unioned.
+    """
     layouts = load_layouts(_layouts(spark, d))
     lines = L.newest_lines(_lines(spark, d), EXCLUDED)
     out = None
     for report, layout in layouts.items():
         conformed = L.report_rows(lines, layout, AS_OF)
-        part = conformed.where(~F.col("good")).select(
-            F.col("Client").alias("client"), F.col("Branch").alias("branch"),
-            F.lit(report).alias("report"), F.explode("reasons").alias("r"))
+        part = rejected_reasons(conformed, F.col("Client").alias("client"), F.col("Branch").alias("branch"))
+        code = F.split(F.col("reason_code"), ":")
+        part = part.groupBy("client", "branch", F.element_at(code, 1).alias("column"),
+                            F.element_at(code, -1).alias("reason")).agg(F.count("*").alias("rows"))
+        part = part.select("client", "branch", F.lit(report).alias("report"), "column", "reason", "rows")
         out = part if out is None else out.unionByName(part)
-    parts = F.split(F.col("r"), ":")
-    return out.select(
-        "client", "branch", "report",
-        F.element_at(parts, 1).alias("column"), F.element_at(parts, -1).alias("reason"),
-    ).groupBy("client", "branch", "report", "column", "reason").agg(F.count("*").alias("rows"))
+    return out
 
 
 # Line-level measures and operators

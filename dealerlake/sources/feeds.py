@@ -56,7 +56,9 @@ def attach_members(lines: DataFrame, members: DataFrame, dedup: bool = True) ->
         lines.select("package", "member", "line_no", "line"), members, ["package", "member"]
     )
     if dedup:
-        tagged = tagged.dropDuplicates(LINE_KEY)
+        # Copies are identical in every column, so a distinct over the whole
+        # row collapses them with a hash aggregate (no per-column buffers).
+        tagged = tagged.distinct()
     return tagged
 
 
