@@ -574,3 +574,103 @@ def newest_counter_sales(spark: SparkSession, d: str) -> tuple[DataFrame, DataFr
     typed = type_report(stage_report(tagged, layout, AS_OF, keep=[]), layout)
     rows = typed.select(*[F.col(f"`{n}`").alias(published_name(n)) for n, _ in layout.outputs])
     return rows, newest.select("client", "branch")
+
+
+# The same results stated in plain SQL over the input tables (registered as
+# views under their names), used to check the jobs above.
+
+_TOKEN_CASE = "CASE " + " ".join(
+    f"WHEN contains(upper(member), '{t}') THEN '{t}'" for t in P.TOKENS) + " END"
+_LAYOUT_LIST = ", ".join(f"'{r}'" for r in P.LAYOUT_REPORTS)
+
+PACKAGE_IDENTITY_SQL = """
+WITH names AS (SELECT package FROM feed_archives UNION SELECT package FROM feed_lines),
+codes AS (
+  SELECT package,
+         CASE WHEN length(package) >= 8 THEN substr(package, 1, 4) END AS client_code,
+         CASE WHEN length(package) >= 8 THEN substr(package, 5, 2) END AS branch_code
+  FROM names),
+parsed AS (
+  SELECT package, client_code, branch_code,
+         CASE WHEN regexp_full_match(client_code, '[0-9]{4}') AND client_code <> '0000'
+              THEN CAST(client_code AS INTEGER) END AS client,
+         CASE WHEN regexp_full_match(branch_code, '[0-9]{2}') THEN CAST(branch_code AS INTEGER) END AS branch
+  FROM codes)
+SELECT package, client_code, client, branch_code, branch,
+       coalesce(client IS NOT NULL AND branch IS NOT NULL, false) AS valid
+FROM parsed
+"""
+
+ROUTED_MEMBERS_SQL = f"""
+WITH members AS (SELECT DISTINCT package, member FROM feed_lines),
+tokens AS (
+  SELECT package, member, CASE WHEN lower(member) LIKE '%.txt' THEN {_TOKEN_CASE} END AS token
+  FROM members),
+routed AS (
+  SELECT *, max(CASE WHEN token = 'REFMOS' THEN 1 ELSE 0 END) OVER (PARTITION BY package) AS own_refmos
+  FROM tokens WHERE token IS NOT NULL)
+SELECT package, member, token,
+       CASE WHEN token = 'REFVTA' AND own_refmos = 0 THEN 'refmos' ELSE lower(token) END AS report,
+       (CASE WHEN token = 'REFVTA' AND own_refmos = 0 THEN 'refmos' ELSE lower(token) END) IN ({_LAYOUT_LIST})
+         AS has_layout,
+       token || substr(package, 5, 2) || '.txt' AS canonical_name
+FROM routed
+"""
+
+ROUTE_MEMBERS_SQL = f"SELECT * FROM ({ROUTED_MEMBERS_SQL}) r"
+
+REPORT_ALIAS_SQL = f"""
+SELECT package, member, token, CASE WHEN token = 'REFMOS' THEN 'refmos' ELSE report END AS report,
+       token = 'REFVTA' AND report = 'refmos' AS aliased
+FROM ({ROUTED_MEMBERS_SQL}) r WHERE token IN ('REFVTA', 'REFMOS')
+"""
+
+_LOADABLE_SQL = f"""
+SELECT r.package, r.member, r.report, i.client, i.branch, i.branch_code
+FROM ({ROUTED_MEMBERS_SQL}) r JOIN ({PACKAGE_IDENTITY_SQL}) i USING (package)
+WHERE i.valid AND r.has_layout
+"""
+
+LATEST_PACKAGE_SQL = f"""
+WITH held AS (
+  SELECT DISTINCT m.client, m.branch, m.report, m.package, l.received_at
+  FROM ({_LOADABLE_SQL}) m JOIN (SELECT DISTINCT package, received_at FROM feed_lines) l USING (package)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY client, branch, report ORDER BY received_at DESC, package DESC) AS rk,
+         count(DISTINCT package) OVER (PARTITION BY client, branch, report) AS packages
+  FROM held)
+SELECT client, branch, report, package, received_at, packages FROM ranked WHERE rk = 1
+"""
+
+LINE_SCAN_SQL = f"""
+SELECT DISTINCT l.package, l.member, l.line_no, m.client, m.branch, m.report, l.line
+FROM feed_lines l JOIN ({_LOADABLE_SQL}) m USING (package, member)
+"""
+
+SKIP_PREAMBLE_SQL = f"""
+SELECT package, member, line_no, line FROM ({LINE_SCAN_SQL}) s WHERE report = 'invusa' AND line_no > 2
+"""
+
+STAMP_TENANT_SQL = f"""
+SELECT package, member, line_no, client AS "Client", branch AS "Branch"
+FROM ({LINE_SCAN_SQL}) s WHERE report = 'sertec'
+"""
+
+EXCLUDE_BRANCHES_SQL = """
+WITH p AS (SELECT DISTINCT package FROM feed_lines)
+SELECT package, CAST(ltrim(substr(package, 1, 4), '0') AS INTEGER) AS client, substr(package, 5, 2) AS branch_code
+FROM p
+WHERE length(package) >= 8 AND regexp_full_match(substr(package, 1, 4), '[0-9]{4}')
+  AND substr(package, 1, 4) <> '0000' AND regexp_full_match(substr(package, 5, 2), '[0-9]{2}')
+  AND substr(package, 5, 2) NOT IN ('05')
+"""
+
+BRANCH_LOOKUP_SQL = """
+SELECT factura, fecha_factura, numero_parte, venta FROM refmos_published WHERE client = 31 AND branch = 1
+"""
+
+PARQUET_SCAN_SQL = "SELECT * FROM refmos_published"
+
+PUBLISH_TENANT_SQL = "SELECT * FROM refmos_published WHERE client = 31"
+
+PURGE_TENANT_SQL = "SELECT * FROM refmos_published WHERE client <> 31"

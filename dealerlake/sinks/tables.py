@@ -9,6 +9,7 @@ succeeds), and readers prune to the tenants they ask for.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,11 +36,22 @@ def overwrite_tenants(df: DataFrame, path: str, partition_cols=("Client", "Branc
     spark = spark or df.sparkSession
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols).parquet(path))
-    data_schema = _without(df.schema, partition_cols)
-    for values in cleared:
+    clear_partitions(spark, path, _without(df.schema, partition_cols), partition_cols, cleared)
+
+
+def clear_partitions(spark: SparkSession, path: str, data_schema: StructType, partition_cols, cleared) -> None:
+    """Overwrite each listed tenant partition with an empty file (its rows are
+    gone, other partitions untouched).  The small jobs run side by side."""
+    def clear(values):
         sub = "/".join(f"{c}={v}" for c, v in zip(partition_cols, values))
         spark.createDataFrame([], data_schema).coalesce(1).write.mode("overwrite").parquet(f"{path}/{sub}")
 
+    cleared = list(cleared)
+    if not cleared:
+        return
+    with ThreadPoolExecutor(max_workers=min(8, len(cleared))) as pool:
+        list(pool.map(clear, cleared))
+
 
 def refresh_tenants(new_rows: DataFrame, path: str, refreshed: DataFrame,
                     partition_cols=("Client", "Branch")) -> None:
@@ -145,8 +157,5 @@ def purge_tenant(spark: SparkSession, client: int, table_path: str | None = None
     table = spark.read.parquet(table_path)
     tenants = table.where(F.col(client_col) == client).select(client_col, branch_col).distinct()
     cleared = [tuple(r) for r in tenants.collect()]
-    data_schema = _without(table.schema, (client_col, branch_col))
-    for c, b in cleared:
-        spark.createDataFrame([], data_schema).coalesce(1).write.mode("overwrite").parquet(
-            f"{table_path}/{client_col}={c}/{branch_col}={b}"
-        )
+    clear_partitions(spark, table_path, _without(table.schema, (client_col, branch_col)),
+                     (client_col, branch_col), cleared)
