@@ -52,7 +52,11 @@ def reject_reasons(staged: DataFrame, layout: Layout) -> Column:
         else:
             bad = c.isNotNull() & ~fits_type(c, types[name], declared)
             checks.append(F.when(bad, F.lit(f"{name}:type")))
-    return F.array_compact(F.array(*checks))
+    # concat_ws skips the NULLs of passing checks; unlike array_compact (a
+    # lambda filter without code generation) it keeps the projection inside
+    # whole-stage code generation.  Reason codes never contain a comma.
+    joined = F.concat_ws(",", *checks)
+    return F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(joined, ","))
 
 
 def conform_types(staged: DataFrame, layout: Layout) -> DataFrame:

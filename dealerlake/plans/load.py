@@ -28,7 +28,7 @@ from dealerlake.operators.summary import service_invoice_summary
 from dealerlake.plans.reports import LINE_ID, SPECS, stage_report, type_report
 from dealerlake.session import join_small
 from dealerlake.sinks.dump import sql_dump, write_dumps
-from dealerlake.sinks.tables import overwrite_tenants
+from dealerlake.sinks.tables import balanced, overwrite_tenants
 from dealerlake.sources.archives import archive_lines
 from dealerlake.sources.feeds import attach_members, loadable_members, routed_members, skip_preamble
 from dealerlake.sources.layouts import Layout, load_layouts
@@ -54,6 +54,17 @@ def newest_lines(lines: DataFrame, excluded=(), routed: DataFrame | None = None)
     return attach_members(lines, members.select("package", "member", "client", "branch", "report"))
 
 
+def stage_newest_lines(lines: DataFrame, path: str, excluded=(), routed: DataFrame | None = None) -> DataFrame:
+    """Write the newest lines once, partitioned by report, and read them back.
+
+    This cuts the lineage of the join and the copy-collapsing shuffle, and
+    every report then scans only its own partition.
+    """
+    staged = newest_lines(lines, excluded, routed)
+    balanced(staged, ["report"]).write.mode("overwrite").partitionBy("report").parquet(path)
+    return lines.sparkSession.read.parquet(path)
+
+
 def report_rows(lines: DataFrame, layout: Layout, as_of) -> DataFrame:
     """Conformed rows of one report from its tagged lines (preamble skipped):
     staged values plus ``reasons`` and ``good``."""
@@ -102,7 +113,7 @@ def _load_one(staged: DataFrame, layout: Layout, target: str, as_of, tenants) ->
 
 
 def load_reports(lines: DataFrame, layout_files: DataFrame, target: str, as_of="2026-01-01",
-                 excluded=("05",), reports=None, parallel: int = 4) -> DataFrame:
+                 excluded=("05",), reports=None, parallel: int = 8) -> DataFrame:
     """Load the newest feed of every report for every tenant into typed tables
     under ``target`` (``<target>/<report>``, partitioned by Client and Branch),
     with rejected rows under ``<target>/_rejects/<report>`` and the service
@@ -121,9 +132,7 @@ def load_reports(lines: DataFrame, layout_files: DataFrame, target: str, as_of="
     # its tenants directly.
     newest = newest_packages(routed, excluded).collect()
 
-    staged_path = os.path.join(target, "_lines")
-    newest_lines(lines, excluded, routed).write.mode("overwrite").partitionBy("report").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    staged = stage_newest_lines(lines, os.path.join(target, "_lines"), excluded, routed)
     routed.unpersist()
 
     def run(report):
@@ -151,6 +160,36 @@ def load_reports(lines: DataFrame, layout_files: DataFrame, target: str, as_of="
     return spark.read.parquet(status_path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a dataset folder exists on the (possibly remote) file system."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def report_table(spark: SparkSession, target: str, layout: Layout) -> DataFrame:
+    """A loaded report table, columns in layout order."""
+    table = spark.read.parquet(os.path.join(target, layout.report))
+    return table.select(*[F.col(f"`{n}`") for n, _ in layout.outputs])
+
+
+def reject_counts(spark: SparkSession, target: str, layouts: dict[str, Layout]) -> DataFrame:
+    """Rows failing each check per (client, branch, report, column, reason),
+    from the rejects tables of a load.  A row failing two columns counts once
+    in each."""
+    out = spark.createDataFrame([], "client int, branch int, report string, code string")
+    for report in sorted(layouts):
+        path = os.path.join(target, "_rejects", report)
+        if not path_exists(spark, path):
+            continue
+        part = spark.read.parquet(path).select(
+            F.col("Client").alias("client"), F.col("Branch").alias("branch"),
+            F.lit(report).alias("report"), F.explode("reasons").alias("code"))
+        out = out.unionByName(part)
+    code = F.split(F.col("code"), ":")
+    return out.groupBy("client", "branch", "report", F.element_at(code, 1).alias("column"),
+                       F.element_at(code, -1).alias("reason")).agg(F.count("*").alias("rows"))
+
+
 def dump_reports(spark: SparkSession, target: str, status: DataFrame, layout_files: DataFrame,
                  dump_root: str | None = None) -> DataFrame:
     """Write a SQL dump per loaded (client, branch, report) with status ok.

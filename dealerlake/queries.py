@@ -24,7 +24,7 @@ from dealerlake.operators.fields import as_of_column, split_fields
 from dealerlake.operators.summary import invoice_net_sign_summary
 from dealerlake.plans import load as L
 from dealerlake.plans.reports import LINE_ID, SPECS, data_fields, key_column, stage_report, type_report
-from dealerlake.operators.conform import conform_types, rejected_reasons
+from dealerlake.operators.conform import conform_types, good_rows, rejected_reasons
 from dealerlake.session import job_folder, read_table
 from dealerlake.sinks import tables as K
 from dealerlake.sinks.dump import sql_tuple
@@ -89,12 +89,15 @@ def intake_packages(spark: SparkSession, d: str) -> DataFrame:
 
 
 def load_reports(spark: SparkSession, d: str) -> DataFrame:
-    return L.load_reports(_lines(spark, d), _layouts(spark, d), job_folder(spark, "load", d), AS_OF, EXCLUDED)
+    target = job_folder(spark, "load", d)
+    status = L.load_reports(_lines(spark, d), _layouts(spark, d), target, AS_OF, EXCLUDED)
+    _LOADED[(spark._jsparkSession.sessionUUID(), os.path.abspath(d))] = target
+    return status
 
 
 def dump_reports(spark: SparkSession, d: str) -> DataFrame:
-    target = job_folder(spark, "load", d)
-    status = L.load_reports(_lines(spark, d), _layouts(spark, d), target, AS_OF, EXCLUDED)
+    target = _load_target(spark, d)
+    status = spark.read.parquet(os.path.join(target, "_status"))
     return L.dump_reports(spark, target, status, _layouts(spark, d))
 
 
@@ -135,23 +138,10 @@ def feed_quality_report(spark: SparkSession, d: str) -> DataFrame:
 
 
 def reject_counts(spark: SparkSession, d: str) -> DataFrame:
-    """Rows failing each width or type check, per report, tenant and column.
-
-    Each report's failures are aggregated on their own (partial aggregation
-    before the shuffle) and only the small per-report counts are unioned.
-    """
-    layouts = load_layouts(_layouts(spark, d))
-    lines = L.newest_lines(_lines(spark, d), EXCLUDED)
-    out = None
-    for report, layout in layouts.items():
-        conformed = L.report_rows(lines, layout, AS_OF)
-        part = rejected_reasons(conformed, F.col("Client").alias("client"), F.col("Branch").alias("branch"))
-        code = F.split(F.col("reason_code"), ":")
-        part = part.groupBy("client", "branch", F.element_at(code, 1).alias("column"),
-                            F.element_at(code, -1).alias("reason")).agg(F.count("*").alias("rows"))
-        part = part.select("client", "branch", F.lit(report).alias("report"), "column", "reason", "rows")
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Rows failing each width or type check, per report, tenant and column,
+    counted from the rejects tables the load writes."""
+    target = _load_target(spark, d)
+    return L.reject_counts(spark, target, load_layouts(_layouts(spark, d)))
 
 
 # Line-level measures and operators
@@ -423,8 +413,24 @@ def blank_price_to_zero(spark: SparkSession, d: str) -> DataFrame:
 # Analytics over the rows a load writes
 
 
+_LOADED: dict[tuple[str, str], str] = {}
+
+
+def _load_target(spark, d):
+    """Folder of the report tables loaded from ``d``; the load runs once per
+    session and input folder, and later jobs read its tables."""
+    key = (spark._jsparkSession.sessionUUID(), os.path.abspath(d))
+    if key not in _LOADED:
+        target = job_folder(spark, "load", d)
+        L.load_reports(_lines(spark, d), _layouts(spark, d), target, AS_OF, EXCLUDED)
+        _LOADED[key] = target
+    return _LOADED[key]
+
+
 def _loaded(spark, d, report, layouts=None):
-    return L.loaded_rows(_lines(spark, d), _layouts(spark, d), report, AS_OF, EXCLUDED, layouts)
+    """Typed good rows the load wrote for one report, in layout order."""
+    layouts = layouts or load_layouts(_layouts(spark, d))
+    return L.report_table(spark, _load_target(spark, d), layouts[report])
 
 
 def monthly_vehicle_sales(spark: SparkSession, d: str) -> DataFrame:

@@ -34,11 +34,19 @@ def overwrite_tenants(df: DataFrame, path: str, partition_cols=("Client", "Branc
     all others.
     """
     spark = spark or df.sparkSession
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (balanced(df, partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols).parquet(path))
     clear_partitions(spark, path, _without(df.schema, partition_cols), partition_cols, cleared)
 
 
+def balanced(df: DataFrame, partition_cols) -> DataFrame:
+    """Rows grouped by output partition before a partitioned write, so each
+    tenant's rows land in few files instead of one file per task and tenant.
+    The rebalance is adaptive: a tenant holding a large share of the rows is
+    split over several tasks, and small tenants share one."""
+    return df.hint("rebalance", *partition_cols)
+
+
 def clear_partitions(spark: SparkSession, path: str, data_schema: StructType, partition_cols, cleared) -> None:
     """Overwrite each listed tenant partition with an empty file (its rows are
     gone, other partitions untouched).  The small jobs run side by side."""
