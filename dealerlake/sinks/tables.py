@@ -143,7 +143,8 @@ def read_namespace(spark: SparkSession, client: int, report: str, prefix: str =
     db = namespace(client, prefix)
     if not spark.catalog.databaseExists(db):
         return None
-    tables = sorted(t.name for t in spark.catalog.listTables(db) if t.name.startswith(report))
+    tables = sorted(t.name for t in spark.catalog.listTables(db)
+                    if not t.isTemporary and t.name.startswith(report))
     if not tables:
         return None
     out = None
