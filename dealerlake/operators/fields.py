@@ -54,9 +54,10 @@ def project_layout(df: DataFrame, outputs, keep=()) -> DataFrame:
     return df.select(*keep, *[F.col(f"`{n}`") for n in outputs])
 
 
-def header_filter(key: Column, token: str) -> Column:
+def header_filter(key: Column, token) -> Column:
     """True for data rows: the cleaned key is not the header token, '' or NULL."""
-    return key.isNotNull() & ~key.isin(token, "")
+    token = token if isinstance(token, Column) else F.lit(token)
+    return key.isNotNull() & (key != token) & (key != "")
 
 
 def drop_header_rows(df: DataFrame, key: str, token: str) -> DataFrame:

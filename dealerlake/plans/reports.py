@@ -421,3 +421,28 @@ def data_fields(lines: DataFrame, layout: Layout, keep=LINE_ID, header_rows: boo
     if not header_rows:
         out = out.where(header_filter(F.col("key"), SPECS[layout.report].token))
     return out
+
+
+def keyed_lines(lines: DataFrame, layouts: dict[str, Layout]) -> DataFrame:
+    """``lines`` (with a ``report`` column) plus, in one pass over all reports:
+    ``key`` (the cleaned key field of the line's report), ``token`` (the
+    report's header token) and ``n_inputs`` (its input field count).  The
+    rule is picked per row by report, so the lines are scanned once."""
+    parts = F.split(F.col("line"), r"\|", -1)
+    key = token = n_inputs = None
+    for report, layout in layouts.items():
+        spec = SPECS[report]
+        index = layout.inputs.index(spec.key)
+        rule = spec.rules.get(spec.key, raw(spec.key))
+        this = F.col("report") == report
+        k = rule({spec.key: F.get(parts, index)}, {})
+        key = F.when(this, k) if key is None else key.when(this, k)
+        token = F.when(this, F.lit(spec.token)) if token is None else token.when(this, F.lit(spec.token))
+        n = F.lit(len(layout.inputs))
+        n_inputs = F.when(this, n) if n_inputs is None else n_inputs.when(this, n)
+    return lines.select("*", key.alias("key"), token.alias("token"), n_inputs.alias("n_inputs"))
+
+
+def is_data_line(key="key", token="token"):
+    """Not a header (cleaned key equal to the token), not blank-keyed."""
+    return header_filter(F.col(key), F.col(token))

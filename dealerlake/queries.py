@@ -23,7 +23,9 @@ from dealerlake.functions import values as V
 from dealerlake.operators.fields import as_of_column, split_fields
 from dealerlake.operators.summary import invoice_net_sign_summary
 from dealerlake.plans import load as L
-from dealerlake.plans.reports import LINE_ID, SPECS, data_fields, key_column, stage_report, type_report
+from dealerlake.plans.reports import (
+    LINE_ID, SPECS, data_fields, is_data_line, keyed_lines, stage_report, type_report,
+)
 from dealerlake.operators.conform import conform_types, good_rows, rejected_reasons
 from dealerlake.session import job_folder, read_table
 from dealerlake.sinks import tables as K
@@ -107,32 +109,21 @@ def process_inbox(spark: SparkSession, d: str) -> DataFrame:
 
 
 def feed_quality_report(spark: SparkSession, d: str) -> DataFrame:
-    """Per package member: lines, headers, blank keys, short, long, data."""
+    """Per package member: lines, headers, blank keys, short, long, data.
+    One pass over the lines; the key rule is chosen per line by report."""
     layouts = load_layouts(_layouts(spark, d))
     lines = line_scan(_lines(spark, d))
-    keyed = None
-    for report, layout in layouts.items():
-        mine = lines.where(F.col("report") == report)
-        if SPECS[report].preamble:
-            mine = skip_preamble(mine, SPECS[report].preamble)
-        fields = split_fields(F.col("line"), layout.inputs)
-        pieces = F.size(F.split("line", r"\|", -1))
-        part = mine.select(
-            "package", "member", "report",
-            key_column(layout, fields).alias("key"),
-            F.lit(SPECS[report].token).alias("token"),
-            (pieces < len(layout.inputs)).alias("is_short"),
-            (pieces > len(layout.inputs)).alias("is_long"),
-        )
-        keyed = part if keyed is None else keyed.unionByName(part)
+    lines = lines.where(~((F.col("report") == "invusa") & (F.col("line_no") <= SPECS["invusa"].preamble)))
+    keyed = keyed_lines(lines, layouts)
+    pieces = F.size(F.split("line", r"\|", -1))
     is_header = F.coalesce(F.col("key") == F.col("token"), F.lit(False))
     is_blank = ~is_header & (F.col("key").isNull() | (F.col("key") == ""))
     out = keyed.groupBy("package", "member", "report").agg(
         F.count("*").alias("lines"),
         F.count(F.when(is_header, 1)).alias("headers"),
         F.count(F.when(is_blank, 1)).alias("blank_key"),
-        F.count(F.when(F.col("is_short"), 1)).alias("short"),
-        F.count(F.when(F.col("is_long"), 1)).alias("long"),
+        F.count(F.when(pieces < F.col("n_inputs"), 1)).alias("short"),
+        F.count(F.when(pieces > F.col("n_inputs"), 1)).alias("long"),
     )
     return out.withColumn("data", F.col("lines") - F.col("headers") - F.col("blank_key"))
 
@@ -189,13 +180,8 @@ def stamp_snapshot_date(spark: SparkSession, d: str) -> DataFrame:
 
 def drop_header_rows(spark: SparkSession, d: str) -> DataFrame:
     layouts = load_layouts(_layouts(spark, d))
-    lines = line_scan(_lines(spark, d))
-    out = None
-    for report, layout in layouts.items():
-        part = data_fields(lines.where(F.col("report") == report), layout, keep=[*LINE_ID, "report"])
-        part = part.select(*LINE_ID, "report", "key")
-        out = part if out is None else out.unionByName(part)
-    return out
+    keyed = keyed_lines(line_scan(_lines(spark, d)), layouts)
+    return keyed.where(is_data_line()).select(*LINE_ID, "report", "key")
 
 
 def require_date(spark: SparkSession, d: str) -> DataFrame:
@@ -522,13 +508,11 @@ def open_order_parts_value(spark: SparkSession, d: str) -> DataFrame:
 
 
 def duplicate_line_audit(spark: SparkSession, d: str) -> DataFrame:
+    """Data lines whose exact text repeats within one member: copies and the
+    first line number.  Partial aggregation collapses a much-repeated line
+    before the shuffle."""
     layouts = load_layouts(_layouts(spark, d))
-    lines = line_scan(_lines(spark, d))
-    data = None
-    for report, layout in layouts.items():
-        part = data_fields(lines.where(F.col("report") == report), layout, keep=[*LINE_ID, "line"])
-        part = part.select(*LINE_ID, "line")
-        data = part if data is None else data.unionByName(part)
+    data = keyed_lines(line_scan(_lines(spark, d)), layouts).where(is_data_line())
     out = data.groupBy("package", "member", "line").agg(
         F.count("*").alias("copies"), F.min("line_no").alias("first_line"))
     return out.where(F.col("copies") >= 2)
