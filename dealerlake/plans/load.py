@@ -207,7 +207,7 @@ def dump_reports(spark: SparkSession, target: str, status: DataFrame, layout_fil
         path = os.path.join(target, report)
         tenants = ok.where(F.col("report") == report).select(
             F.col("client").alias("Client"), F.col("branch").alias("Branch"))
-        rows = spark.read.parquet(path).join(F.broadcast(tenants), ["Client", "Branch"], "left_semi")
+        rows = join_small(spark.read.parquet(path), tenants, ["Client", "Branch"], "left_semi")
         layout = layouts[report]
         part = sql_dump(rows, tenants, report, [(n, layout.output_type(n)) for n, _ in layout.outputs])
         statements = part if statements is None else statements.unionByName(part)
@@ -242,7 +242,11 @@ def intake_packages(archives: DataFrame, staging: str, excluded=()) -> DataFrame
     bad_names = ids.where(~F.col("valid")).select("package", "received_at", F.lit("invalid package name").alias("reason"))
 
     decoded_path = os.path.join(staging, "decoded")
-    archive_lines(ids.where(F.col("valid"))).write.mode("overwrite").parquet(decoded_path)
+    # An archive is unpacked by one task; spreading packages by name over the
+    # cluster's cores keeps a file of many small archives from serialising
+    # the whole inbox into one task (and a retried task sees the same ones).
+    valid = ids.where(F.col("valid")).repartition(spark.sparkContext.defaultParallelism, "package")
+    archive_lines(valid).write.mode("overwrite").parquet(decoded_path)
     decoded = spark.read.parquet(decoded_path)
 
     unreadable = decoded.where(F.col("reason").isNotNull()).select("package", "received_at", "reason")

@@ -199,11 +199,80 @@ def conform_types_check(spark: SparkSession, d: str) -> DataFrame:
     return conform_types(staged, layout).select(*LINE_ID, "good", "reasons")
 
 
-def technician_hours(spark: SparkSession, d: str) -> DataFrame:
-    staged, layout = _staged(spark, d, "sertec")
+def _report_job(spark, d, report):
+    """Typed rows of one report over every package (copies collapsed,
+    headers and blank keys dropped), values kept at their cleaned length."""
+    staged, layout = _staged(spark, d, report)
     return type_report(staged, layout)
 
 
+def technician_hours(spark: SparkSession, d: str) -> DataFrame:
+    """Technician operations with paid and billed hours."""
+    return _report_job(spark, d, "sertec")
+
+
+def new_vehicle_inventory(spark: SparkSession, d: str) -> DataFrame:
+    """New vehicles in stock, with cost and days in stock at the load date."""
+    return _report_job(spark, d, "invnue")
+
+
+def used_vehicle_inventory(spark: SparkSession, d: str) -> DataFrame:
+    """Used vehicles in stock (title lines skipped), with cost and stock age."""
+    return _report_job(spark, d, "invusa")
+
+
+def new_vehicle_sales(spark: SparkSession, d: str) -> DataFrame:
+    """New vehicle invoices with markup on cost and net unit."""
+    return _report_job(spark, d, "vtanue")
+
+
+def used_vehicle_sales(spark: SparkSession, d: str) -> DataFrame:
+    """Used vehicle invoices with markup on cost and net unit."""
+    return _report_job(spark, d, "vtausa")
+
+
+def parts_purchases(spark: SparkSession, d: str) -> DataFrame:
+    """Parts purchase lines with a valid invoice date and positive unit cost."""
+    return _report_job(spark, d, "refcom")
+
+
+def parts_inventory(spark: SparkSession, d: str) -> DataFrame:
+    """Parts in stock per warehouse with costs and price list."""
+    return _report_job(spark, d, "refinv")
+
+
+def parts_counter_sales(spark: SparkSession, d: str) -> DataFrame:
+    """Counter sale lines with markup on cost and net unit."""
+    return _report_job(spark, d, "refmos")
+
+
+def parts_open_orders(spark: SparkSession, d: str) -> DataFrame:
+    """Parts on open work orders with their amounts."""
+    return _report_job(spark, d, "refoep")
+
+
+def parts_service_sales(spark: SparkSession, d: str) -> DataFrame:
+    """Parts sold through service orders, with markup on cost."""
+    return _report_job(spark, d, "refser")
+
+
+def service_open_orders(spark: SparkSession, d: str) -> DataFrame:
+    """Open service work orders with their amounts."""
+    return _report_job(spark, d, "seroep")
+
+
+def service_sales(spark: SparkSession, d: str) -> DataFrame:
+    """Invoiced service operations: workshop, labour, materials and sublet
+    amounts, totals, profit, markup and net unit."""
+    return _report_job(spark, d, "servta")
+
+
+def service_invoice_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Service lines summed per tenant and invoice attributes, with the
+    invoice's net sign, as the load writes it."""
+    return spark.read.parquet(os.path.join(_load_target(spark, d), L.SUMMARY_TABLE))
+
+
 # Sinks and table operations over the published counter-sales table
 
 
