@@ -18,10 +18,15 @@ from pyspark.sql.streaming import StreamingQuery
 from dealerlake.plans.load import intake_packages
 
 
+# Columns of Spark's binary file source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
 def inbox_stream(spark: SparkSession, inbox: str) -> DataFrame:
     """Streaming DataFrame of packages: package (file name), received_at
     (file modification time) and content."""
     files = (spark.readStream.format("binaryFile")
+             .schema(BINARY_FILE_SCHEMA)
              .option("pathGlobFilter", "*.[zZ][iI][pP]")
              .load(inbox))
     return files.select(
