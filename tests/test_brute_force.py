@@ -124,3 +124,45 @@ def test_markup_and_net_sign(data):
     got_s = {(r.package, r.member, r.line_no): r.VentasNetas for r in q.net_sale_sign(spark, d).collect()}
     assert got_m == want_m
     assert got_s == want_s
+
+
+def test_conform_types_counter_sales(data):
+    """Reasons per counter-sales row: text wider than declared, or a raw
+    quantity that is not a number fitting decimal(15,4)."""
+    spark, d, lines, layouts = data
+    layout = layouts["refmos"]
+    idx = {n: i for i, n in enumerate(layout.inputs)}
+
+    def cut(n):
+        return lambda s: None if s is None else s[:n]
+
+    text_rules = {
+        "Factura": R.clean_text, "TipoPago": R.clean_text, "TipoVenta": R.clean_text, "TipoParte": R.clean_text,
+        "NumeroParte": R.clean_text, "NumeroVendedor": R.clean_text, "Direccion": R.clean_text,
+        "CP": lambda s: R.clean_text(cut(5)(s)), "NombreCliente": lambda s: R.clean_text(cut(30)(s)),
+        "NombreVendedor": cut(30), "Telefono": R.clean_code, "RFC": lambda s: R.clean_code(cut(13)(s)),
+        "Email": lambda s: R.clean_email(cut(40)(s)),
+    }
+    widths = {n: int(t.split("(")[1].rstrip(")")) for n, t in layout.outputs if "char" in t}
+    want = {}
+    refmos = lines[lines.report == "refmos"]
+    for pkg, mem, line_no, line in zip(refmos.package, refmos.member, refmos.line_no, refmos.line):
+        f = fields(line, len(layout.inputs))
+        key = R.clean_text(f[idx["Factura"]])
+        if key in ("", "FACTURA"):
+            continue
+        reasons = []
+        for name, _ in layout.outputs:
+            if name in widths:
+                value = text_rules[name](f[idx[name]])
+                if value is not None and len(value) > widths[name]:
+                    reasons.append(f"{name}:width")
+            elif name == "Cantidad":
+                raw = f[idx[name]]
+                value = R.to_decimal(raw, 4)
+                fits = value is not None and len(str(abs(value)).split(".")[0]) <= 11
+                if raw is not None and not fits:
+                    reasons.append(f"{name}:type")
+        want[(pkg, mem, line_no)] = (not reasons, reasons)
+    got = {(r.package, r.member, r.line_no): (r.good, list(r.reasons)) for r in q.conform_types_check(spark, d).collect()}
+    assert got == want
