@@ -11,7 +11,7 @@ filter, project, with no shuffle and no Python.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -135,9 +135,7 @@ class ReportSpec:
     rules: dict[str, Rule]
     snapshot: bool = False
     preamble: int = 0
-    key_raw: bool = False
     require: tuple[str, ...] = ()
-    order: tuple[str, ...] = field(default=())
 
 
 def _vehicle_sales(report: str, job: str) -> ReportSpec:
@@ -176,7 +174,7 @@ SPEC_LIST = [
         },
     ),
     ReportSpec(
-        "invusa", "used_vehicle_inventory", "Vin", "VIN", snapshot=True, preamble=2, key_raw=True,
+        "invusa", "used_vehicle_inventory", "Vin", "VIN", snapshot=True, preamble=2,
         rules={
             "NumeroInventario": cut("NumeroInventario", 10),
             "Marca": cut("Marca", 10),

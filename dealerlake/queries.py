@@ -20,19 +20,19 @@ from pyspark.sql.types import StructField, StructType
 from dealerlake.functions import measures as M
 from dealerlake.functions import text as T
 from dealerlake.functions import values as V
-from dealerlake.operators.fields import as_of_column, split_fields
+from dealerlake.operators.fields import as_of_column
 from dealerlake.operators.summary import invoice_net_sign_summary
 from dealerlake.plans import load as L
 from dealerlake.plans.reports import (
     LINE_ID, SPECS, data_fields, is_data_line, keyed_lines, stage_report, type_report,
 )
-from dealerlake.operators.conform import conform_types, good_rows, rejected_reasons
+from dealerlake.operators.conform import conform_types
 from dealerlake.session import job_folder, read_table
 from dealerlake.sinks import tables as K
 from dealerlake.sinks.dump import sql_tuple
 from dealerlake.sources import archives as A
 from dealerlake.sources import packages as P
-from dealerlake.sources.feeds import line_scan, member_list, routed_members, skip_preamble
+from dealerlake.sources.feeds import line_scan, routed_members, skip_preamble
 from dealerlake.sources.layouts import layout_catalog, load_layouts, report_table_columns, spark_type
 from dealerlake.sources.layouts import layout_column_list as _column_list
 
