@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from dealerlake.operators.conform import conform_types, good_rows
 from dealerlake.operators.summary import service_invoice_summary
 from dealerlake.plans.reports import LINE_ID, SPECS, stage_report, type_report
-from dealerlake.session import join_small
+from dealerlake.session import BROADCAST_MAX_ROWS, join_small
 from dealerlake.sinks.dump import sql_dump, write_dumps
 from dealerlake.sinks.tables import balanced, overwrite_tenants
 from dealerlake.sources.archives import archive_lines
@@ -200,14 +200,17 @@ def dump_reports(spark: SparkSession, target: str, status: DataFrame, layout_fil
     """
     layouts = load_layouts(layout_files)
     dump_root = dump_root or os.path.join(target, "_dumps")
-    ok = status.where(F.col("status") == "ok")
-    reports = [r.report for r in ok.select("report").distinct().collect()]
+    # One row per loaded tenant and report: bounded metadata, read once.
+    ok = status.where(F.col("status") == "ok").select("client", "branch", "report").collect()
+    by_report: dict[str, list[tuple[int, int]]] = {}
+    for r in ok:
+        by_report.setdefault(r.report, []).append((r.client, r.branch))
     statements, sizes = None, None
-    for report in sorted(reports):
-        path = os.path.join(target, report)
-        tenants = ok.where(F.col("report") == report).select(
-            F.col("client").alias("Client"), F.col("branch").alias("Branch"))
-        rows = join_small(spark.read.parquet(path), tenants, ["Client", "Branch"], "left_semi")
+    for report in sorted(by_report):
+        pairs = by_report[report]
+        tenants = spark.createDataFrame(pairs, "Client int, Branch int")
+        small = F.broadcast(tenants) if len(pairs) <= BROADCAST_MAX_ROWS else tenants
+        rows = spark.read.parquet(os.path.join(target, report)).join(small, ["Client", "Branch"], "left_semi")
         layout = layouts[report]
         part = sql_dump(rows, tenants, report, [(n, layout.output_type(n)) for n, _ in layout.outputs])
         statements = part if statements is None else statements.unionByName(part)

@@ -162,12 +162,28 @@ class Layout:
         return TYPE_OVERRIDES.get((self.report, name), dict(self.outputs)[name])
 
 
+_LAYOUT_CACHE: dict[tuple, dict[str, "Layout"]] = {}
+
+
 def load_layouts(layout_files: DataFrame) -> dict[str, Layout]:
     """Read every layout once into planning objects.
 
     The catalog is configuration (twelve small files), so it is brought to the
-    driver to shape the report plans; feed data never is.
+    driver to shape the report plans; feed data never is.  Layouts read from
+    files are kept per session and file list, so jobs of one run parse them
+    once.
     """
+    files = tuple(sorted(layout_files.inputFiles()))
+    key = (layout_files.sparkSession._jsparkSession.sessionUUID(), files) if files else None
+    if key is not None and key in _LAYOUT_CACHE:
+        return _LAYOUT_CACHE[key]
+    layouts = _collect_layouts(layout_files)
+    if key is not None:
+        _LAYOUT_CACHE[key] = layouts
+    return layouts
+
+
+def _collect_layouts(layout_files: DataFrame) -> dict[str, Layout]:
     rows = layout_catalog(layout_files).collect()
     by_report: dict[tuple[str, str], dict[str, list]] = {}
     for r in rows:
