@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from dealerlake.functions.text import clean_text
+
 # Shape of a plain decimal number: optional sign, digits, optional point with
 # digits, surrounded by optional white space.  Rejects thousands separators,
 # exponents and words such as N/D.
@@ -59,8 +61,15 @@ def to_int(c: Column) -> Column:
     return F.when(c.rlike(INT_PATTERN), whole.try_cast("int"))
 
 
-def blank_price_to_zero(c: Column, precision: int = 18, scale: int = 4) -> Column:
-    """NULL, empty or only spaces give 0; otherwise as ``to_decimal``."""
+def blank_price_to_zero(c: Column, precision: int = 18, scale: int = 4, clean_first: bool = False) -> Column:
+    """NULL, empty or only spaces give 0; otherwise as ``to_decimal``.
+
+    ``clean_first=True`` passes the value through the free-text cleaner before
+    parsing, as older loads did; that drops the decimal point, so ``12.50``
+    reads as 1250.
+    """
+    if clean_first:
+        c = clean_text(c)
     return F.when(c.isNull() | (F.trim(c) == ""), F.lit(0).cast(f"decimal({precision},{scale})")).otherwise(
         to_decimal(c, precision, scale)
     )

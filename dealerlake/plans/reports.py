@@ -385,13 +385,19 @@ def typed_value(c: Column, source_type: str, sql_type: str) -> Column:
     return c.try_cast(target)
 
 
-def type_report(staged: DataFrame, layout: Layout, keep=()) -> DataFrame:
-    """Staged values cast to the layout's declared types, in layout order."""
+def type_report(staged: DataFrame, layout: Layout, keep=(), whole_units: bool = False) -> DataFrame:
+    """Staged values cast to the layout's declared types, in layout order.
+
+    ``whole_units=True`` rounds every decimal amount to whole units (half away
+    from zero) before the cast, as some older service loads stored them.
+    """
     types = dict(staged.dtypes)
-    cols = [
-        typed_value(F.col(f"`{n}`"), types[n], layout.output_type(n)).alias(n)
-        for n, _ in layout.outputs
-    ]
+    cols = []
+    for n, _ in layout.outputs:
+        value = typed_value(F.col(f"`{n}`"), types[n], layout.output_type(n))
+        if whole_units and spark_type_name(layout.output_type(n)).startswith("decimal"):
+            value = F.round(value, 0).try_cast(spark_type_name(layout.output_type(n)))
+        cols.append(value.alias(n))
     return staged.select(*keep, *cols)
 
 

@@ -61,3 +61,13 @@ def test_idempotent(spark, fn):
     values = ["  ¡Ñandú!  ", "Øre-Þór", "«x»", "", None, "MUÃ‘OZ."]
     once = run(spark, fn, values)
     assert run(spark, fn, once) == once
+
+
+def test_price_options(spark):
+    from dealerlake.functions import values as V
+
+    df = spark.createDataFrame([("12.50",), ("",), (None,)], "v string")
+    plain = [r[0] for r in df.select(V.blank_price_to_zero(F.col("v"))).collect()]
+    cleaned = [r[0] for r in df.select(V.blank_price_to_zero(F.col("v"), clean_first=True)).collect()]
+    assert [str(x) for x in plain] == ["12.5000", "0.0000", "0.0000"]
+    assert [str(x) for x in cleaned] == ["1250.0000", "0.0000", "0.0000"]
