@@ -111,13 +111,8 @@ def days_between(invoiced: str, opened: str) -> Rule:
     return lambda f, o: V.cycle_days(o[invoiced], o[opened])
 
 
-def total(*parts: str) -> Rule:
-    def rule(f, o):
-        acc = o[parts[0]]
-        for p in parts[1:]:
-            acc = acc + o[p]
-        return acc
-    return rule
+def service_total(mo: str, materials: str, sublet: str) -> Rule:
+    return lambda f, o: M.service_totals(o[mo], o[materials], o[sublet])
 
 
 def guarded(sale: str, cost: str) -> Rule:
@@ -315,8 +310,8 @@ SPEC_LIST = [
                for kind in ["Venta", "Descuento", "Costo"] for part in ["MO", "Materiales", "TOT", "Partes"]},
             "VentaTotal$": dec("VentaTotal$", 35, 10),
             "CostoTotal$": dec("CostoTotal$", 18, 4),
-            "Venta$": total("VentaMO$", "VentaMateriales$", "VentaTOT$"),
-            "Costo$": total("CostoMO$", "CostoMateriales$", "CostoTOT$"),
+            "Venta$": service_total("VentaMO$", "VentaMateriales$", "VentaTOT$"),
+            "Costo$": service_total("CostoMO$", "CostoMateriales$", "CostoTOT$"),
             "VentasNetas": net_sign(),
             "Utilidad$": guarded("Venta$", "Costo$"),
             "Margen": markup(),

@@ -74,12 +74,3 @@ def line_scan(lines: DataFrame, routed: DataFrame | None = None, dedup: bool = T
 def skip_preamble(lines: DataFrame, n: int = 2) -> DataFrame:
     """Drop the first ``n`` physical lines of each member, blank or not."""
     return lines.where(F.col("line_no") > n)
-
-
-def report_lines(lines: DataFrame, report: str) -> DataFrame:
-    """Lines of one report; used-vehicle inventory loses its two title lines."""
-    from dealerlake.plans.reports import SPECS
-
-    out = lines.where(F.col("report") == report)
-    preamble = SPECS[report].preamble
-    return skip_preamble(out, preamble) if preamble else out
