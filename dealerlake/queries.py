@@ -587,20 +587,26 @@ def duplicate_line_audit(spark: SparkSession, d: str) -> DataFrame:
     return out.where(F.col("copies") >= 2)
 
 
+# Size parameter of the distinct-count sketch: 2^14 registers, about 0.8%
+# relative error; small counts are kept exactly in the sketch's coupon list.
+CUSTOMER_SKETCH_LG_K = 14
+
+
 def approx_distinct_customers(spark: SparkSession, d: str) -> DataFrame:
-    """Distinct customers (cleaned tax ids) per tenant.
+    """Distinct customers (cleaned tax ids) per tenant across vehicle, parts
+    and service sales.
 
-    Counted with a two-level distinct: (tenant, id) pairs are deduplicated with
-    partial aggregation and a shuffle on the whole pair, then counted per
-    tenant.  This is exact, so it meets any error bound, and no tenant's ids are
-    gathered into one task.
+    Each task folds its rows into a mergeable HLL sketch per tenant before the
+    shuffle, so the shuffle carries one bounded sketch per tenant and task,
+    whatever a tenant's size.  Counts up to a few hundred stay exact.
     """
     layouts = load_layouts(_layouts(spark, d))
     ids = None
     for report in ["vtanue", "vtausa", "refmos", "servta"]:
         part = _loaded(spark, d, report, layouts).where(F.col("RFC") != "").select("Client", "Branch", "RFC")
         ids = part if ids is None else ids.unionByName(part)
-    return ids.distinct().groupBy("Client", "Branch").agg(F.count("*").alias("customers"))
+    sketch = F.hll_sketch_agg("RFC", CUSTOMER_SKETCH_LG_K)
+    return ids.groupBy("Client", "Branch").agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("customers"))
 
 
 def sale_amount_quantiles(spark: SparkSession, d: str) -> DataFrame:

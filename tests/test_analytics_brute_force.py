@@ -92,7 +92,9 @@ def test_distinct_customers_and_quantiles(loaded):
     ids = ids[ids.RFC != ""]
     want = {(int(c), int(b)): g.RFC.nunique() for (c, b), g in ids.groupby(["Client", "Branch"])}
     got = {(r.Client, r.Branch): r.customers for r in q.approx_distinct_customers(spark, d).collect()}
-    assert got == want
+    assert got.keys() == want.keys()
+    for k, exact in want.items():
+        assert got[k] == exact if exact < 100 else abs(got[k] - exact) <= 0.05 * exact
     sales = table("refmos")
     for r in q.sale_amount_quantiles(spark, d).collect():
         v = sorted(float(x) for x in sales[(sales.Client == r.Client) & (sales.Branch == r.Branch)]["Venta$"] if x is not None)
