@@ -113,7 +113,7 @@ def _load_one(staged: DataFrame, layout: Layout, target: str, as_of, tenants) ->
 
 
 def load_reports(lines: DataFrame, layout_files: DataFrame, target: str, as_of="2026-01-01",
-                 excluded=("05",), reports=None, parallel: int = 8) -> DataFrame:
+                 excluded=("05",), reports=None, parallel: int = 12) -> DataFrame:
     """Load the newest feed of every report for every tenant into typed tables
     under ``target`` (``<target>/<report>``, partitioned by Client and Branch),
     with rejected rows under ``<target>/_rejects/<report>`` and the service
@@ -142,8 +142,11 @@ def load_reports(lines: DataFrame, layout_files: DataFrame, target: str, as_of="
         except Exception:  # one failing report never stops the others
             return report, None
 
+    # Widest reports first: they take longest to plan and compile, so
+    # starting them early shortens the whole load.
+    order = sorted(reports, key=lambda r: -len(layouts[r].outputs))
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        results = dict(pool.map(run, reports))
+        results = dict(pool.map(run, order))
 
     rows = []
     for r in newest:
