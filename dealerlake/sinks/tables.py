@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -67,12 +68,17 @@ def refresh_tenants(new_rows: DataFrame, path: str, refreshed: DataFrame,
     exactly its rows in ``new_rows`` (possibly none); other tenants keep theirs.
 
     ``refreshed`` lists tenant partition values; those without new rows are
-    found with an anti join over the small tenant list.
+    found with an anti join over the small tenant list.  The new rows are
+    cached for the two passes, so they are computed once.
     """
-    have = new_rows.select(*partition_cols).distinct()
-    empty = refreshed.select(*partition_cols).distinct().join(have, list(partition_cols), "left_anti")
-    cleared = [tuple(r) for r in empty.collect()]
-    overwrite_tenants(new_rows, path, partition_cols, cleared)
+    new_rows = new_rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        have = new_rows.select(*partition_cols).distinct()
+        empty = refreshed.select(*partition_cols).distinct().join(have, list(partition_cols), "left_anti")
+        cleared = [tuple(r) for r in empty.collect()]
+        overwrite_tenants(new_rows, path, partition_cols, cleared)
+    finally:
+        new_rows.unpersist()
 
 
 def money_rename(df: DataFrame, names=MONEY_NAMES) -> DataFrame:
