@@ -162,6 +162,12 @@ _BODIES = {
         _replace_sql(_trim_sql("upper(s)", keep="@"), MOJIBAKE_EXTENDED))),
     "clean_phone": _phone_sql("s"),
     "clean_postal_code": _postal_sql("s"),
+    # A value as a SQL literal for dumps: NULL, else single-quoted with
+    # backslash and quote escaped by a backslash.
+    "sql_literal": (
+        "CASE WHEN s IS NULL THEN 'NULL' ELSE concat(chr(39), "
+        "replace(replace(s, chr(92), concat(chr(92), chr(92))), chr(39), concat(chr(92), chr(39))), chr(39)) END"
+    ),
 }
 
 FUNCTION_PREFIX = "dealerlake_"
@@ -244,6 +250,11 @@ def clean_postal_code(c: Column) -> Column:
     return _apply("clean_postal_code", c)
 
 
+def quoted_literal(c: Column) -> Column:
+    """The value as SQL literal text: ``NULL`` or single-quoted and escaped."""
+    return _apply("sql_literal", c.cast("string"))
+
+
 def truncate_field(c: Column, n: int) -> Column:
     """First ``n`` characters of the raw value, before any cleaning."""
     return F.substring(c, 1, n)

@@ -208,26 +208,31 @@ def dump_reports(spark: SparkSession, target: str, status: DataFrame, layout_fil
     by_report: dict[str, list[tuple[int, int]]] = {}
     for r in ok:
         by_report.setdefault(r.report, []).append((r.client, r.branch))
-    statements, sizes = None, None
-    for report in sorted(by_report):
+
+    def dump_one(report):
         pairs = by_report[report]
         tenants = spark.createDataFrame(pairs, "Client int, Branch int")
         small = F.broadcast(tenants) if len(pairs) <= BROADCAST_MAX_ROWS else tenants
         rows = spark.read.parquet(os.path.join(target, report)).join(small, ["Client", "Branch"], "left_semi")
         layout = layouts[report]
-        part = sql_dump(rows, tenants, report, [(n, layout.output_type(n)) for n, _ in layout.outputs])
-        statements = part if statements is None else statements.unionByName(part)
-        size = tenants.join(rows.groupBy("Client", "Branch").count(), ["Client", "Branch"], "left").select(
-            F.col("Client").alias("client"), F.col("Branch").alias("branch"), F.lit(report).alias("report"),
-            F.concat(F.upper(F.lit(report)), F.lpad(F.col("Branch").cast("string"), 2, "0"),
-                     F.lit(".sql.dump")).alias("file_name"),
-            F.coalesce("count", F.lit(0)).cast("bigint").alias("rows"))
-        sizes = size if sizes is None else sizes.unionByName(size)
-    if statements is None:
-        return spark.createDataFrame([], "client int, branch int, report string, file_name string, rows bigint")
-    write_dumps(statements, dump_root)
+        statements = sql_dump(rows, tenants, report, [(n, layout.output_type(n)) for n, _ in layout.outputs])
+        # The statements feed the range partitioning's sample, the write and
+        # the row counts; cached, they are built once.
+        statements = statements.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_dumps(statements, dump_root)
+            sizes = statements.groupBy("client", "branch", "report", "file_name").agg(F.sum("rows").alias("rows"))
+            return [tuple(r) for r in sizes.collect()]
+        finally:
+            statements.unpersist()
+
+    # Reports are dumped side by side; each job replaces only its own dump
+    # folders under the shared root.
+    with ThreadPoolExecutor(max_workers=max(1, len(by_report))) as pool:
+        listing_rows = [row for rows in pool.map(dump_one, sorted(by_report)) for row in rows]
     listing = os.path.join(target, "_dump_listing")
-    sizes.write.mode("overwrite").parquet(listing)
+    schema = "client int, branch int, report string, file_name string, rows bigint"
+    spark.createDataFrame(listing_rows, schema).coalesce(1).write.mode("overwrite").parquet(listing)
     return spark.read.parquet(listing)
 
 

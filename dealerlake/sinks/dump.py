@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealerlake.functions.text import quoted_literal
+
 # Rows per INSERT statement.
 ROWS_PER_INSERT = 500
 
@@ -23,20 +25,17 @@ _IDX_BITS = 33
 TABLE_PLACEHOLDER = "{table}"
 
 
-def sql_literal(c: Column, data_type: str) -> Column:
+def sql_literal(c: Column) -> Column:
     """One value as SQL text: NULL, else single-quoted with backslash and quote
     escaped.  Decimals keep their full scale in plain notation; dates are
     yyyy-MM-dd."""
-    text = c.cast("string")
-    escaped = F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("'"), F.lit("\\'"))
-    return F.when(c.isNull(), F.lit("NULL")).otherwise(F.concat(F.lit("'"), escaped, F.lit("'")))
+    return quoted_literal(c)
 
 
 def sql_tuple(df: DataFrame, columns=None) -> Column:
     """``(v1,v2,...)`` for the given columns (default: all) in order."""
-    types = dict(df.dtypes)
     cols = list(columns or df.columns)
-    return F.concat(F.lit("("), F.concat_ws(",", *[sql_literal(F.col(f"`{n}`"), types[n]) for n in cols]), F.lit(")"))
+    return F.concat(F.lit("("), F.concat_ws(",", *[sql_literal(F.col(f"`{n}`")) for n in cols]), F.lit(")"))
 
 
 def create_table_sql(table: str, outputs) -> str:
@@ -76,15 +75,17 @@ def insert_statements(rows: DataFrame, table_col: Column, columns, key_cols) ->
     values = F.array_join(F.transform("_rows", lambda x: x["t"]), ",\n")
     statement = F.concat(F.lit("INSERT INTO `"), F.col("table"), F.lit(f"` ({col_list}) VALUES\n"), values, F.lit(";"))
     seq = F.lit(1_000) + F.col("_part") * F.lit(1 << 24) + F.col("_chunk")
-    return grouped.select(*key_cols, "table", seq.alias("seq"), statement.alias("statement"))
+    return grouped.select(*key_cols, "table", seq.alias("seq"), statement.alias("statement"),
+                          F.size("_rows").cast("bigint").alias("rows"))
 
 
 def sql_dump(rows: DataFrame, tenants: DataFrame, report: str, outputs,
              client_col: str = "Client", branch_col: str = "Branch") -> DataFrame:
     """Dump statements of one report for every tenant in ``tenants``.
 
-    Returns client, branch, file_name (``<REPORT><bb>.sql.dump``), seq and
-    statement.  A tenant without rows gets the header statements only.
+    Returns client, branch, report, file_name (``<REPORT><bb>.sql.dump``),
+    seq, statement and rows (table rows the statement inserts).  A tenant
+    without rows gets the header statements only.
     """
     columns = [n for n, _ in outputs]
     table = F.concat(F.lit(report), F.lpad(F.col(branch_col).cast("string"), 2, "0"))
@@ -97,20 +98,23 @@ def sql_dump(rows: DataFrame, tenants: DataFrame, report: str, outputs,
         F.posexplode(F.array(*[
             F.replace(F.lit(t), F.lit(TABLE_PLACEHOLDER), F.col("table")) for t in templates
         ])).alias("seq", "statement"),
-    ).withColumn("seq", F.col("seq").cast("long"))
+    ).withColumn("seq", F.col("seq").cast("long")).withColumn("rows", F.lit(0).cast("bigint"))
     both = head_rows.unionByName(body)
     return both.select(
-        F.col(client_col).alias("client"), F.col(branch_col).alias("branch"),
+        F.col(client_col).alias("client"), F.col(branch_col).alias("branch"), F.lit(report).alias("report"),
         F.concat(F.upper(F.lit(report)), F.lpad(F.col(branch_col).cast("string"), 2, "0"), F.lit(".sql.dump")).alias("file_name"),
-        "seq", "statement",
+        "seq", "statement", "rows",
     )
 
 
 def write_dumps(statements: DataFrame, root: str, partitions: int | None = None) -> None:
     """Write dump statements as text, one folder per client and dump file,
-    statements in order across the part files of each folder."""
+    statements in order across the part files of each folder.  Only the dump
+    folders being written are replaced, so dumps of other reports written to
+    the same root stay."""
     n = partitions or max(statements.rdd.getNumPartitions(), 1)
     (statements.repartitionByRange(n, "client", "file_name", "seq")
         .sortWithinPartitions("client", "file_name", "seq")
         .select("client", "file_name", "statement")
-        .write.mode("overwrite").partitionBy("client", "file_name").text(root))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("client", "file_name").text(root))
