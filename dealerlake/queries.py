@@ -58,7 +58,7 @@ def _report_lines(spark, d, report, dedup=True):
     return line_scan(_lines(spark, d), dedup=dedup).where(F.col("report") == report)
 
 
-def _staged(spark, d, report, header_rows=False):
+def _staged(spark, d, report):
     """Staged (cleaned, untyped) rows of one report over every package."""
     layouts = load_layouts(_layouts(spark, d))
     lines = _report_lines(spark, d, report)
