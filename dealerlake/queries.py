@@ -739,3 +739,25 @@ PARQUET_SCAN_SQL = "SELECT * FROM refmos_published"
 PUBLISH_TENANT_SQL = "SELECT * FROM refmos_published WHERE client = 31"
 
 PURGE_TENANT_SQL = "SELECT * FROM refmos_published WHERE client <> 31"
+
+STAMP_SNAPSHOT_DATE_SQL = f"""
+SELECT package, member, line_no, report, DATE '{AS_OF}' AS "Date"
+FROM ({LINE_SCAN_SQL}) s WHERE report IN ('invnue', 'invusa', 'refinv', 'refoep', 'seroep')
+"""
+
+LAYOUT_COLUMN_LIST_SQL = """
+WITH lines AS (
+  SELECT lower(regexp_extract(file_name, '^(.*?)([0-9]{2})\\.csv$', 1)) AS report,
+         regexp_extract(file_name, '^(.*?)([0-9]{2})\\.csv$', 2) AS version,
+         unnest(string_split(replace(content, chr(13), ''), chr(10))) AS text,
+         generate_subscripts(string_split(replace(content, chr(13), ''), chr(10)), 1) AS idx
+  FROM layout_files),
+cells AS (
+  SELECT report, version, idx, string_split(text, ',') AS c FROM lines WHERE idx > 1 AND trim(text) <> ''),
+outputs AS (
+  SELECT report, version, idx, trim(trim(c[4]), '`') AS name, c[5] AS placeholder
+  FROM cells WHERE coalesce(trim(c[4]), '') <> '')
+SELECT report, version, string_agg(name, ',' ORDER BY idx) AS columns,
+       string_agg(placeholder, ',' ORDER BY idx) AS placeholders, CAST(count(*) AS INTEGER) AS n
+FROM outputs GROUP BY report, version
+"""

@@ -25,6 +25,8 @@ PAIRS = {
     "branch_lookup": (q.branch_lookup, q.BRANCH_LOOKUP_SQL),
     "parquet_scan": (q.parquet_scan, q.PARQUET_SCAN_SQL),
     "publish_tenant": (q.publish_tenant, q.PUBLISH_TENANT_SQL),
+    "stamp_snapshot_date": (q.stamp_snapshot_date, q.STAMP_SNAPSHOT_DATE_SQL),
+    "layout_column_list": (q.layout_column_list, q.LAYOUT_COLUMN_LIST_SQL),
 }
 
 
