@@ -8,14 +8,27 @@ its previous content and the error is raised to the caller.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
-from dealerlake.sources.layouts import Layout
+from dealerlake.sources.layouts import Layout, spark_type_name
 
 
 def column_types(layout: Layout) -> str:
-    """``createTableColumnTypes`` text from a layout's declared SQL types."""
-    return ", ".join(f"`{n}` {layout.output_type(n).replace('unsigned', '').strip()}" for n, _ in layout.outputs)
+    """``createTableColumnTypes`` text from a layout's declared SQL types.
+
+    Spark accepts only its own type names there: text widths, decimals and
+    dates are kept as declared, integer display widths and ``unsigned`` are
+    mapped to the Spark integer type that holds the values.
+    """
+    def jdbc_type(sql_type: str) -> str:
+        t = sql_type.strip().lower()
+        if re.match(r"^(var)?char\(\d+\)$", t) or t.startswith("decimal") or t == "date":
+            return t
+        return spark_type_name(sql_type).upper()
+
+    return ", ".join(f"`{n}` {jdbc_type(layout.output_type(n))}" for n, _ in layout.outputs)
 
 
 def jdbc_load(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
