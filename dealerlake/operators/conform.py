@@ -83,3 +83,15 @@ def rejected_reasons(conformed: DataFrame, *cols) -> DataFrame:
     ``reason_code`` (``<column>:width`` or ``<column>:type``).  Exploding the
     reason list needs no filter, so the cleaners are not evaluated twice."""
     return conformed.select(*cols, F.explode("reasons").alias("reason_code"))
+
+
+def truncate_to_width(staged: DataFrame, layout: Layout) -> DataFrame:
+    """Text values cut to their declared width, for loads that keep over-wide
+    rows instead of rejecting them."""
+    cols = []
+    for name, _ in layout.outputs:
+        width = declared_width(layout.output_type(name))
+        c = F.col(f"`{name}`")
+        cols.append((F.substring(c, 1, width) if width is not None else c).alias(name))
+    keep = [c for c in staged.columns if c not in {n for n, _ in layout.outputs}]
+    return staged.select(*keep, *cols)

@@ -23,7 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealerlake.operators.conform import conform_types, good_rows
+from dealerlake.operators.conform import conform_types, good_rows, truncate_to_width
 from dealerlake.operators.summary import service_invoice_summary
 from dealerlake.plans.reports import LINE_ID, SPECS, stage_report, type_report
 from dealerlake.session import BROADCAST_MAX_ROWS, join_small
@@ -65,14 +65,23 @@ def stage_newest_lines(lines: DataFrame, path: str, excluded=(), routed: DataFra
     return lines.sparkSession.read.parquet(path)
 
 
-def report_rows(lines: DataFrame, layout: Layout, as_of) -> DataFrame:
+# What a load does with values that do not fit their declared type or width:
+# reject the row (kept aside with reasons), truncate over-wide text and keep
+# the row, or fail the report.
+MISFIT_POLICIES = ("reject", "truncate", "fail")
+
+
+def report_rows(lines: DataFrame, layout: Layout, as_of, on_misfit: str = "reject") -> DataFrame:
     """Conformed rows of one report from its tagged lines (preamble skipped):
     staged values plus ``reasons`` and ``good``."""
     spec = SPECS[layout.report]
     mine = lines.where(F.col("report") == layout.report)
     if spec.preamble:
         mine = skip_preamble(mine, spec.preamble)
-    return conform_types(stage_report(mine, layout, as_of, keep=LINE_ID), layout)
+    staged = stage_report(mine, layout, as_of, keep=LINE_ID)
+    if on_misfit == "truncate":
+        staged = truncate_to_width(staged, layout)
+    return conform_types(staged, layout)
 
 
 def loaded_rows(lines: DataFrame, layout_files: DataFrame, report: str, as_of="2026-01-01",
@@ -85,17 +94,20 @@ def loaded_rows(lines: DataFrame, layout_files: DataFrame, report: str, as_of="2
     return type_report(good_rows(conformed), layout)
 
 
-def _load_one(staged: DataFrame, layout: Layout, target: str, as_of, tenants) -> list[tuple]:
+def _load_one(staged: DataFrame, layout: Layout, target: str, as_of, tenants,
+              on_misfit: str = "reject") -> list[tuple]:
     """Load one report: refresh its typed table, rejects and (for service
     sales) the invoice summary for every tenant in ``tenants``.  Returns
     (client, branch, loaded, rejected) per tenant with rows."""
     report = layout.report
-    conformed = report_rows(staged, layout, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    conformed = report_rows(staged, layout, as_of, on_misfit).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = (conformed.groupBy("Client", "Branch")
                   .agg(F.count(F.when(F.col("good"), 1)).alias("loaded"),
                        F.count(F.when(~F.col("good"), 1)).alias("rejected"))
                   .collect())
+        if on_misfit == "fail" and any(r.rejected for r in counts):
+            raise ValueError(f"{report}: rows do not fit the declared types and widths")
         with_rows = {(r.Client, r.Branch) for r in counts if r.loaded}
         with_rejects = {(r.Client, r.Branch) for r in counts if r.rejected}
         good = type_report(conformed.where(F.col("good")), layout)
@@ -113,7 +125,7 @@ def _load_one(staged: DataFrame, layout: Layout, target: str, as_of, tenants) ->
 
 
 def load_reports(lines: DataFrame, layout_files: DataFrame, target: str, as_of="2026-01-01",
-                 excluded=("05",), reports=None, parallel: int = 12) -> DataFrame:
+                 excluded=("05",), reports=None, parallel: int = 12, on_misfit: str = "reject") -> DataFrame:
     """Load the newest feed of every report for every tenant into typed tables
     under ``target`` (``<target>/<report>``, partitioned by Client and Branch),
     with rejected rows under ``<target>/_rejects/<report>`` and the service
@@ -121,9 +133,13 @@ def load_reports(lines: DataFrame, layout_files: DataFrame, target: str, as_of="
 
     Reports are independent, so up to ``parallel`` of them are planned and run
     at the same time from driver threads (Spark schedules their jobs side by
-    side).  Returns one status row per loaded (client, branch, report):
-    package, status ``ok``/``failed``, loaded and rejected row counts.
+    side).  ``on_misfit`` chooses what happens to values that do not fit
+    their declared type or width (see ``MISFIT_POLICIES``).  Returns one status
+    row per loaded (client, branch, report): package, status ``ok``/``failed``,
+    loaded and rejected row counts.
     """
+    if on_misfit not in MISFIT_POLICIES:
+        raise ValueError(f"on_misfit must be one of {MISFIT_POLICIES}")
     spark = lines.sparkSession
     layouts = load_layouts(layout_files)
     reports = [r for r in (reports or SPECS) if r in layouts]
@@ -138,7 +154,7 @@ def load_reports(lines: DataFrame, layout_files: DataFrame, target: str, as_of="
     def run(report):
         tenants = [(r.client, r.branch) for r in newest if r.report == report]
         try:
-            return report, _load_one(staged, layouts[report], target, as_of, tenants)
+            return report, _load_one(staged, layouts[report], target, as_of, tenants, on_misfit)
         except Exception:  # one failing report never stops the others
             return report, None
 

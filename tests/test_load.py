@@ -113,3 +113,14 @@ def test_failed_report_does_not_stop_others(spark, layouts, tmp_path, monkeypatc
     status = L.load_reports(lines_df(spark, rows), layouts, str(tmp_path / "t"), "2026-01-01", []).collect()
     got = {r.report: (r.status, r.loaded) for r in status}
     assert got == {"sertec": ("ok", 1), "seroep": ("failed", None)}
+
+
+@pytest.mark.parametrize("policy,status,loaded,rejected", [("truncate", "ok", 2, 0), ("fail", "failed", None, None)])
+def test_misfit_policies(spark, layouts, tmp_path, policy, status, loaded, rejected):
+    rows = feed_rows("004702_20250601_1.zip", T0, "a_SERTEC.txt", SERTEC_A)
+    target = str(tmp_path / policy)
+    got = L.load_reports(lines_df(spark, rows), layouts, target, "2026-01-01", [], on_misfit=policy).collect()
+    assert [(r.status, r.loaded, r.rejected) for r in got] == [(status, loaded, rejected)]
+    if policy == "truncate":
+        names = sorted(r.NombreMecanico for r in spark.read.parquet(os.path.join(target, "sertec")).collect())
+        assert names == ["JOSE MUNOZ", "N" * 30]
