@@ -475,6 +475,8 @@ def _load_target(spark, d):
     """Folder of the report tables loaded from ``d``; the load runs once per
     session and input folder, and later jobs read its tables."""
     key = (spark._jsparkSession.sessionUUID(), os.path.abspath(d))
+    if key in _LOADED and not L.path_exists(spark, os.path.join(_LOADED[key], "_status")):
+        del _LOADED[key]
     if key not in _LOADED:
         target = job_folder(spark, "load", d)
         L.load_reports(_lines(spark, d), _layouts(spark, d), target, AS_OF, EXCLUDED)
