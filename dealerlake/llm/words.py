@@ -137,3 +137,15 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     if width % 2:
         joined = joined * _MULTIPLIER + hashes[width - 1:]
     return mix(joined)
+
+
+def text_slices(texts: pa.Array, size: int = 8 << 20) -> list[pa.Array]:
+    """The batch in runs of whole texts of about ``size`` bytes, which bounds what
+    is held for them at a time."""
+    _, offsets = text_buffer(texts)
+    slices, at = [], 0
+    while at < len(texts):
+        stop = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
+        slices.append(texts[at:stop])
+        at = stop
+    return slices
