@@ -139,7 +139,7 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(joined)
 
 
-def text_slices(texts: pa.Array, size: int = 8 << 20) -> list[pa.Array]:
+def text_slices(texts: pa.Array, size: int = 4 << 20) -> list[pa.Array]:
     """The batch in runs of whole texts of about ``size`` bytes, which bounds what
     is held for them at a time."""
     _, offsets = text_buffer(texts)
