@@ -119,10 +119,12 @@ def mean_histograms(measured: DataFrame, lang: str, name: str) -> dict[str | Non
     Documents under ``MIN_WORDS`` words are too short to tell."""
     language = F.when(F.col(f"`{lang}`").isin(list(COMMON_WORDS)), F.col(f"`{lang}`"))
     sizes = {"characters": 5, "common": len(ALL_COMMON_WORDS)}
-    rows = measured.where(F.col(f"{name}n_words") >= MIN_WORDS).groupBy(language.alias("language")).agg(*[
-        F.avg(F.get(F.col(f"{name}{k}"), F.lit(i))).alias(f"{k}{i}") for k, size in sizes.items() for i in range(size)]).collect()
-    return {r["language"]: [[r[f"{k}{i}"] for i in range(size) if r[f"{k}{i}"] is not None] for k, size in sizes.items()]
-            for r in rows}
+    share = lambda k, i: F.when(F.col(f"{name}n_words") >= MIN_WORDS, F.get(F.col(f"{name}{k}"), F.lit(i)))
+    rows = measured.groupBy(language.alias("language")).agg(*[
+        F.avg(share(k, i)).alias(f"{k}{i}") for k, size in sizes.items() for i in range(size)]).collect()
+    found = {r["language"]: [[r[f"{k}{i}"] for i in range(size) if r[f"{k}{i}"] is not None] for k, size in sizes.items()]
+             for r in rows}
+    return {language: reference for language, reference in found.items() if all(reference)}
 
 
 def divergence(p: Column, q: Column) -> Column:
@@ -169,5 +171,8 @@ def drop_low_quality(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their columns unchanged."""
     name, columns = free_prefix(docs, "quality_"), docs.columns
     references = mean_histograms(with_measures(docs.select("text", "lang"), "text", "lang", name, repetition=False), "lang", name)
-    judged = with_verdict(with_measures(docs, "text", "lang", name), "lang", name, references)
-    return judged.where(F.col(f"`{name}kept`")).select(*[F.col(f"`{c}`") for c in columns])
+    # A filter moves below the projections it can be rewritten for, which would
+    # repeat all measures inside it; it cannot pass the row number.
+    measured = with_measures(docs, "text", "lang", name).withColumn(f"{name}row", F.monotonically_increasing_id())
+    judged = with_verdict(measured, "lang", name, references)
+    return judged.where(F.col(f"`{name}kept`") & (F.col(f"`{name}row`") >= 0)).select(*[F.col(f"`{c}`") for c in columns])
