@@ -15,6 +15,8 @@ from hashlib import blake2b
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealerlake.llm.tables import stored
+
 CELLS = 4096
 VIRTUAL_NODES = 64
 
@@ -52,16 +54,18 @@ def assign_shards(docs: DataFrame, shards: int, slack: float = 0.0) -> DataFrame
     """One row per document of (doc_id, text): doc_id, size (UTF-8 bytes and one),
     text_crc32, shard and slot, which counts from 0 without a gap in each shard.
 
-    Only ids are counted and only narrow rows are shuffled.  A null text is
+    Each text is read once and only narrow rows are shuffled.  A null text is
     empty; repeated and null ids are documents like others.
     """
+    text = F.coalesce("text", F.lit("")).cast("binary")
     cell = F.pmod(F.xxhash64("doc_id"), F.lit(CELLS)).cast("int")
-    counts = {r["cell"]: r["count"] for r in docs.groupBy(cell.alias("cell")).count().collect()}
+    # Written once, so that the counts hold for the very rows that are dealt.
+    placed = stored(docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+                                cell.alias("cell")), "places")
+    counts = {r["cell"]: r["count"] for r in placed.groupBy("cell").count().collect()}
     plan = docs.sparkSession.createDataFrame(fill(counts, shards, slack), "cell int, begin int, end int, shard int, first_slot long")
-    text = F.coalesce("text", F.lit("")).cast("binary")
     rank = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id", "text_crc32", "size")) - 1
-    ranked = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-                         cell.alias("cell")).withColumn("rank", rank)
+    ranked = placed.withColumn("rank", rank)
     dealt = ranked.join(F.broadcast(plan), (ranked.cell == plan.cell) & (F.col("rank") >= plan.begin) & (F.col("rank") < plan.end))
     return dealt.select("doc_id", "size", "text_crc32", "shard", (F.col("first_slot") + F.col("rank") - F.col("begin")).alias("slot"))
 

@@ -86,15 +86,19 @@ def write_archives(pages: DataFrame, folder: str) -> None:
 def split_records(stream, size: int = BUFFER_BYTES) -> Iterator[tuple[bytes, Iterator[bytes]]]:
     """Header and body chunks of every record in a gzip stream of any number of
     members, inflated once.  The chunks of a record must be read before the next."""
-    buffer, inflate = bytearray(), zlib.decompressobj(31)
+    buffer, inflate, begun = bytearray(), zlib.decompressobj(31), False
 
     def more() -> bool:
-        nonlocal inflate
+        nonlocal inflate, begun
         data = inflate.unconsumed_tail or inflate.unused_data or stream.read(size)
         if not data:
-            rest = b"" if inflate.eof else inflate.flush()
-            buffer.extend(rest)
-            return bool(rest)
+            if inflate.eof or not begun:
+                return False
+            buffer.extend(rest := inflate.flush())
+            if not rest:
+                raise EOFError("archive is cut off")
+            return True
+        begun = True
         if inflate.eof:
             inflate = zlib.decompressobj(31)
         buffer.extend(inflate.decompress(data, size))
