@@ -16,24 +16,29 @@ Load plan, per batch:
 
 from __future__ import annotations
 
+import logging
 import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from dealerlake.functions.text import register_functions
 from dealerlake.operators.conform import conform_types, good_rows, truncate_to_width
 from dealerlake.operators.summary import service_invoice_summary
 from dealerlake.plans.reports import LINE_ID, SPECS, stage_report, type_report
 from dealerlake.session import BROADCAST_MAX_ROWS, join_small
 from dealerlake.sinks.dump import sql_dump, write_dumps
-from dealerlake.sinks.tables import balanced, overwrite_tenants
+from dealerlake.sinks.tables import balanced, read_tenants, replace_tenants
 from dealerlake.sources.archives import archive_lines
 from dealerlake.sources.feeds import attach_members, loadable_members, routed_members, skip_preamble
-from dealerlake.sources.layouts import Layout, load_layouts
+from dealerlake.sources.layouts import Layout, load_layouts, spark_type
 from dealerlake.sources.packages import exclude_branches, latest_package, tenant_columns
 
+log = logging.getLogger(__name__)
+
 STATUS_SCHEMA = "client int, branch int, report string, package string, status string, loaded bigint, rejected bigint"
 SUMMARY_TABLE = "servtc"
 
@@ -108,17 +113,12 @@ def _load_one(staged: DataFrame, layout: Layout, target: str, as_of, tenants,
                   .collect())
         if on_misfit == "fail" and any(r.rejected for r in counts):
             raise ValueError(f"{report}: rows do not fit the declared types and widths")
-        with_rows = {(r.Client, r.Branch) for r in counts if r.loaded}
-        with_rejects = {(r.Client, r.Branch) for r in counts if r.rejected}
         good = type_report(conformed.where(F.col("good")), layout)
-        overwrite_tenants(good, os.path.join(target, report),
-                          cleared=[t for t in tenants if t not in with_rows])
+        replace_tenants(good, os.path.join(target, report), tenants)
         rejects = conformed.where(~F.col("good")).select(*LINE_ID, "Client", "Branch", "reasons")
-        overwrite_tenants(rejects, os.path.join(target, "_rejects", report),
-                          cleared=[t for t in tenants if t not in with_rejects])
+        replace_tenants(rejects, os.path.join(target, "_rejects", report), tenants)
         if report == "servta":
-            overwrite_tenants(service_invoice_summary(good), os.path.join(target, SUMMARY_TABLE),
-                              cleared=[t for t in tenants if t not in with_rows])
+            replace_tenants(service_invoice_summary(good), os.path.join(target, SUMMARY_TABLE), tenants)
         return [(r.Client, r.Branch, r.loaded, r.rejected) for r in counts]
     finally:
         conformed.unpersist()
@@ -141,21 +141,26 @@ def load_reports(lines: DataFrame, layout_files: DataFrame, target: str, as_of="
     if on_misfit not in MISFIT_POLICIES:
         raise ValueError(f"on_misfit must be one of {MISFIT_POLICIES}")
     spark = lines.sparkSession
+    register_functions(spark)
     layouts = load_layouts(layout_files)
     reports = [r for r in (reports or SPECS) if r in layouts]
     routed = routed_members(lines).persist(StorageLevel.MEMORY_AND_DISK)
     # One row per tenant and report: small, so each report's refresh can name
     # its tenants directly.
-    newest = newest_packages(routed, excluded).collect()
+    newest = newest_packages(routed, excluded).where(F.col("report").isin(reports)).collect()
 
     staged = stage_newest_lines(lines, os.path.join(target, "_lines"), excluded, routed)
     routed.unpersist()
 
+    errors = []
+
     def run(report):
         tenants = [(r.client, r.branch) for r in newest if r.report == report]
         try:
             return report, _load_one(staged, layouts[report], target, as_of, tenants, on_misfit)
-        except Exception:  # one failing report never stops the others
+        except Exception as error:  # one failing report never stops the others
+            log.exception("report %s failed", report)
+            errors.append((report, f"{type(error).__name__}: {error}"))
             return report, None
 
     # Widest reports first: they take longest to plan and compile, so
@@ -164,30 +169,28 @@ def load_reports(lines: DataFrame, layout_files: DataFrame, target: str, as_of="
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         results = dict(pool.map(run, order))
 
+    # Why a report failed stays on record beside the status.
+    spark.createDataFrame(errors, "report string, error string").coalesce(1).write.mode("overwrite").parquet(
+        os.path.join(target, "_errors"))
+    found = {report: None if counts is None else {(c[0], c[1]): (c[2], c[3]) for c in counts} for report, counts in results.items()}
     rows = []
     for r in newest:
-        if r.report not in results:
-            continue
-        counts = results[r.report]
+        counts = found[r.report]
         if counts is None:
             rows.append((r.client, r.branch, r.report, r.package, "failed", None, None))
             continue
-        mine = next(((c[2], c[3]) for c in counts if (c[0], c[1]) == (r.client, r.branch)), (0, 0))
+        mine = counts.get((r.client, r.branch), (0, 0))
         rows.append((r.client, r.branch, r.report, r.package, "ok", int(mine[0]), int(mine[1])))
     status_path = os.path.join(target, "_status")
     spark.createDataFrame(rows, STATUS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(status_path)
     return spark.read.parquet(status_path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when a dataset folder exists on the (possibly remote) file system."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
-
-
 def report_table(spark: SparkSession, target: str, layout: Layout) -> DataFrame:
-    """A loaded report table, columns in layout order."""
-    table = spark.read.parquet(os.path.join(target, layout.report))
+    """A loaded report table, columns in layout order; empty if no tenant sent
+    the report."""
+    schema = StructType([StructField(n, spark_type(layout.output_type(n))) for n, _ in layout.outputs])
+    table = read_tenants(spark, os.path.join(target, layout.report), schema)
     return table.select(*[F.col(f"`{n}`") for n, _ in layout.outputs])
 
 
@@ -196,11 +199,9 @@ def reject_counts(spark: SparkSession, target: str, layouts: dict[str, Layout])
     from the rejects tables of a load.  A row failing two columns counts once
     in each."""
     out = spark.createDataFrame([], "client int, branch int, report string, code string")
+    none = StructType.fromDDL("Client int, Branch int, reasons array<string>")
     for report in sorted(layouts):
-        path = os.path.join(target, "_rejects", report)
-        if not path_exists(spark, path):
-            continue
-        part = spark.read.parquet(path).select(
+        part = read_tenants(spark, os.path.join(target, "_rejects", report), none).select(
             F.col("Client").alias("client"), F.col("Branch").alias("branch"),
             F.lit(report).alias("report"), F.explode("reasons").alias("code"))
         out = out.unionByName(part)
@@ -217,6 +218,7 @@ def dump_reports(spark: SparkSession, target: str, status: DataFrame, layout_fil
     Returns client, branch, report, file_name and the number of rows each dump
     recreates.
     """
+    register_functions(spark)
     layouts = load_layouts(layout_files)
     dump_root = dump_root or os.path.join(target, "_dumps")
     # One row per loaded tenant and report: bounded metadata, read once.
@@ -229,7 +231,7 @@ def dump_reports(spark: SparkSession, target: str, status: DataFrame, layout_fil
         pairs = by_report[report]
         tenants = spark.createDataFrame(pairs, "Client int, Branch int")
         small = F.broadcast(tenants) if len(pairs) <= BROADCAST_MAX_ROWS else tenants
-        rows = spark.read.parquet(os.path.join(target, report)).join(small, ["Client", "Branch"], "left_semi")
+        rows = read_tenants(spark, os.path.join(target, report)).join(small, ["Client", "Branch"], "left_semi")
         layout = layouts[report]
         statements = sql_dump(rows, tenants, report, [(n, layout.output_type(n)) for n, _ in layout.outputs])
         # The statements feed the range partitioning's sample, the write and

@@ -22,12 +22,14 @@ from dealerlake.functions import text as T
 from dealerlake.functions import values as V
 from dealerlake.operators.fields import as_of_column
 from dealerlake.operators.summary import invoice_net_sign_summary
+from dealerlake.operators.summary import service_invoice_summary as service_invoice_summary_rows
 from dealerlake.plans import load as L
 from dealerlake.plans.reports import (
     LINE_ID, SPECS, data_fields, is_data_line, keyed_lines, stage_report, type_report,
 )
 from dealerlake.operators.conform import conform_types
-from dealerlake.session import job_folder, read_table
+from dealerlake import session
+from dealerlake.session import job_folder, new_folder
 from dealerlake.sinks import tables as K
 from dealerlake.sinks.dump import sql_tuple
 from dealerlake.sources import archives as A
@@ -42,6 +44,12 @@ PUBLISHED_CLIENT = 31
 PUBLISHED_BRANCH = 1
 
 
+def read_table(spark, d, name):
+    """One input table; the session at hand gets the cleaners that jobs apply."""
+    T.register_functions(spark)
+    return session.read_table(spark, d, name)
+
+
 def _lines(spark, d):
     return read_table(spark, d, "feed_lines")
 
@@ -91,10 +99,7 @@ def intake_packages(spark: SparkSession, d: str) -> DataFrame:
 
 
 def load_reports(spark: SparkSession, d: str) -> DataFrame:
-    target = job_folder(spark, "load", d)
-    status = L.load_reports(_lines(spark, d), _layouts(spark, d), target, AS_OF, EXCLUDED)
-    _LOADED[(spark._jsparkSession.sessionUUID(), os.path.abspath(d))] = target
-    return status
+    return L.load_reports(_lines(spark, d), _layouts(spark, d), new_folder(spark, "load"), AS_OF, EXCLUDED)
 
 
 def dump_reports(spark: SparkSession, d: str) -> DataFrame:
@@ -105,7 +110,7 @@ def dump_reports(spark: SparkSession, d: str) -> DataFrame:
 
 def process_inbox(spark: SparkSession, d: str) -> DataFrame:
     return L.process_inbox(read_table(spark, d, "feed_archives"), _layouts(spark, d),
-                           job_folder(spark, "inbox", d), AS_OF, EXCLUDED)
+                           new_folder(spark, "inbox"), AS_OF, EXCLUDED)
 
 
 def feed_quality_report(spark: SparkSession, d: str) -> DataFrame:
@@ -270,7 +275,8 @@ def service_sales(spark: SparkSession, d: str) -> DataFrame:
 def service_invoice_summary(spark: SparkSession, d: str) -> DataFrame:
     """Service lines summed per tenant and invoice attributes, with the
     invoice's net sign, as the load writes it."""
-    return spark.read.parquet(os.path.join(_load_target(spark, d), L.SUMMARY_TABLE))
+    none = service_invoice_summary_rows(L.report_table(spark, new_folder(spark, "none"), load_layouts(_layouts(spark, d))["servta"]))
+    return K.read_tenants(spark, os.path.join(_load_target(spark, d, "servta"), L.SUMMARY_TABLE), none.schema)
 
 
 # Sinks and table operations over the published counter-sales table
@@ -280,7 +286,8 @@ def publish_tenant(spark: SparkSession, d: str) -> DataFrame:
     root = job_folder(spark, "publish", d)
     K.publish_tenant(_published(spark, d), PUBLISHED_CLIENT, root, "refmos")
     out = K.read_namespace(spark, PUBLISHED_CLIENT, "refmos")
-    return out.select(*_published(spark, d).columns)
+    published = _published(spark, d)
+    return spark.createDataFrame([], published.schema) if out is None else out.select(*published.columns)
 
 
 def create_report_table(spark: SparkSession, d: str) -> DataFrame:
@@ -468,33 +475,24 @@ def blank_price_to_zero(spark: SparkSession, d: str) -> DataFrame:
 # Analytics over the rows a load writes
 
 
-_LOADED: dict[tuple[str, str], str] = {}
-
+def _load_target(spark, d, *reports):
+    """Folder of the report tables loaded from ``d``: the named reports, or all.
+    Every call loads anew, so results follow the present input alone."""
+    target = new_folder(spark, "load")
+    L.load_reports(_lines(spark, d), _layouts(spark, d), target, AS_OF, EXCLUDED, reports=reports or None)
+    return target
 
-def _load_target(spark, d):
-    """Folder of the report tables loaded from ``d``; the load runs once per
-    session and input folder, and later jobs read its tables."""
-    key = (spark._jsparkSession.sessionUUID(), os.path.abspath(d))
-    if key in _LOADED and not L.path_exists(spark, os.path.join(_LOADED[key], "_status")):
-        del _LOADED[key]
-    if key not in _LOADED:
-        target = job_folder(spark, "load", d)
-        L.load_reports(_lines(spark, d), _layouts(spark, d), target, AS_OF, EXCLUDED)
-        _LOADED[key] = target
-    return _LOADED[key]
 
-
-def _loaded(spark, d, report, layouts=None):
-    """Typed good rows the load wrote for one report, in layout order."""
-    layouts = layouts or load_layouts(_layouts(spark, d))
-    return L.report_table(spark, _load_target(spark, d), layouts[report])
+def _loaded(spark, d, *reports):
+    """Typed good rows that a load writes for the reports, in layout order."""
+    target, layouts = _load_target(spark, d, *reports), load_layouts(_layouts(spark, d))
+    return [L.report_table(spark, target, layouts[report]) for report in reports]
 
 
 def monthly_vehicle_sales(spark: SparkSession, d: str) -> DataFrame:
-    layouts = load_layouts(_layouts(spark, d))
     rows = None
-    for report, kind in [("vtanue", "new"), ("vtausa", "used")]:
-        part = _loaded(spark, d, report, layouts).select(
+    for table, kind in zip(_loaded(spark, d, "vtanue", "vtausa"), ("new", "used")):
+        part = table.select(
             "Client", "Branch", F.lit(kind).alias("kind"),
             F.trunc("FechaFactura", "month").alias("month"),
             "VentasNetas", F.col("`Venta$`").alias("v"), F.col("`Costo$`").alias("c"))
@@ -508,10 +506,9 @@ def monthly_vehicle_sales(spark: SparkSession, d: str) -> DataFrame:
 
 
 def vehicle_stock_value(spark: SparkSession, d: str) -> DataFrame:
-    layouts = load_layouts(_layouts(spark, d))
     rows = None
-    for report, kind in [("invnue", "new"), ("invusa", "used")]:
-        part = _loaded(spark, d, report, layouts).select(
+    for table, kind in zip(_loaded(spark, d, "invnue", "invusa"), ("new", "used")):
+        part = table.select(
             "Client", "Branch", F.lit(kind).alias("kind"), F.col("`Costo$`").alias("c"), "Dias")
         rows = part if rows is None else rows.unionByName(part)
     return rows.groupBy("Client", "Branch", "kind").agg(
@@ -523,7 +520,7 @@ def vehicle_stock_value(spark: SparkSession, d: str) -> DataFrame:
 
 
 def parts_stock_value(spark: SparkSession, d: str) -> DataFrame:
-    rows = _loaded(spark, d, "refinv")
+    rows, = _loaded(spark, d, "refinv")
     part = F.when(F.col("NumeroParte") != "", F.col("NumeroParte"))
     return rows.groupBy("Client", "Branch", "Almacen").agg(
         F.countDistinct(part).alias("parts"),
@@ -533,7 +530,7 @@ def parts_stock_value(spark: SparkSession, d: str) -> DataFrame:
 
 
 def technician_efficiency(spark: SparkSession, d: str) -> DataFrame:
-    rows = _loaded(spark, d, "sertec")
+    rows, = _loaded(spark, d, "sertec")
     out = rows.groupBy("Client", "Branch", "NumeroMecanico").agg(
         F.count("*").alias("operations"),
         F.sum("HorasPagadas").cast("decimal(25,4)").alias("paid"),
@@ -548,13 +545,10 @@ def vehicle_service_history(spark: SparkSession, d: str) -> DataFrame:
     """Sold vehicles per client with their service visits at any of the
     client's branches.  Both sides are aggregated to one row per (client, VIN)
     before the join, so a common VIN value is never a hot join key."""
-    layouts = load_layouts(_layouts(spark, d))
-    sold = None
-    for report in ["vtanue", "vtausa"]:
-        part = _loaded(spark, d, report, layouts).where(F.col("Vin") != "").select("Client", "Vin", "FechaFactura")
-        sold = part if sold is None else sold.unionByName(part)
+    new, used, services = (t.where(F.col("Vin") != "") for t in _loaded(spark, d, "vtanue", "vtausa", "servta"))
+    sold = new.select("Client", "Vin", "FechaFactura").unionByName(used.select("Client", "Vin", "FechaFactura"))
     sold = sold.groupBy("Client", "Vin").agg(F.min("FechaFactura").alias("sold_on"))
-    service = _loaded(spark, d, "servta", layouts).groupBy("Client", "Vin").agg(
+    service = services.groupBy("Client", "Vin").agg(
         F.countDistinct(F.when(F.col("Factura") != "", F.col("Factura"))).alias("visits"),
         F.sum(F.col("`Venta$`")).cast("decimal(38,10)").alias("service_sale"),
     )
@@ -564,11 +558,11 @@ def vehicle_service_history(spark: SparkSession, d: str) -> DataFrame:
 
 
 def open_order_parts_value(spark: SparkSession, d: str) -> DataFrame:
-    layouts = load_layouts(_layouts(spark, d))
     keys = ["Client", "Branch", "NumeroOT"]
-    orders = _loaded(spark, d, "seroep", layouts).where(F.col("NumeroOT") != "").groupBy(*keys).agg(
+    orders, parts = _loaded(spark, d, "seroep", "refoep")
+    orders = orders.where(F.col("NumeroOT") != "").groupBy(*keys).agg(
         F.sum(F.col("`Venta$`")).cast("decimal(38,10)").alias("order_sale"))
-    parts = _loaded(spark, d, "refoep", layouts).groupBy(*keys).agg(
+    parts = parts.groupBy(*keys).agg(
         F.count("*").alias("part_lines"),
         F.sum(F.col("`Venta$`")).cast("decimal(38,10)").alias("parts_sale"),
         F.sum(F.col("`Costo$`")).cast("decimal(38,10)").alias("parts_cost"),
@@ -602,10 +596,9 @@ def approx_distinct_customers(spark: SparkSession, d: str) -> DataFrame:
     shuffle, so the shuffle carries one bounded sketch per tenant and task,
     whatever a tenant's size.  Counts up to a few hundred stay exact.
     """
-    layouts = load_layouts(_layouts(spark, d))
     ids = None
-    for report in ["vtanue", "vtausa", "refmos", "servta"]:
-        part = _loaded(spark, d, report, layouts).where(F.col("RFC") != "").select("Client", "Branch", "RFC")
+    for table in _loaded(spark, d, "vtanue", "vtausa", "refmos", "servta"):
+        part = table.where(F.col("RFC") != "").select("Client", "Branch", "RFC")
         ids = part if ids is None else ids.unionByName(part)
     sketch = F.hll_sketch_agg("RFC", CUSTOMER_SKETCH_LG_K)
     return ids.groupBy("Client", "Branch").agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("customers"))
@@ -614,7 +607,8 @@ def approx_distinct_customers(spark: SparkSession, d: str) -> DataFrame:
 def sale_amount_quantiles(spark: SparkSession, d: str) -> DataFrame:
     """Approximate median and 90th percentile of counter-sale amounts per
     tenant, from mergeable quantile sketches (rank error at most 1/10,000)."""
-    rows = _loaded(spark, d, "refmos").where(F.col("`Venta$`").isNotNull())
+    rows, = _loaded(spark, d, "refmos")
+    rows = rows.where(F.col("`Venta$`").isNotNull())
     q = F.percentile_approx(F.col("`Venta$`").cast("double"), [0.5, 0.9], 10_000)
     out = rows.groupBy("Client", "Branch").agg(F.count("*").alias("n"), q.alias("q"))
     return out.select("Client", "Branch", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,11 @@ def job_folder(spark: SparkSession, job: str, *keys: str) -> str:
     return os.path.join(shared_root(spark), "dealerlake", f"{job}-{digest}")
 
 
+def new_folder(spark: SparkSession, job: str) -> str:
+    """Folder that no other run uses, for tables that must hold one run's rows only."""
+    return os.path.join(shared_root(spark), "dealerlake", f"{job}-{uuid.uuid4().hex}")
+
+
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Join ``big`` with a side expected to be small.

@@ -1,45 +1,28 @@
 """Report tables on shared storage, partitioned by tenant.
 
-Every report table is a Parquet dataset partitioned by client and branch, so a
-load replaces one tenant's rows without touching the others (dynamic partition
-overwrite, committed by Spark's output protocol only when the whole job
-succeeds), and readers prune to the tenants they ask for.
+Every refresh writes the new rows of its tenants into a run folder of its own.
+One small manifest names the run that holds each tenant's current rows, and
+replacing it, by a single rename, is what makes a refresh visible: all of it or
+nothing.  A tenant without rows is simply not named.  Readers take the named
+folders only and prune to the tenants they ask for.
 """
 
 from __future__ import annotations
 
+import json
 import os
-from concurrent.futures import ThreadPoolExecutor
+import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+MANIFEST = "_current.json"
+
 # Money columns that older tables carry without the ``$`` suffix.
 MONEY_NAMES = ["CostoActual", "CostoUnit", "Costo", "CostoCompra"]
 
 
-def _without(schema: StructType, names) -> StructType:
-    return StructType([f for f in schema.fields if f.name not in set(names)])
-
-
-def overwrite_tenants(df: DataFrame, path: str, partition_cols=("Client", "Branch"),
-                      cleared=(), spark: SparkSession | None = None) -> None:
-    """Replace the rows of every tenant present in ``df`` and of every tenant in
-    ``cleared`` (a list of partition-value tuples) that has no rows now.
-
-    Tenants with new rows are swapped in by one dynamic-overwrite job; a
-    cleared tenant's partition is overwritten with an empty file, so the table
-    holds exactly the new rows for every refreshed tenant and is unchanged for
-    all others.
-    """
-    spark = spark or df.sparkSession
-    (balanced(df, partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_cols).parquet(path))
-    clear_partitions(spark, path, _without(df.schema, partition_cols), partition_cols, cleared)
-
-
 def balanced(df: DataFrame, partition_cols) -> DataFrame:
     """Rows grouped by output partition before a partitioned write, so each
     tenant's rows land in few files instead of one file per task and tenant.
@@ -48,37 +31,81 @@ def balanced(df: DataFrame, partition_cols) -> DataFrame:
     return df.hint("rebalance", *partition_cols)
 
 
-def clear_partitions(spark: SparkSession, path: str, data_schema: StructType, partition_cols, cleared) -> None:
-    """Overwrite each listed tenant partition with an empty file (its rows are
-    gone, other partitions untouched).  The small jobs run side by side."""
-    def clear(values):
-        sub = "/".join(f"{c}={v}" for c, v in zip(partition_cols, values))
-        spark.createDataFrame([], data_schema).coalesce(1).write.mode("overwrite").parquet(f"{path}/{sub}")
+def _store(spark: SparkSession, path: str):
+    """Hadoop path and its file system, for the manifest and folder names only."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at, at.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def read_manifest(spark: SparkSession, path: str) -> dict | None:
+    """``schema`` and ``tenants`` (partition folder to run) of a table, or None."""
+    at, store = _store(spark, f"{path}/{MANIFEST}")
+    if not store.exists(at):
+        return None
+    stream = store.open(at)
+    try:
+        return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
 
-    cleared = list(cleared)
-    if not cleared:
-        return
-    with ThreadPoolExecutor(max_workers=min(8, len(cleared))) as pool:
-        list(pool.map(clear, cleared))
+def write_manifest(spark: SparkSession, path: str, schema: dict, tenants: dict[str, str]) -> None:
+    """Replace the manifest by one rename."""
+    draft, store = _store(spark, f"{path}/_{uuid.uuid4().hex}.json")
+    out = store.create(draft, True)
+    out.write(bytearray(json.dumps({"schema": schema, "tenants": tenants}).encode()))
+    out.close()
+    final, _ = _store(spark, f"{path}/{MANIFEST}")
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.valueOf("OVERWRITE")
+    hadoop.FileContext.getFileContext(final.toUri(), spark._jsc.hadoopConfiguration()).rename(draft, final, options)
+
+
+def _folder(partition_cols, values) -> str:
+    return "/".join(f"{c}={v}" for c, v in zip(partition_cols, values))
+
+
+def replace_tenants(df: DataFrame, path: str, refreshed=(), partition_cols=("Client", "Branch")) -> None:
+    """Make ``df`` the rows of every tenant in it and of every tenant in
+    ``refreshed`` (partition values), who may have none; others keep theirs.
+
+    One write, whatever the number of tenants.  Stopped before the manifest is
+    replaced, it leaves the table as it was.  Rows of earlier runs stay on disk
+    until the storage's clean-up takes run folders that no manifest names.
+    """
+    spark, run = df.sparkSession, f"run={uuid.uuid4().hex}"
+    balanced(df, partition_cols).write.partitionBy(*partition_cols).parquet(f"{path}/{run}")
+    at, store = _store(spark, f"{path}/{run}/" + "/".join("*=*" for _ in partition_cols))
+    written = ["/".join(status.getPath().toString().split("/")[-len(partition_cols):]) for status in store.globStatus(at)]
+    tenants = (read_manifest(spark, path) or {"tenants": {}})["tenants"]
+    for values in refreshed:
+        tenants.pop(_folder(partition_cols, values), None)
+    write_manifest(spark, path, df.schema.jsonValue(), tenants | dict.fromkeys(written, run))
+
+
+def read_tenants(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Current rows of a table.  A table that was never written is empty, with the
+    given schema."""
+    manifest = read_manifest(spark, path)
+    schema = StructType.fromJson(manifest["schema"]) if manifest else schema
+    if schema is None:
+        raise FileNotFoundError(f"no table at {path}")
+    folders = [f"{path}/{run}/{tenant}" for tenant, run in (manifest or {"tenants": {}})["tenants"].items()]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).option("basePath", path).parquet(*folders)
+    return rows.select(*[F.col(f"`{name}`") for name in schema.names])
 
 
 def refresh_tenants(new_rows: DataFrame, path: str, refreshed: DataFrame,
                     partition_cols=("Client", "Branch")) -> None:
     """Full refresh: for each tenant in ``refreshed`` the table afterwards holds
     exactly its rows in ``new_rows`` (possibly none); other tenants keep theirs.
-
-    ``refreshed`` lists tenant partition values; those without new rows are
-    found with an anti join over the small tenant list.  The new rows are
-    cached for the two passes, so they are computed once.
-    """
-    new_rows = new_rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        have = new_rows.select(*partition_cols).distinct()
-        empty = refreshed.select(*partition_cols).distinct().join(have, list(partition_cols), "left_anti")
-        cleared = [tuple(r) for r in empty.collect()]
-        overwrite_tenants(new_rows, path, partition_cols, cleared)
-    finally:
-        new_rows.unpersist()
+    Tenants are a short list, as in the manifest; rows never reach the driver."""
+    tenants = [tuple(r) for r in refreshed.select(*partition_cols).distinct().collect()]
+    replace_tenants(new_rows, path, tenants, partition_cols)
 
 
 def money_rename(df: DataFrame, names=MONEY_NAMES) -> DataFrame:
@@ -118,39 +145,42 @@ def partitioned_view(df: DataFrame, path: str, client: int, branch: int, view: s
     return spark.sql(f"SELECT {', '.join(f'`{c}`' for c in df.columns)} FROM `{view}`")
 
 
-def namespace(client: int, prefix: str = "sim_") -> str:
+def namespace(client: int, prefix: str = "client_") -> str:
     return f"{prefix}{client}"
 
 
 def publish_tenant(df: DataFrame, client: int, root: str, report: str,
-                   prefix: str = "sim_", client_col: str = "client", branch_col: str = "branch") -> list[str]:
+                   prefix: str = "client_", client_col: str = "client", branch_col: str = "branch") -> list[str]:
     """Publish one client's rows of a report into that client's own namespace.
 
     The namespace (a catalog database located under ``root``) is created if
-    absent; it gets one table ``<report><branch code>`` per branch, holding
-    only that client's rows.  Returns the table names written.
+    absent.  Afterwards it holds one table ``<report><branch code>`` for each
+    branch with rows, and none for other branches.  Returns the table names.
     """
     spark = df.sparkSession
     db = namespace(client, prefix)
     location = os.path.join(root, db)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{location}'")
     mine = df.where(F.col(client_col) == client)
-    branches = [r[0] for r in mine.select(branch_col).distinct().collect()]
-    names = []
-    for b in sorted(branches):
-        name = f"{db}.{report}{b:02d}"
-        mine.where(F.col(branch_col) == b).write.mode("overwrite").format("parquet").saveAsTable(name)
-        names.append(name)
-    return names
+    branches = sorted(r[0] for r in mine.select(branch_col).distinct().collect())
+    names = [f"{report}{b:02d}" for b in branches]
+    for name in set(_published_tables(spark, db, report)) - set(names):
+        spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
+    for b, name in zip(branches, names):
+        mine.where(F.col(branch_col) == b).write.mode("overwrite").format("parquet").saveAsTable(f"{db}.{name}")
+    return [f"{db}.{name}" for name in names]
+
+
+def _published_tables(spark: SparkSession, db: str, report: str) -> list[str]:
+    return sorted(t.name for t in spark.catalog.listTables(db) if not t.isTemporary and t.name.startswith(report))
 
 
-def read_namespace(spark: SparkSession, client: int, report: str, prefix: str = "sim_") -> DataFrame | None:
+def read_namespace(spark: SparkSession, client: int, report: str, prefix: str = "client_") -> DataFrame | None:
     """Union of a client's published tables of one report, or None."""
     db = namespace(client, prefix)
     if not spark.catalog.databaseExists(db):
         return None
-    tables = sorted(t.name for t in spark.catalog.listTables(db)
-                    if not t.isTemporary and t.name.startswith(report))
+    tables = _published_tables(spark, db, report)
     if not tables:
         return None
     out = None
@@ -161,16 +191,13 @@ def read_namespace(spark: SparkSession, client: int, report: str, prefix: str =
 
 
 def purge_tenant(spark: SparkSession, client: int, table_path: str | None = None,
-                 prefix: str = "sim_", client_col: str = "client", branch_col: str = "branch") -> None:
-    """Remove all data of one client, if present: its namespace is dropped with
-    its tables, and its partitions of the shared table are emptied.  Other
-    clients are untouched; purging twice equals purging once."""
+                 prefix: str = "client_", client_col: str = "client") -> None:
+    """Remove one client's data, if present: its namespace is dropped with its
+    tables, and the shared table no longer names its rows.  Other clients are
+    untouched; purging twice equals purging once."""
     db = namespace(client, prefix)
     spark.sql(f"DROP DATABASE IF EXISTS `{db}` CASCADE")
-    if table_path is None:
-        return
-    table = spark.read.parquet(table_path)
-    tenants = table.where(F.col(client_col) == client).select(client_col, branch_col).distinct()
-    cleared = [tuple(r) for r in tenants.collect()]
-    clear_partitions(spark, table_path, _without(table.schema, (client_col, branch_col)),
-                     (client_col, branch_col), cleared)
+    manifest = read_manifest(spark, table_path) if table_path else None
+    if manifest:
+        kept = {t: run for t, run in manifest["tenants"].items() if f"{client_col}={client}" not in t.split("/")}
+        write_manifest(spark, table_path, manifest["schema"], kept)

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from dealerlake import queries as q
+from dealerlake.sinks.tables import read_tenants
 from tests import plain_rules as R
 
 
@@ -17,7 +18,7 @@ def loaded(spark, data_root):
     target = q._load_target(spark, d)
 
     def table(report):
-        return pd.read_parquet(os.path.join(target, report))
+        return read_tenants(spark, os.path.join(target, report)).toPandas()
 
     return spark, d, table
 

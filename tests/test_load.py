@@ -9,8 +9,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from dealerlake import queries
 from dealerlake.plans import load as L
 from dealerlake.session import read_table
+from dealerlake.sinks import tables
+from dealerlake.sinks.tables import read_tenants
 
 T0 = dt.datetime(2025, 6, 1, 12, 0, 0)
 
@@ -51,7 +54,7 @@ def test_load_status_tables_and_rejects(spark, layouts, tmp_path):
     assert [(r.client, r.branch, r.report, r.package, r.status, r.loaded, r.rejected) for r in status] == [
         (47, 2, "sertec", "004702_20250601_1.zip", "ok", 1, 1)
     ]
-    table = spark.read.parquet(os.path.join(target, "sertec")).collect()
+    table = read_tenants(spark, os.path.join(target, "sertec")).collect()
     assert len(table) == 1
     row = table[0]
     assert (row.Client, row.Branch, row.NumeroOT, row.CodigoOperacion) == (47, 2, "OT 1001", "AF10")
@@ -59,7 +62,7 @@ def test_load_status_tables_and_rejects(spark, layouts, tmp_path):
     assert row.HorasPagadas == Decimal("1.2600")
     assert row.HorasFacturadas == Decimal("2.0000000000")
     assert (row.NumeroMecanico, row.NombreMecanico, row.Taller, row.TipoOrden) == ("M 7", "JOSE MUNOZ", "SERVICIO", "GARANTIA")
-    rejects = spark.read.parquet(os.path.join(target, "_rejects", "sertec")).collect()
+    rejects = read_tenants(spark, os.path.join(target, "_rejects", "sertec")).collect()
     assert [list(r.reasons) for r in rejects] == [["NombreMecanico:width"]]
     counts = L.reject_counts(spark, target, {"sertec": None}).collect()
     assert [(r.client, r.branch, r.report, r.column, r.reason, r.rows) for r in counts] == [
@@ -72,7 +75,7 @@ def test_refresh_replaces_only_reloaded_tenants_and_reruns_are_stable(spark, lay
     first = feed_rows("004702_20250601_1.zip", T0, "a_SERTEC.txt", SERTEC_A)
     first += feed_rows("004801_20250601_1.zip", T0, "b_SERTEC.txt", SERTEC_A)
     L.load_reports(lines_df(spark, first), layouts, target, "2026-01-01", [])
-    before = sorted(spark.read.parquet(os.path.join(target, "sertec")).select("Client", "Branch").collect())
+    before = sorted(read_tenants(spark, os.path.join(target, "sertec")).select("Client", "Branch").collect())
     assert before == [(47, 2), (48, 1)]
     # A newer package for tenant 47/02 holds only a header: its rows go away,
     # tenant 48/01 keeps its row.
@@ -80,7 +83,7 @@ def test_refresh_replaces_only_reloaded_tenants_and_reruns_are_stable(spark, lay
     for _ in range(2):
         status = L.load_reports(lines_df(spark, second), layouts, target, "2026-01-01", []).collect()
         assert [(r.client, r.branch, r.loaded) for r in status] == [(47, 2, 0)]
-        after = spark.read.parquet(os.path.join(target, "sertec")).select("Client", "Branch", "NumeroOT").collect()
+        after = read_tenants(spark, os.path.join(target, "sertec")).select("Client", "Branch", "NumeroOT").collect()
         assert sorted(after) == [(48, 1, "OT 1001")]
 
 
@@ -122,5 +125,58 @@ def test_misfit_policies(spark, layouts, tmp_path, policy, status, loaded, rejec
     got = L.load_reports(lines_df(spark, rows), layouts, target, "2026-01-01", [], on_misfit=policy).collect()
     assert [(r.status, r.loaded, r.rejected) for r in got] == [(status, loaded, rejected)]
     if policy == "truncate":
-        names = sorted(r.NombreMecanico for r in spark.read.parquet(os.path.join(target, "sertec")).collect())
+        names = sorted(r.NombreMecanico for r in read_tenants(spark, os.path.join(target, "sertec")).collect())
         assert names == ["JOSE MUNOZ", "N" * 30]
+
+
+def status_of(df):
+    return [(r.client, r.branch, r.report, r.status, r.loaded) for r in df.collect()]
+
+
+def test_another_session_loads_the_same(spark, layouts, tmp_path):
+    rows = feed_rows("004702_20250601_1.zip", T0, "a_SERTEC.txt", SERTEC_A)
+    other = spark.newSession()
+    lines = lines_df(other, rows)
+    files = other.createDataFrame(layouts.collect(), layouts.schema)
+    assert status_of(L.load_reports(lines, files, str(tmp_path / "t"), "2026-01-01", [])) == [(47, 2, "sertec", "ok", 1)]
+
+
+def test_results_follow_the_present_input(spark, layouts, tmp_path):
+    folder = str(tmp_path)
+    layouts.write.parquet(f"{folder}/layout_files.parquet")
+    for packages in (["004702_20250601_1.zip", "004801_20250601_1.zip"], ["004801_20250701_1.zip"]):
+        rows = [row for p in packages for row in feed_rows(p, T0, "a_SERTEC.txt", SERTEC_A)]
+        lines_df(spark, rows).write.mode("overwrite").parquet(f"{folder}/feed_lines.parquet")
+        got = {(r.Client, r.Branch): r.operations for r in queries.technician_efficiency(spark, folder).collect()}
+        assert got == {(int(p[:4]), int(p[4:6])): 1 for p in packages}
+    # Nobody sent the vehicle reports.
+    assert queries.monthly_vehicle_sales(spark, folder).collect() == []
+    assert queries.service_invoice_summary(spark, folder).collect() == []
+    assert [r.column for r in queries.reject_counts(spark, folder).collect()] == ["NombreMecanico"]
+
+
+def test_refresh_shows_whole_or_not_at_all(spark, tmp_path, monkeypatch):
+    path, schema = str(tmp_path / "t"), "Client int, Branch int, v int"
+    rows = lambda *values: spark.createDataFrame(list(values), schema)
+    current = lambda: sorted(tuple(r) for r in read_tenants(spark, path).collect())
+    tables.replace_tenants(rows((1, 1, 10), (2, 1, 20)), path)
+    with monkeypatch.context() as stopped:
+        def stop(*args):
+            raise RuntimeError("made-up stop for the test")
+        stopped.setattr(tables, "write_manifest", stop)
+        with pytest.raises(RuntimeError):
+            tables.replace_tenants(rows((1, 1, 11)), path, [(2, 1)])
+    assert current() == [(1, 1, 10), (2, 1, 20)]
+    tables.replace_tenants(rows((1, 1, 11)), path, [(1, 1), (2, 1)])
+    assert current() == [(1, 1, 11)]
+    tables.purge_tenant(spark, 1, path, client_col="Client")
+    assert current() == []
+
+
+def test_published_branches_follow_the_rows(spark, tmp_path):
+    rows = lambda *values: spark.createDataFrame(list(values), "client int, branch int, v int")
+    for given in ([(71, 1, 1), (71, 2, 2)], [(71, 2, 3)], [(72, 1, 1)]):
+        names = tables.publish_tenant(rows(*given), 71, str(tmp_path), "refmos")
+        assert names == [f"client_71.refmos{b:02d}" for c, b, _ in given if c == 71]
+        found = tables.read_namespace(spark, 71, "refmos")
+        assert sorted(tuple(r) for r in found.collect()) == given if names else found is None
