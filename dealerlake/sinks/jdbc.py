@@ -1,9 +1,10 @@
-"""Relational database sink: a report table loaded in one transaction.
+"""Relational database sink: a report table loaded through a staging table.
 
 Spark's JDBC writer commits per partition, so rows first go to a staging
-table; the staging table then replaces the target inside one database
-transaction on the driver's connection.  If any insert fails, the target keeps
-its previous content and the error is raised to the caller.
+table, which then replaces the target on the driver's connection.  If any insert
+fails, the target keeps its previous content and the error is raised to the
+caller.  Some databases (MySQL among them) commit each DROP and RENAME at once:
+there, a stop between the two leaves the rows in the staging table alone.
 """
 
 from __future__ import annotations
@@ -84,7 +85,7 @@ def _table_exists(conn, table: str) -> bool:
 def export_to_database(tables: dict[str, DataFrame], url_for_client, properties=None,
                        client_col: str = "Client", branch_col: str = "Branch") -> list[tuple]:
     """Copy report tables into per-client databases, one table
-    ``<report><branch code>`` per tenant, each replaced in one transaction.
+    ``<report><branch code>`` per tenant, each replaced once its rows are staged.
     ``url_for_client(client)`` gives the JDBC URL of that client's database.
     Returns (client, branch, report, table) for every table written."""
     written = []
