@@ -82,24 +82,30 @@ def shared_values(found: DataFrame) -> DataFrame:
     return counts.where((F.col("owners") > MAX_OWNERS) | (F.col("repositories") > MAX_REPOSITORIES))
 
 
+def judge(found: DataFrame) -> DataFrame:
+    """(row, judged) for every row with spans, from row, owner, repository and
+    spans: the spans with ``live``, which tells an owner's own value from a
+    widely copied one."""
+    # Rows are put together again by number from their spans alone; the join on
+    # the value meets each shared value once.
+    spans = found.select("row", F.explode("spans").alias("span"))
+    shared = shared_values(found).select("value", F.lit(False).alias("live"))
+    return (spans.join(shared, spans.span.value == shared.value, "left")
+            .groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
+                "span.begin", "span.kind", "span.end", "span.value", F.coalesce("live", F.lit(True)).alias("live")))).alias("judged")))
+
+
 def scan_secrets(docs: DataFrame, owner: str = "owner", repository: str = "repository") -> DataFrame:
-    """doc_id and ``spans`` (begin, kind, end, value, live) of every document,
-    where ``live`` tells an owner's own value from a widely copied one.
+    """doc_id and ``spans`` (begin, kind, end, value, live; see ``judge``) of every
+    document.
 
     A null text has no spans.  Each row is kept as it is, repeated or not.
     """
     found = docs.select("doc_id", F.col(f"`{owner}`").alias("owner"), F.col(f"`{repository}`").alias("repository"),
                         secrets_column(F.col("text")).alias("spans"))
     found = stored(found.withColumn("row", F.monotonically_increasing_id()), "secrets")
-    # Rows are put together again by number from their spans alone; the join on
-    # the value meets each shared value once.
-    spans = found.select("row", F.explode("spans").alias("span"))
-    shared = shared_values(found).select("value", F.lit(False).alias("live"))
-    judged = (spans.join(shared, spans.span.value == shared.value, "left")
-              .groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
-                  "span.begin", "span.kind", "span.end", "span.value", F.coalesce("live", F.lit(True)).alias("live")))).alias("judged")))
     none = F.array().cast("array<struct<begin: int, kind: int, end: int, value: bigint, live: boolean>>")
-    return found.join(judged, "row", "left").select("doc_id", F.coalesce("judged", none).alias("spans"))
+    return found.join(judge(found), "row", "left").select("doc_id", F.coalesce("judged", none).alias("spans"))
 
 
 def _listed(spans: Column) -> Column:
@@ -136,25 +142,28 @@ def mask(text: str, spans: list[tuple[int, int]], sign: str = "[secret]") -> str
 def mask_secrets(docs: DataFrame, owner: str = "source", repository: tuple[str, ...] = ("source", "lang")) -> DataFrame:
     """The documents with every known credential, and every key-like string that
     few owners hold, replaced in ``text``; all other columns stay, but for
-    ``n_chars``, which follows the text if it is there."""
+    ``n_chars``, which follows a text that changes.
+
+    Few texts hold anything to judge: only these are shuffled, to meet the
+    verdicts on their spans.
+    """
     name, columns = free_prefix(docs, "secret_"), docs.columns
-    # Rows that agree in doc_id and text have the same secrets.
-    keyed = docs.withColumn(f"{name}text", F.xxhash64("text"))
-    key = F.struct(F.col("doc_id").alias("id"), F.col(f"{name}text").alias("text"))
-    spans = scan_secrets(keyed.select(key.alias("doc_id"), "text", F.col(f"`{owner}`").alias("owner"),
-                                      F.struct(*[f"`{c}`" for c in repository]).alias("repository")))
-    spans = spans.select(F.col("doc_id.id").alias(f"{name}id"), F.col("doc_id.text").alias(f"{name}key"), F.transform(
-        F.filter("spans", lambda s: (s.kind < 3) | s.live), lambda s: F.struct(s.begin, s.end)).alias(f"{name}spans"))
-    spans = spans.where(F.size(f"{name}spans") > 0).dropDuplicates([f"{name}id", f"{name}key"])
+    row, spans = F.col(f"{name}row"), F.col(f"{name}spans")
+    found = docs.withColumns({f"{name}spans": secrets_column(F.col("text")), f"{name}row": F.monotonically_increasing_id()})
+    found = stored(found, "secrets")
+    suspect = found.where(F.size(spans) > 0)
+    judged = judge(suspect.select(row.alias("row"), F.col(f"`{owner}`").alias("owner"),
+                                  F.struct(*[f"`{c}`" for c in repository]).alias("repository"), spans.alias("spans")))
+    judged = judged.select(F.col("row").alias(f"{name}judged_row"), F.transform(
+        F.filter("judged", lambda s: (s.kind < 3) | s.live), lambda s: F.struct(s.begin, s.end)).alias(f"{name}masked"))
 
     @F.arrow_udf("string")
     def masked(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, found in batches:
-            yield pa.array((mask(t, [tuple(s.values()) for s in f]) if f else t
-                            for t, f in zip(texts.to_pylist(), found.to_pylist())), pa.string())
+            yield pa.array((mask(t, [tuple(s.values()) for s in f]) for t, f in zip(texts.to_pylist(), found.to_pylist())), pa.string())
 
-    joined = keyed.join(spans, keyed.doc_id.eqNullSafe(F.col(f"{name}id")) & (F.col(f"{name}text") == F.col(f"{name}key")), "left")
-    out = joined.withColumn("text", masked(F.col("text"), F.col(f"{name}spans")))
+    changed = suspect.join(judged, row == F.col(f"{name}judged_row")).withColumn("text", masked(F.col("text"), F.col(f"{name}masked")))
     if "n_chars" in columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*[F.col(f"`{c}`") for c in columns])
+        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    same = [F.col(f"`{c}`") for c in columns]
+    return found.where(F.size(spans) == 0).select(*same).unionAll(changed.select(*same))
