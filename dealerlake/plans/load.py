@@ -262,7 +262,8 @@ def intake_packages(archives: DataFrame, staging: str, excluded=()) -> DataFrame
     lines.  Decoded lines land once in ``<staging>/decoded``; routed lines go
     to ``<staging>/lines``, partitioned by report.  Returns the staged lines:
     package, client, branch, member, report, canonical_name, encoding,
-    line_no, line (plus received_at).
+    line_no, line (plus received_at).  An empty feed file has one row, with
+    line_no 0 and a NULL line: loading it empties its tenant's report.
     """
     spark = archives.sparkSession
     ids = archives.select("package", "received_at", "content", *[
@@ -271,10 +272,9 @@ def intake_packages(archives: DataFrame, staging: str, excluded=()) -> DataFrame
     bad_names = ids.where(~F.col("valid")).select("package", "received_at", F.lit("invalid package name").alias("reason"))
 
     decoded_path = os.path.join(staging, "decoded")
-    # An archive is unpacked by one task; spreading packages by name over the
-    # cluster's cores keeps a file of many small archives from serialising
-    # the whole inbox into one task (and a retried task sees the same ones).
-    valid = ids.where(F.col("valid")).repartition(spark.sparkContext.defaultParallelism, "package")
+    # An archive is unpacked by one task.  The adaptive rebalance deals packages
+    # by their bytes, so tasks stay small however much the inbox holds.
+    valid = ids.where(F.col("valid")).hint("rebalance", "package")
     archive_lines(valid).write.mode("overwrite").parquet(decoded_path)
     decoded = spark.read.parquet(decoded_path)
 

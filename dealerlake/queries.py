@@ -94,7 +94,7 @@ def _cleaned(df, fn):
 
 def intake_packages(spark: SparkSession, d: str) -> DataFrame:
     staged = L.intake_packages(read_table(spark, d, "feed_archives"), job_folder(spark, "intake", d))
-    return staged.select("package", "client", "branch", "member", "report", "canonical_name",
+    return staged.where("line is not null").select("package", "client", "branch", "member", "report", "canonical_name",
                          "encoding", "line_no", "line")
 
 
@@ -335,7 +335,11 @@ def parquet_scan(spark: SparkSession, d: str) -> DataFrame:
 
 
 def archive_scan(spark: SparkSession, d: str) -> DataFrame:
-    return A.archive_scan(read_table(spark, d, "feed_archives"))
+    """Members of every readable package; unreadable ones are written aside with
+    the reason."""
+    archives = read_table(spark, d, "feed_archives")
+    K.parquet_sink(A.unreadable_packages(archives), job_folder(spark, "unreadable_packages", d))
+    return A.archive_scan(archives)
 
 
 def package_identity(spark: SparkSession, d: str) -> DataFrame:

@@ -107,13 +107,12 @@ def sql_dump(rows: DataFrame, tenants: DataFrame, report: str, outputs,
     )
 
 
-def write_dumps(statements: DataFrame, root: str, partitions: int | None = None) -> None:
+def write_dumps(statements: DataFrame, root: str) -> None:
     """Write dump statements as text, one folder per client and dump file,
     statements in order across the part files of each folder.  Only the dump
     folders being written are replaced, so dumps of other reports written to
     the same root stay."""
-    n = partitions or max(statements.rdd.getNumPartitions(), 1)
-    (statements.repartitionByRange(n, "client", "file_name", "seq")
+    (statements.repartitionByRange("client", "file_name", "seq")
         .sortWithinPartitions("client", "file_name", "seq")
         .select("client", "file_name", "statement")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

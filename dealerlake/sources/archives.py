@@ -19,14 +19,13 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Rows per yielded batch, bounding Python memory per task.
+# Rows and content bytes per yielded batch, bounding Python memory per task.
 BATCH_ROWS = 20_000
+BATCH_BYTES = 32 << 20
 
-MEMBER_SCHEMA = (
-    "package string, received_at timestamp, member string, size bigint, content binary, reason string"
-)
+MEMBER_SCHEMA = "package string, received_at timestamp, member string, size bigint, content binary"
+UNREADABLE_SCHEMA = "package string, received_at timestamp, reason string"
 LINE_SCHEMA = (
     "package string, received_at timestamp, member string, encoding string, "
     "line_no int, line string, reason string"
@@ -97,85 +96,91 @@ def _read_archive(content: bytes):
     return members(), None
 
 
+def _frames(rows: Iterator[tuple[int, tuple]], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """Gather (size, row) pairs into frames, each closed once it holds
+    ``BATCH_ROWS`` rows or ``BATCH_BYTES`` bytes."""
+    held, total = [], 0
+    for size, row in rows:
+        held.append(row)
+        total += size
+        if len(held) >= BATCH_ROWS or total >= BATCH_BYTES:
+            yield pd.DataFrame(held, columns=columns)
+            held, total = [], 0
+    if held:
+        yield pd.DataFrame(held, columns=columns)
+
+
 def _scan_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    rows: list[dict] = []
-    for batch in batches:
-        for package, received_at, content in zip(batch["package"], batch["received_at"], batch["content"]):
-            members, reason = _read_archive(bytes(content))
-            if reason is not None:
-                rows.append({"package": package, "received_at": received_at, "member": None,
-                             "size": None, "content": None, "reason": reason})
-            for name, data in members:
-                rows.append({"package": package, "received_at": received_at, "member": name,
-                             "size": len(data), "content": data, "reason": None})
-                if len(rows) >= BATCH_ROWS:
-                    yield pd.DataFrame(rows, columns=list(_cols(MEMBER_SCHEMA)))
-                    rows = []
-    if rows:
-        yield pd.DataFrame(rows, columns=list(_cols(MEMBER_SCHEMA)))
+    def rows():
+        for batch in batches:
+            for package, received_at, content in zip(batch["package"], batch["received_at"], batch["content"]):
+                for name, data in _read_archive(bytes(content))[0]:
+                    yield len(data), (package, received_at, name, len(data), data)
+
+    yield from _frames(rows(), list(_cols(MEMBER_SCHEMA)))
+
+
+def _find_unreadable(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows():
+        for batch in batches:
+            for package, received_at, content in zip(batch["package"], batch["received_at"], batch["content"]):
+                reason = _read_archive(bytes(content))[1]
+                if reason is not None:
+                    yield len(reason), (package, received_at, reason)
+
+    yield from _frames(rows(), list(_cols(UNREADABLE_SCHEMA)))
 
 
 def _decode_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = list(_cols(LINE_SCHEMA))
-    rows: list[tuple] = []
-    for batch in batches:
-        for package, received_at, content in zip(batch["package"], batch["received_at"], batch["content"]):
-            members, reason = _read_archive(bytes(content))
-            if reason is not None:
-                rows.append((package, received_at, None, None, None, None, reason))
-            for name, data in members:
-                if not name.lower().endswith(".txt"):
-                    continue
-                encoding, text = decode_bytes(data)
-                for i, line in enumerate(_lines_of(text), start=1):
-                    rows.append((package, received_at, name, encoding, i, line, None))
-                    if len(rows) >= BATCH_ROWS:
-                        yield pd.DataFrame(rows, columns=cols)
-                        rows = []
-    if rows:
-        yield pd.DataFrame(rows, columns=cols)
+    def rows():
+        for batch in batches:
+            for package, received_at, content in zip(batch["package"], batch["received_at"], batch["content"]):
+                members, reason = _read_archive(bytes(content))
+                if reason is not None:
+                    yield len(reason), (package, received_at, None, None, None, None, reason)
+                for name, data in members:
+                    if not name.lower().endswith(".txt"):
+                        continue
+                    encoding, text = decode_bytes(data)
+                    lines = _lines_of(text)
+                    if not lines:
+                        yield 0, (package, received_at, name, encoding, 0, None, None)
+                    for i, line in enumerate(lines, start=1):
+                        yield len(line), (package, received_at, name, encoding, i, line, None)
+
+    yield from _frames(rows(), list(_cols(LINE_SCHEMA)))
 
 
 def _cols(schema: str):
     return (part.strip().split(" ")[0] for part in schema.split(","))
 
 
-def scan_archives(archives: DataFrame) -> DataFrame:
-    """Every file entry of every package, plus one row per unreadable package
-    (member NULL, ``reason`` set).  Columns: package, received_at, member,
-    size, content, reason."""
-    return archives.select("package", "received_at", "content").mapInPandas(_scan_members, MEMBER_SCHEMA)
-
-
 def archive_scan(archives: DataFrame) -> DataFrame:
     """Members of readable packages: package, received_at, member, size, content."""
-    return scan_archives(archives).where(F.col("reason").isNull()).drop("reason")
+    return archives.select("package", "received_at", "content").mapInPandas(_scan_members, MEMBER_SCHEMA)
 
 
 def unreadable_packages(archives: DataFrame) -> DataFrame:
-    """Side output: packages that cannot be read as a ZIP archive, with why."""
-    return scan_archives(archives).where(F.col("reason").isNotNull()).select("package", "received_at", "reason")
+    """Packages that cannot be read as a ZIP archive, with why."""
+    return archives.select("package", "received_at", "content").mapInPandas(_find_unreadable, UNREADABLE_SCHEMA)
 
 
 def archive_lines(archives: DataFrame) -> DataFrame:
     """Decoded lines of every ``.txt`` member of every package, in one pass per
-    archive, plus one row per unreadable package (``reason`` set)."""
+    archive, plus one row per unreadable package (``reason`` set).  A member without
+    lines has one row, with line_no 0 and a NULL line."""
     return archives.select("package", "received_at", "content").mapInPandas(_decode_archives, LINE_SCHEMA)
 
 
 def _decode_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["package", "member", "encoding", "line_no", "line"]
-    rows: list[tuple] = []
-    for batch in batches:
-        for package, member, content in zip(batch["package"], batch["member"], batch["content"]):
-            encoding, text = decode_bytes(bytes(content))
-            for i, line in enumerate(_lines_of(text), start=1):
-                rows.append((package, member, encoding, i, line))
-                if len(rows) >= BATCH_ROWS:
-                    yield pd.DataFrame(rows, columns=cols)
-                    rows = []
-    if rows:
-        yield pd.DataFrame(rows, columns=cols)
+    def rows():
+        for batch in batches:
+            for package, member, content in zip(batch["package"], batch["member"], batch["content"]):
+                encoding, text = decode_bytes(bytes(content))
+                for i, line in enumerate(_lines_of(text), start=1):
+                    yield len(line), (package, member, encoding, i, line)
+
+    yield from _frames(rows(), ["package", "member", "encoding", "line_no", "line"])
 
 
 def transcode_feeds(members: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, DataType, DateType, DecimalType, IntegerType, StringType
 
@@ -169,11 +169,11 @@ def load_layouts(layout_files: DataFrame) -> dict[str, Layout]:
     """Read every layout once into planning objects.
 
     The catalog is configuration (twelve small files), so it is brought to the
-    driver to shape the report plans; feed data never is.  Layouts read from
-    files are kept per session and file list, so jobs of one run parse them
-    once.
+    driver to shape the report plans; feed data never is.  Of several versions
+    of a report's layout the highest counts.  Layouts read from files are kept
+    per session until a file changes, so jobs of one run parse them once.
     """
-    files = tuple(sorted(layout_files.inputFiles()))
+    files = tuple(_file_state(layout_files.sparkSession, f) for f in sorted(layout_files.inputFiles()))
     key = (layout_files.sparkSession._jsparkSession.sessionUUID(), files) if files else None
     if key is not None and key in _LAYOUT_CACHE:
         return _LAYOUT_CACHE[key]
@@ -183,6 +183,13 @@ def load_layouts(layout_files: DataFrame) -> dict[str, Layout]:
     return layouts
 
 
+def _file_state(spark: SparkSession, file: str) -> tuple[str, int, int]:
+    """A file's address, time of change and length."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(file))
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    return file, status.getModificationTime(), status.getLen()
+
+
 def _collect_layouts(layout_files: DataFrame) -> dict[str, Layout]:
     rows = layout_catalog(layout_files).collect()
     by_report: dict[tuple[str, str], dict[str, list]] = {}
@@ -190,7 +197,7 @@ def _collect_layouts(layout_files: DataFrame) -> dict[str, Layout]:
         entry = by_report.setdefault((r.report, r.version), {"input": [], "output": []})
         entry[r.side].append(r)
     layouts = {}
-    for (report, version), sides in by_report.items():
+    for (report, version), sides in sorted(by_report.items()):
         ins = tuple(r.name for r in sorted(sides["input"], key=lambda r: r.position))
         outs = tuple((r.name, r.sql_type) for r in sorted(sides["output"], key=lambda r: r.position))
         layouts[report] = Layout(report, version, ins, outs)
