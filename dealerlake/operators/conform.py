@@ -78,13 +78,6 @@ def good_rows(conformed: DataFrame) -> DataFrame:
     return conformed.select("*", keep.alias("_keep")).drop("_keep")
 
 
-def rejected_reasons(conformed: DataFrame, *cols) -> DataFrame:
-    """One row per (rejected row, failing column check): ``cols`` plus
-    ``reason_code`` (``<column>:width`` or ``<column>:type``).  Exploding the
-    reason list needs no filter, so the cleaners are not evaluated twice."""
-    return conformed.select(*cols, F.explode("reasons").alias("reason_code"))
-
-
 def truncate_to_width(staged: DataFrame, layout: Layout) -> DataFrame:
     """Text values cut to their declared width, for loads that keep over-wide
     rows instead of rejecting them."""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -22,17 +22,20 @@ def split_fields(line: Column, names) -> dict[str, Column]:
     return {name: F.get(parts, i) for i, name in enumerate(names)}
 
 
-def split_columns(df: DataFrame, names, line: str = "line", keep=()) -> DataFrame:
-    """``df`` with one string column per input name (plus the ``keep`` columns)."""
-    fields = split_fields(F.col(line), names)
-    return df.select(*keep, *[c.alias(n) for n, c in fields.items()])
+def split_versions(line: Column, names, version: Column, versions) -> dict[str, Column]:
+    """As ``split_fields``, for lines of several layout versions: ``versions``
+    pairs each version with its own list of names.  A field that a line's
+    version lacks is NULL."""
+    parts = F.split(line, r"\|", -1)
 
+    def place(name):
+        at = F.lit(None).cast("int")
+        for number, inputs in versions:
+            if name in inputs:
+                at = F.when(version == number, F.lit(inputs.index(name))).otherwise(at)
+        return at
 
-def stamp_tenant(df: DataFrame, client: Column | int, branch: Column | int) -> DataFrame:
-    """Add the tenant columns ``Client`` and ``Branch`` as integers."""
-    c = client if isinstance(client, Column) else F.lit(client)
-    b = branch if isinstance(branch, Column) else F.lit(branch)
-    return df.withColumns({"Client": c.cast("int"), "Branch": b.cast("int")})
+    return {name: F.get(parts, place(name)) for name in names}
 
 
 def as_of_column(as_of) -> Column:
@@ -44,27 +47,7 @@ def as_of_column(as_of) -> Column:
     return F.lit(as_of)
 
 
-def stamp_snapshot_date(df: DataFrame, as_of=None) -> DataFrame:
-    """Add ``Date`` = the load date, the same on every row of one run."""
-    return df.withColumn("Date", as_of_column(as_of))
-
-
-def project_layout(df: DataFrame, outputs, keep=()) -> DataFrame:
-    """Keep the layout's output columns in layout order (plus ``keep``)."""
-    return df.select(*keep, *[F.col(f"`{n}`") for n in outputs])
-
-
 def header_filter(key: Column, token) -> Column:
     """True for data rows: the cleaned key is not the header token, '' or NULL."""
     token = token if isinstance(token, Column) else F.lit(token)
     return key.isNotNull() & (key != token) & (key != "")
-
-
-def drop_header_rows(df: DataFrame, key: str, token: str) -> DataFrame:
-    """Drop repeated header lines anywhere in a feed, and blank-keyed lines."""
-    return df.where(header_filter(F.col(f"`{key}`"), token))
-
-
-def require_date(df: DataFrame, column: str) -> DataFrame:
-    """Drop rows whose parsed date is NULL."""
-    return df.where(F.col(f"`{column}`").isNotNull())

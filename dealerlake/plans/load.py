@@ -34,7 +34,7 @@ from dealerlake.sinks.dump import sql_dump, write_dumps
 from dealerlake.sinks.tables import balanced, read_tenants, replace_tenants
 from dealerlake.sources.archives import archive_lines
 from dealerlake.sources.feeds import attach_members, loadable_members, routed_members, skip_preamble
-from dealerlake.sources.layouts import Layout, load_layouts, spark_type
+from dealerlake.sources.layouts import Layout, load_layouts, read_version, spark_type
 from dealerlake.sources.packages import exclude_branches, latest_package, tenant_columns
 
 log = logging.getLogger(__name__)
@@ -50,24 +50,35 @@ def newest_packages(routed: DataFrame, excluded=()) -> DataFrame:
     return exclude_branches(latest, excluded).select("client", "branch", "report", "package", "received_at")
 
 
-def newest_lines(lines: DataFrame, excluded=(), routed: DataFrame | None = None) -> DataFrame:
+def with_version(df: DataFrame, versions: DataFrame, layouts: dict[str, Layout]) -> DataFrame:
+    """Add ``version``, the layout version that a client's feed of a report is
+    read by, from ``versions`` (client, version)."""
+    versions = versions.groupBy("client").agg(F.max("version").alias("version"))
+    return df.join(versions, "client", "left").withColumn("version", read_version(layouts, F.col("report"), F.col("version")))
+
+
+def newest_lines(lines: DataFrame, excluded=(), routed: DataFrame | None = None,
+                 versions: DataFrame | None = None, layouts: dict[str, Layout] | None = None) -> DataFrame:
     """Lines of the newest package per tenant and report (copies collapsed),
-    tagged with client, branch and report."""
+    tagged with client, branch, report and, given ``versions``, version."""
     routed = routed if routed is not None else routed_members(lines)
     latest = newest_packages(routed, excluded).select("client", "branch", "report", "package")
     members = loadable_members(routed).join(latest, ["client", "branch", "report", "package"], "inner")
-    return attach_members(lines, members.select("package", "member", "client", "branch", "report"))
+    members = members.select("package", "member", "client", "branch", "report")
+    return attach_members(lines, members if versions is None else with_version(members, versions, layouts))
 
 
-def stage_newest_lines(lines: DataFrame, path: str, excluded=(), routed: DataFrame | None = None) -> DataFrame:
+def stage_newest_lines(lines: DataFrame, path: str, excluded=(), routed: DataFrame | None = None,
+                       versions: DataFrame | None = None, layouts: dict[str, Layout] | None = None) -> DataFrame:
     """Write the newest lines once, partitioned by report, and read them back.
 
     This cuts the lineage of the join and the copy-collapsing shuffle, and
     every report then scans only its own partition.
     """
-    staged = newest_lines(lines, excluded, routed)
+    staged = newest_lines(lines, excluded, routed, versions, layouts)
     balanced(staged, ["report"]).write.mode("overwrite").partitionBy("report").parquet(path)
-    return lines.sparkSession.read.parquet(path)
+    # Without any line there is no file to take the schema from.
+    return lines.sparkSession.read.schema(staged.schema).parquet(path)
 
 
 # What a load does with values that do not fit their declared type or width:
@@ -125,7 +136,8 @@ def _load_one(staged: DataFrame, layout: Layout, target: str, as_of, tenants,
 
 
 def load_reports(lines: DataFrame, layout_files: DataFrame, target: str, as_of="2026-01-01",
-                 excluded=("05",), reports=None, parallel: int = 12, on_misfit: str = "reject") -> DataFrame:
+                 excluded=("05",), reports=None, parallel: int = 12, on_misfit: str = "reject",
+                 versions: DataFrame | None = None) -> DataFrame:
     """Load the newest feed of every report for every tenant into typed tables
     under ``target`` (``<target>/<report>``, partitioned by Client and Branch),
     with rejected rows under ``<target>/_rejects/<report>`` and the service
@@ -134,7 +146,9 @@ def load_reports(lines: DataFrame, layout_files: DataFrame, target: str, as_of="
     Reports are independent, so up to ``parallel`` of them are planned and run
     at the same time from driver threads (Spark schedules their jobs side by
     side).  ``on_misfit`` chooses what happens to values that do not fit
-    their declared type or width (see ``MISFIT_POLICIES``).  Returns one status
+    their declared type or width (see ``MISFIT_POLICIES``).  ``versions``
+    (client, version) names the layout version that a client's feeds follow;
+    without it, the highest version of each report counts.  Returns one status
     row per loaded (client, branch, report): package, status ``ok``/``failed``,
     loaded and rejected row counts.
     """
@@ -149,7 +163,7 @@ def load_reports(lines: DataFrame, layout_files: DataFrame, target: str, as_of="
     # its tenants directly.
     newest = newest_packages(routed, excluded).where(F.col("report").isin(reports)).collect()
 
-    staged = stage_newest_lines(lines, os.path.join(target, "_lines"), excluded, routed)
+    staged = stage_newest_lines(lines, os.path.join(target, "_lines"), excluded, routed, versions, layouts)
     routed.unpersist()
 
     errors = []
@@ -194,6 +208,23 @@ def report_table(spark: SparkSession, target: str, layout: Layout) -> DataFrame:
     return table.select(*[F.col(f"`{n}`") for n, _ in layout.outputs])
 
 
+def load_mixed_versions(lines: DataFrame, layout_files: DataFrame, versions: DataFrame, target: str, as_of="2026-01-01",
+                        excluded=("05",)) -> DataFrame:
+    """Load all reports of clients whose systems send different layout versions
+    (``versions``: client, version) into one table a report.  Returns the load's
+    status rows with the version read and the cost of the loaded rows."""
+    spark, layouts = lines.sparkSession, load_layouts(layout_files)
+    status = load_reports(lines, layout_files, target, as_of, excluded, versions=versions)
+    costs = spark.createDataFrame([], "client int, branch int, report string, cost decimal(38,10)")
+    for report, layout in layouts.items():
+        if "Costo$" in dict(layout.outputs):
+            rows = report_table(spark, target, layout).groupBy(F.col("Client").alias("client"), F.col("Branch").alias("branch"))
+            costs = costs.unionByName(rows.agg(F.sum("`Costo$`").cast("decimal(38,10)").alias("cost")).withColumn("report", F.lit(report)))
+    found = with_version(status, versions, layouts).join(costs, ["client", "branch", "report"], "left")
+    return found.select("client", "branch", "report", "version", "package", "status", "loaded", "rejected",
+                        F.when(F.col("status") == "ok", F.col("cost")).alias("cost"))
+
+
 def reject_counts(spark: SparkSession, target: str, layouts: dict[str, Layout]) -> DataFrame:
     """Rows failing each check per (client, branch, report, column, reason),
     from the rejects tables of a load.  A row failing two columns counts once

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from dealerlake.functions import measures as M
 from dealerlake.functions import text as T
 from dealerlake.functions import values as V
-from dealerlake.operators.fields import as_of_column, header_filter, split_fields
+from dealerlake.operators.fields import as_of_column, header_filter, split_fields, split_versions
 from dealerlake.sources.layouts import Layout, spark_type_name
 
 Rule = Callable[[dict, dict], Column]
@@ -320,7 +320,6 @@ SPEC_LIST = [
 ]
 
 SPECS: dict[str, ReportSpec] = {s.report: s for s in SPEC_LIST}
-JOB_TO_REPORT = {s.job: s.report for s in SPEC_LIST}
 
 # Rules that read other output columns are evaluated after these.
 _DERIVED_LAST = ["Dias", "Venta$", "Costo$", "Utilidad$", "Margen", "VentasNetas"]
@@ -336,15 +335,19 @@ def _rule_order(spec: ReportSpec, outputs) -> list[str]:
 def stage_report(lines: DataFrame, layout: Layout, as_of=None, keep=LINE_ID) -> DataFrame:
     """Cleaned, not yet typed, output values of one report.
 
-    ``lines`` has client, branch and line (plus the ``keep`` columns).  Rows
+    ``lines`` has client, branch and line (plus the ``keep`` columns), and
+    ``version`` where feeds of several layout versions are read together.  Rows
     whose cleaned key is the header token, '' or NULL are dropped, and so are
     rows missing a required date.  Text columns stay strings until
     ``type_report``; amounts, dates and measures are already typed.
     """
     spec = SPECS[layout.report]
     outputs = [n for n, _ in layout.outputs]
-    raw_fields = list(split_fields(F.col("line"), layout.inputs).values())
-    split = lines.select(*keep, "client", "branch", *[c.alias(f"_f{i}") for i, c in enumerate(raw_fields)])
+    if "version" in lines.columns:
+        raw_fields = split_versions(F.col("line"), layout.inputs, F.col("version"), layout.versions)
+    else:
+        raw_fields = split_fields(F.col("line"), layout.inputs)
+    split = lines.select(*keep, "client", "branch", *[c.alias(f"_f{i}") for i, c in enumerate(raw_fields.values())])
     fields = {n: F.col(f"_f{i}") for i, n in enumerate(layout.inputs)}
     out: dict[str, Column] = {
         "Client": F.col("client").cast("int"),
@@ -396,12 +399,6 @@ def type_report(staged: DataFrame, layout: Layout, keep=(), whole_units: bool =
     return staged.select(*keep, *cols)
 
 
-def build_report(lines: DataFrame, layout: Layout, as_of=None, keep=()) -> DataFrame:
-    """Typed rows of one report from its feed lines."""
-    staged = stage_report(lines, layout, as_of, keep=list(keep))
-    return type_report(staged, layout, keep=list(keep))
-
-
 def key_column(layout: Layout, fields: dict) -> Column:
     """The report's header key as the report cleans it (raw for invusa)."""
     spec = SPECS[layout.report]

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructField, StructType
 from dealerlake.functions import measures as M
 from dealerlake.functions import text as T
 from dealerlake.functions import values as V
+from dealerlake.operators import analytics
 from dealerlake.operators.fields import as_of_column
 from dealerlake.operators.summary import invoice_net_sign_summary
 from dealerlake.operators.summary import service_invoice_summary as service_invoice_summary_rows
@@ -34,7 +35,7 @@ from dealerlake.sinks import tables as K
 from dealerlake.sinks.dump import sql_tuple
 from dealerlake.sources import archives as A
 from dealerlake.sources import packages as P
-from dealerlake.sources.feeds import line_scan, routed_members, skip_preamble
+from dealerlake.sources.feeds import line_scan, member_list, routed_members, skip_preamble
 from dealerlake.sources.layouts import layout_catalog, load_layouts, report_table_columns, spark_type
 from dealerlake.sources.layouts import layout_column_list as _column_list
 
@@ -618,6 +619,32 @@ def sale_amount_quantiles(spark: SparkSession, d: str) -> DataFrame:
     return out.select("Client", "Branch", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
+def customer_value(spark: SparkSession, d: str) -> DataFrame:
+    """What each customer of a client bought across all branches."""
+    return analytics.customer_value(*_loaded(spark, d, "vtanue", "vtausa", "refmos", "refser", "servta"))
+
+
+def department_profit(spark: SparkSession, d: str) -> DataFrame:
+    """Monthly profit of each branch by department."""
+    return analytics.department_profit(*_loaded(spark, d, "vtanue", "vtausa", "refmos", "refser", "servta"))
+
+
+def parts_purchase_costs(spark: SparkSession, d: str) -> DataFrame:
+    """Purchase cost of parts per tenant, supplier and month."""
+    return analytics.parts_purchase_costs(*_loaded(spark, d, "refcom"))
+
+
+def parts_turnover(spark: SparkSession, d: str) -> DataFrame:
+    """Parts in stock next to what was sold of them."""
+    return analytics.parts_turnover(*_loaded(spark, d, "refinv", "refmos", "refser"))
+
+
+def missing_feeds(spark: SparkSession, d: str) -> DataFrame:
+    """Reports that each tenant's newest package lacks, whose tables keep older
+    data."""
+    return P.missing_feeds(member_list(_lines(spark, d)))
+
+
 # Full refresh of the published counter-sales table
 
 
@@ -629,7 +656,7 @@ def published_name(name: str) -> str:
 def newest_counter_sales(spark: SparkSession, d: str) -> tuple[DataFrame, DataFrame]:
     """(rows, tenants): counter-sales rows of each tenant's newest refmos
     package under the published table's column names, and the refreshed
-    tenants."""
+    tenants with that package."""
     layouts = load_layouts(_layouts(spark, d))
     lines = _lines(spark, d)
     routed = routed_members(lines)
@@ -638,7 +665,14 @@ def newest_counter_sales(spark: SparkSession, d: str) -> tuple[DataFrame, DataFr
     layout = layouts["refmos"]
     typed = type_report(stage_report(tagged, layout, AS_OF, keep=[]), layout)
     rows = typed.select(*[F.col(f"`{n}`").alias(published_name(n)) for n, _ in layout.outputs])
-    return rows, newest.select("client", "branch")
+    return rows, newest.select("client", "branch", "package")
+
+
+def refresh_impact(spark: SparkSession, d: str) -> DataFrame:
+    """What the next counter-sales refresh would change, per tenant; the
+    published table is only read."""
+    rows, tenants = newest_counter_sales(spark, d)
+    return analytics.refresh_impact(_published(spark, d), rows, tenants)
 
 
 # The same results stated in plain SQL over the input tables (registered as

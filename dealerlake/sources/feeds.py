@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealerlake.session import join_small
-from dealerlake.sources.packages import latest_package, route_members, tenant_columns
+from dealerlake.sources.packages import route_members, tenant_columns
 
 LINE_KEY = ["package", "member", "line_no"]
 
@@ -39,13 +39,6 @@ def loadable_members(routed: DataFrame) -> DataFrame:
     )
 
 
-def newest_members(routed: DataFrame) -> DataFrame:
-    """Loadable members that belong to the newest package of their tenant and
-    report; one row per member to load."""
-    latest = latest_package(routed).select("client", "branch", "report", "package")
-    return loadable_members(routed).join(latest, ["client", "branch", "report", "package"], "inner")
-
-
 def attach_members(lines: DataFrame, members: DataFrame, dedup: bool = True) -> DataFrame:
     """Keep lines of the given members, tagged with tenant and report.
 

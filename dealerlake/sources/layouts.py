@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, DataType, DateType, DecimalType, IntegerType, StringType
 
@@ -151,12 +151,17 @@ def report_table_columns(layout_files: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Layout:
-    """Input and output lists of one report, as plain Python for planning."""
+    """Input and output lists of one report, as plain Python for planning.
+
+    ``inputs`` and ``outputs`` are those of the highest version; ``versions``
+    pairs every version with its input list.
+    """
 
     report: str
     version: str
     inputs: tuple[str, ...]
     outputs: tuple[tuple[str, str], ...]  # (name, declared sql type)
+    versions: tuple[tuple[str, tuple[str, ...]], ...] = ()
 
     def output_type(self, name: str) -> str:
         return TYPE_OVERRIDES.get((self.report, name), dict(self.outputs)[name])
@@ -168,37 +173,36 @@ _LAYOUT_CACHE: dict[tuple, dict[str, "Layout"]] = {}
 def load_layouts(layout_files: DataFrame) -> dict[str, Layout]:
     """Read every layout once into planning objects.
 
-    The catalog is configuration (twelve small files), so it is brought to the
-    driver to shape the report plans; feed data never is.  Of several versions
-    of a report's layout the highest counts.  Layouts read from files are kept
-    per session until a file changes, so jobs of one run parse them once.
+    The files are configuration (a few small ones a report), so they are brought
+    to the driver to shape the report plans; feed data never is.  Files with the
+    same content are parsed once a run.
     """
-    files = tuple(_file_state(layout_files.sparkSession, f) for f in sorted(layout_files.inputFiles()))
-    key = (layout_files.sparkSession._jsparkSession.sessionUUID(), files) if files else None
-    if key is not None and key in _LAYOUT_CACHE:
-        return _LAYOUT_CACHE[key]
-    layouts = _collect_layouts(layout_files)
-    if key is not None:
-        _LAYOUT_CACHE[key] = layouts
-    return layouts
-
-
-def _file_state(spark: SparkSession, file: str) -> tuple[str, int, int]:
-    """A file's address, time of change and length."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(file))
-    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
-    return file, status.getModificationTime(), status.getLen()
+    files = tuple(sorted(tuple(r) for r in layout_files.select("file_name", "content").collect()))
+    if files not in _LAYOUT_CACHE:
+        _LAYOUT_CACHE[files] = _collect_layouts(layout_files)
+    return _LAYOUT_CACHE[files]
 
 
 def _collect_layouts(layout_files: DataFrame) -> dict[str, Layout]:
     rows = layout_catalog(layout_files).collect()
-    by_report: dict[tuple[str, str], dict[str, list]] = {}
-    for r in rows:
-        entry = by_report.setdefault((r.report, r.version), {"input": [], "output": []})
-        entry[r.side].append(r)
+    by_report: dict[str, dict[str, dict[str, list]]] = {}
+    for r in sorted(rows, key=lambda r: r.position):
+        sides = by_report.setdefault(r.report, {}).setdefault(r.version, {"input": [], "output": []})
+        sides[r.side].append(r)
     layouts = {}
-    for (report, version), sides in sorted(by_report.items()):
-        ins = tuple(r.name for r in sorted(sides["input"], key=lambda r: r.position))
-        outs = tuple((r.name, r.sql_type) for r in sorted(sides["output"], key=lambda r: r.position))
-        layouts[report] = Layout(report, version, ins, outs)
+    for report, versions in by_report.items():
+        inputs = {version: tuple(r.name for r in versions[version]["input"]) for version in sorted(versions)}
+        highest = max(versions)
+        layouts[report] = Layout(report, highest, inputs[highest],
+                                 tuple((r.name, r.sql_type) for r in versions[highest]["output"]), tuple(inputs.items()))
     return layouts
+
+
+def read_version(layouts: dict[str, Layout], report: Column, version: Column) -> Column:
+    """Layout version to read a report's feed by: the given one, or the highest
+    if it is NULL or the report has no such layout."""
+    choice = F.lit(None).cast("string")
+    for name, layout in layouts.items():
+        known = F.when(version.isin([v for v, _ in layout.versions]), version).otherwise(F.lit(layout.version))
+        choice = F.when(report == name, known).otherwise(choice)
+    return choice

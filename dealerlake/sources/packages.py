@@ -114,6 +114,32 @@ def latest_package(members: DataFrame) -> DataFrame:
     )
 
 
+def missing_feeds(members: DataFrame) -> DataFrame:
+    """Reports that the newest package of a tenant lacks, from the member list
+    (package, member, received_at and tenant columns): one row per tenant and
+    report with the newest package, the last one that had the report (NULL: none)
+    and the number of packages since, which is what the table has missed.
+
+    A counter-sales feed under its other name counts as one.  A tenant may have
+    any number of packages: they are counted, never brought together.
+    """
+    tenant, arrival = ["client", "branch"], F.struct("received_at", "package")
+    token = F.lower(member_token(F.col("member")))
+    report = token
+    for other, name in REPORT_ALIASES.items():
+        report = F.when(token == other, F.lit(name)).otherwise(report)
+    packages = members.where("valid").groupBy(*tenant, "package").agg(
+        F.max("received_at").alias("received_at"), F.collect_set(report).alias("reports"))
+    packages = packages.select(*tenant, arrival.alias("arrival"), "reports")
+    newest = packages.groupBy(*tenant).agg(F.max("arrival").alias("newest"))
+    newest = newest.withColumn("report", F.explode(F.array(*[F.lit(r) for r in LAYOUT_REPORTS])))
+    last = packages.select(*tenant, "arrival", F.explode("reports").alias("report")).groupBy(*tenant, "report").agg(F.max("arrival").alias("last"))
+    behind = newest.join(last, [*tenant, "report"], "left").where("last is null or last < newest")
+    since = packages.select(*tenant, "arrival").join(behind, tenant).where("last is null or arrival > last")
+    return since.groupBy(*tenant, "report").agg(
+        F.max("newest.package").alias("newest_package"), F.max("last.package").alias("last_package"), F.count("*").alias("missed"))
+
+
 def exclude_branches(df: DataFrame, branch_codes, column: str = "branch_code") -> DataFrame:
     """Leave out rows whose two-character branch code is in ``branch_codes``."""
     codes = list(branch_codes)

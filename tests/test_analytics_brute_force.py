@@ -9,6 +9,8 @@ import pytest
 
 from dealerlake import queries as q
 from dealerlake.sinks.tables import read_tenants
+from dealerlake.sources import packages as P
+from dealerlake.sources.feeds import member_list
 from tests import plain_rules as R
 
 
@@ -104,3 +106,102 @@ def test_distinct_customers_and_quantiles(loaded):
             lo = sum(1 for x in v if x < got_q)
             hi = sum(1 for x in v if x <= got_q)
             assert lo - 0.01 * len(v) <= p * len(v) <= hi + 0.01 * len(v)
+
+
+def rows_of(table):
+    """Rows as dicts, missing values as None."""
+    return [{c: None if pd.isna(v) else v for c, v in row.items()} for row in table.to_dict("records")]
+
+
+def by_key(rows, *keys):
+    groups = {}
+    for row in rows:
+        groups.setdefault(tuple(row[k] for k in keys), []).append(row)
+    return groups
+
+
+def result(df, *keys):
+    return {tuple(r[k] for k in keys): tuple(v for c, v in r.asDict().items() if c not in keys) for r in df.collect()}
+
+
+def month(day):
+    return None if day is None else day.replace(day=1)
+
+
+SALES = {"new": "vtanue", "used": "vtausa", "counter": "refmos", "workshop": "refser", "service": "servta"}
+
+
+def all_sales(table):
+    return [row | {"department": d, "month": month(row["FechaFactura"])} for d, r in SALES.items() for row in rows_of(table(r))]
+
+
+def test_customer_value(loaded):
+    spark, d, table = loaded
+    want = {}
+    for key, rows in by_key([r for r in all_sales(table) if r["RFC"]], "Client", "RFC").items():
+        days = [r["FechaFactura"] for r in rows if r["FechaFactura"]]
+        sale = lambda *of: dec_sum(r["Venta$"] for r in rows if r["department"] in of)
+        want[key] = (len({r["Branch"] for r in rows}), min(days, default=None), max(days, default=None),
+                     sum(r["VentasNetas"] or 0 for r in rows if r["department"] in ("new", "used")),
+                     sale("new", "used"), sale("counter", "workshop"), sale("service"))
+    assert result(q.customer_value(spark, d), "Client", "RFC") == want
+
+
+def test_department_profit(loaded):
+    spark, d, table = loaded
+    want = {}
+    for key, rows in by_key(all_sales(table), "Client", "Branch", "month").items():
+        profits = [dec_sum(r["Utilidad$"] for r in rows if r["department"] == name) for name in SALES]
+        want[key] = (*profits, *[dec_sum(r[c] for r in rows) for c in ("Venta$", "Costo$", "Utilidad$")])
+        assert want[key][-1] == dec_sum(profits)
+    assert result(q.department_profit(spark, d), "Client", "Branch", "month") == want
+
+
+def test_parts_purchase_costs(loaded):
+    spark, d, table = loaded
+    rows = [r | {"month": month(r["FechaFactura"])} for r in rows_of(table("refcom"))]
+    keys = ["Client", "Branch", "NumeroProveedor", "month"]
+    want = {k: (len(g), dec_sum(r["Cantidad"] for r in g), dec_sum(r["Costo$"] for r in g)) for k, g in by_key(rows, *keys).items()}
+    assert result(q.parts_purchase_costs(spark, d), *keys) == want
+
+
+def test_parts_turnover(loaded):
+    spark, d, table = loaded
+    keys = ["Client", "Branch", "NumeroParte"]
+    counter, workshop = (by_key(rows_of(table(r)), *keys) for r in ("refmos", "refser"))
+    want = {}
+    for key, rows in by_key([r for r in rows_of(table("refinv")) if r["NumeroParte"]], *keys).items():
+        sold = [side.get(key, []) for side in (counter, workshop)]
+        want[key] = (dec_sum(r["Existencia"] for r in rows), dec_sum(r["Costo$"] for r in rows),
+                     *[dec_sum(r["Cantidad"] for r in side) or 0 for side in sold],
+                     max((r["FechaFactura"] for side in sold for r in side if r["FechaFactura"]), default=None))
+    assert result(q.parts_turnover(spark, d), *keys) == want
+
+
+def test_refresh_impact(loaded):
+    spark, d, _ = loaded
+    new, tenants = q.newest_counter_sales(spark, d)
+    columns = ["client", "branch", "factura", "venta"]
+    before, after = (by_key(rows_of(t.select(*columns).toPandas()), "client", "branch")
+                     for t in (spark.read.parquet(os.path.join(d, "refmos_published.parquet")), new))
+    want = {}
+    for tenant in tenants.collect():
+        sides = [side.get((tenant.client, tenant.branch), []) for side in (before, after)]
+        old, fresh = ({r["factura"] for r in side if r["factura"]} for side in sides)
+        want[tenant.client, tenant.branch] = (tenant.package, *map(len, sides), *[dec_sum(r["venta"] for r in side) for side in sides],
+                                              len(old - fresh), len(fresh - old))
+    assert result(q.refresh_impact(spark, d), "client", "branch") == want
+
+
+def test_missing_feeds(spark):
+    # Made-up packages: 1/1 sends counter sales under the other name at last, 1/2 stops sending purchases.
+    sent = [("000101_a.zip", 1, ["X_SERTEC.txt"]), ("000101_b.zip", 2, ["X_REFVTA.TXT"]), ("000102_a.zip", 1, ["refcom.txt", "notes.doc"]),
+            ("000102_c.zip", 3, ["x.txt"]), ("000102_b.zip", 3, ["x.txt"]), ("bad.zip", 9, ["refcom.txt"])]
+    lines = spark.createDataFrame([(p, m, at) for p, at, members in sent for m in members for _ in range(2)],
+                                  "package string, member string, received_at int")
+    found = result(P.missing_feeds(member_list(lines)), "client", "branch", "report")
+    assert found.pop((1, 1, "sertec")) == ("000101_b.zip", "000101_a.zip", 1)
+    assert found.pop((1, 2, "refcom")) == ("000102_c.zip", "000102_a.zip", 2)
+    reports = set(P.LAYOUT_REPORTS)
+    assert found == {(1, 1, r): ("000101_b.zip", None, 2) for r in reports - {"sertec", "refmos"}} | {
+        (1, 2, r): ("000102_c.zip", None, 3) for r in reports - {"refcom"}}
