@@ -74,18 +74,19 @@ def with_measures(docs: DataFrame, text: str, lang: str, name: str, repetition:
                 words=F.when(part("split")[0] != "", part("split")).otherwise(F.array().cast("array<string>")))
     docs = step(docs, ["text", "no_lower", "no_space", "words"], no_upper=F.regexp_replace(part("no_space"), r"\p{Lu}+", ""),
                 listed=F.filter(part("words"), lambda w: w.isin(ALL_COMMON_WORDS)))
-    docs = step(docs, ["words", "listed", "text"], n_words=F.size(part("words")).cast("long"), chars=F.length(part("text")),
+    n_listed = F.size(part("listed"))
+    docs = step(docs, ["words", "text"], n_words=F.size(part("words")).cast("long"), chars=F.length(part("text")),
+                counts=F.transform(_common_words(F.col(f"`{lang}`")), lambda w: n_listed - F.size(F.array_remove(part("listed"), w))),
                 no_lower=F.length(part("no_lower")), no_space=F.length(part("no_space")), no_upper=F.length(part("no_upper")),
                 other=F.length(F.regexp_replace(part("no_upper"), r"[\p{L}\p{M}\p{N}]+", "")),
                 n_symbols=F.length(F.regexp_replace(part("no_upper"), r"[^#*$%&|<>]+", "")).cast("long"))
     share = lambda n, of: n / F.greatest(of, F.lit(1))
     taken = [part(c) for c in ("chars", "no_lower", "no_space", "no_upper", "other")]
-    n_listed = F.size(part("listed"))
+    n_other = F.aggregate(part("counts"), part("n_words"), lambda left, n: left - n)
     made = {
         "word_chars": (part("chars") - part("no_lower") + part("no_space")).cast("long"),
         "characters": F.array(*[share(a - b, part("chars")) for a, b in zip(taken, taken[1:])], share(part("other"), part("chars"))),
-        "common": F.transform(_common_words(F.col(f"`{lang}`")), lambda w: share(
-            n_listed - F.size(F.array_remove(part("listed"), w)), part("n_words"))),
+        "common": F.transform(F.concat(part("counts"), F.array(n_other)), lambda n: share(n, part("n_words"))),
     }
     if not repetition:
         return step(docs, ["n_words", "n_symbols"], **made)
@@ -118,7 +119,7 @@ def mean_histograms(measured: DataFrame, lang: str, name: str) -> dict[str | Non
     most one row a language reaches the driver, whatever the corpus holds.
     Documents under ``MIN_WORDS`` words are too short to tell."""
     language = F.when(F.col(f"`{lang}`").isin(list(COMMON_WORDS)), F.col(f"`{lang}`"))
-    sizes = {"characters": 5, "common": len(ALL_COMMON_WORDS)}
+    sizes = {"characters": 5, "common": len(ALL_COMMON_WORDS) + 1}
     share = lambda k, i: F.when(F.col(f"{name}n_words") >= MIN_WORDS, F.get(F.col(f"{name}{k}"), F.lit(i)))
     rows = measured.groupBy(language.alias("language")).agg(*[
         F.avg(share(k, i)).alias(f"{k}{i}") for k, size in sizes.items() for i in range(size)]).collect()
