@@ -7,9 +7,11 @@ the full sets of five-word shingles before it counts, and confirmed links are
 joined into groups.
 
 Texts with equal sets are one from the start, so exact copies cost nothing
-later.  In a table a text meets the first of its bucket and its neighbour in
-order of further minhashes, the most alike there, not every other one: work
-grows with the number of texts, whatever the size of a bucket.
+later.  In a small bucket all pairs are confirmed.  A large one, as texts with a
+common template make, is divided by further minhashes, twice over so that alike
+texts stay together in one part or another, until few of its texts lie outside
+its largest group; these meet all others.  Texts already in one group need not
+meet again.
 """
 
 from __future__ import annotations
@@ -32,6 +34,15 @@ MIN_SIMILARITY_PERCENT = 75
 COLLECTION = 8
 ROWS = 2
 
+# A bucket is small with up to this many sets, or as many outside its largest group.
+BUCKET = 16
+# A large bucket is divided by a key of ROWS new minhashes, this many times side
+# by side: a pair at the limit stays together in more than one part on average.
+DIVISIONS = 2
+# Buckets divided this often are of tight groups that no key parts: all pairs
+# between their groups are confirmed.
+MAX_DEPTH = 16
+
 # Documents listed up to this number are sent to the scan that fetches texts;
 # more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
@@ -97,30 +108,75 @@ def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def table_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per set and table: the key joined from a pair of keys, and
-    ``near``, made from the next pair, which puts like by like in a bucket."""
+    """One row per set and table: the key joined from a pair of keys."""
     table = np.arange(1, COLLECTION ** 2 + 1, dtype=np.uint64).reshape(COLLECTION, COLLECTION)
     for batch in batches:
         first, second = (np.asarray(batch.column(c).flatten()).view(np.uint64).reshape(-1, COLLECTION) for c in ("first", "second"))
         key = mix(mix(first[:, :, None] + table) + second[:, None, :])
-        high, low = (np.roll(x, 1, axis=1) for x in (first, second))
-        near = (high[:, :, None] >> np.uint64(33) << np.uint64(32)) | (low[:, None, :] >> np.uint64(32))
         yield pa.RecordBatch.from_arrays([
-            pa.array(key.ravel().view(np.int64)), pa.array(near.ravel().view(np.int64)),
-            pa.array(np.repeat(np.asarray(batch.column("set_id")), COLLECTION ** 2)),
-        ], ["key", "near", "set_id"])
+            pa.array(key.ravel().view(np.int64)), pa.array(np.repeat(np.asarray(batch.column("set_id")), COLLECTION ** 2)),
+        ], ["key", "set_id"])
 
 
-def candidates(sets: DataFrame) -> DataFrame:
-    """Distinct pairs a < b of set ids that may be alike, from (set_id, first,
-    second): at most two for each set and table."""
-    keys = sets.select("set_id", "first", "second").mapInArrow(table_keys, "key long, near long, set_id long")
-    bucket = Window.partitionBy("key").orderBy("near", "set_id")
-    met = keys.select("set_id", F.lag("set_id").over(bucket).alias("last"), F.first("set_id").over(bucket).alias("head"))
-    pair = lambda other: F.struct(F.least("set_id", other).alias("a"), F.greatest("set_id", other).alias("b"))
-    # The first of a bucket has met nobody yet, and most buckets hold one.
-    pairs = met.where("last is not null").select(F.explode(F.array_distinct(F.array(pair("last"), pair("head")))).alias("pair"))
-    return pairs.select("pair.*").distinct()
+def bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All pairs a < b within each bucket of up to ``BUCKET`` sets, from rows
+    (key, set_id) sorted by key."""
+    key, sets = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for batch in batches:
+        # The last rows of a batch may share a bucket with the next one's first.
+        old = len(key)
+        key, sets = (np.append(x, np.asarray(batch.column(c))) for x, c in ((key, "key"), (sets, "set_id")))
+        found = [np.zeros((2, 0), np.int64)]
+        for step in range(1, BUCKET):
+            at = np.flatnonzero(key[step:] == key[:-step])
+            at = at[at + step >= old]
+            found.append(np.sort(np.stack((sets[at], sets[at + step])), axis=0))
+        a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+        key, sets = key[-BUCKET:], sets[-BUCKET:]
+
+
+def small_table(df: DataFrame) -> DataFrame:
+    """``df``, marked to be sent to every task if it has few rows."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def ordered(one, other) -> list:
+    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
+
+
+def candidates(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From (set_id, first, second): distinct pairs a < b of set ids that may be
+    alike, and the rows (key, set_id) of large buckets, of whose pairs only those
+    with one set of the bucket are among the first."""
+    keys = sets.select("set_id", "first", "second").mapInArrow(table_keys, "key long, set_id long")
+    large = stored(keys.groupBy("key").count().where(F.col("count") > BUCKET).select("key"), "large")
+    large = small_table(large)
+    crowded = stored(keys.join(large, "key"), "crowded")
+    heads = small_table(stored(crowded.groupBy("key").agg(F.min("set_id").alias("head")), "heads"))
+    stars = crowded.join(heads, "key").where("set_id != head").select(*ordered("set_id", "head"))
+    small = keys.join(large, "key", "left_anti").repartition("key").sortWithinPartitions("key")
+    return small.mapInArrow(bucket_pairs, "a long, b long").unionAll(stars).distinct(), crowded
+
+
+def divide(depth: int):
+    """Task function: of rows (set_id, text), the keys that divide buckets at
+    ``depth``, each made from minhashes not used before."""
+    first = 2 * COLLECTION * ROWS + depth * DIVISIONS * COLLECTION * ROWS
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for texts in text_slices(batch.column("text")):
+                values, offsets = shingle_sets(texts)
+                count = DIVISIONS * COLLECTION
+                hashes = minhashes(values, offsets, count * ROWS, first).reshape(count, ROWS, -1)
+                made = mix(sum(hashes[:, r] * np.uint64(2 * r + 3) for r in range(ROWS)))
+                parts = pa.FixedSizeListArray.from_arrays(pa.array(made.T.ravel().view(np.int64)), count).cast(pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([batch.column("set_id").slice(at, len(texts)), parts], ["set_id", "parts"])
+                at += len(texts)
+
+    return keys
 
 
 def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,19 +193,61 @@ def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
 
-def links(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Confirmed pairs (a, b) of set ids.  ``sets`` names for every set one
-    document that has it; ``docs`` holds the texts."""
-    pairs = stored(candidates(sets), "pairs")
-    # Only texts that are in a pair leave the scan.
+def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) of set ids that are alike, by their ``texts``."""
+    with_text = pairs.join(texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a")), "a")
+    with_text = with_text.join(texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b")), "b")
+    return with_text.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
+
+
+def linked_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(id, component) of all sets linked to another one.  ``sets`` names for every
+    set one document that has it; ``docs`` holds the texts."""
+    pairs, crowded = candidates(sets)
+    pairs = stored(pairs, "pairs")
+    # Only texts that are in a pair leave the scan; each of a large bucket is in one.
     paired = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id")
     paired = stored(paired.select("set_id", F.col("doc_id").alias("id"), F.col("text_key").alias("key")), "paired")
-    small = F.broadcast(paired) if paired.count() <= BROADCAST_ROWS else paired
+    small = small_table(paired)
     texts = docs.join(small, (docs.text_key == small.key) & docs.doc_id.eqNullSafe(small.id))
     texts = stored(texts.select("set_id", "text").dropDuplicates(["set_id"]), "texts")
-    with_text = pairs.join(texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a")), "a")
-    with_text = with_text.join(texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b")), "b")
-    return with_text.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
+    groups = stored(components(confirmed(pairs, texts)), "groups")
+    depth = 0
+    while not crowded.isEmpty():
+        pairs, crowded = divided(crowded, groups, texts, depth)
+        found = stored(confirmed(pairs, texts), "found")
+        if not found.isEmpty():
+            known = groups.where("id != component").select(F.col("id").alias("a"), F.col("component").alias("b"))
+            groups = stored(components(known.unionAll(found)), "groups")
+        depth += 1
+    return groups
+
+
+def divided(crowded: DataFrame, groups: DataFrame, texts: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs to confirm in the buckets of ``crowded`` (key, set_id), and the rows of
+    the parts of those still large.
+
+    A bucket within one group is done.  Where few sets lie outside the largest
+    group, they meet all sets of other groups; else one set of the largest."""
+    rows = crowded.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
+    rows = stored(rows.select("key", "set_id", F.coalesce("component", "set_id").alias("component")), "members")
+    held = rows.groupBy("key", "component").agg(F.count("*").alias("n"), F.min("set_id").alias("head"))
+    sizes = held.groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component", "head")).alias("main"))
+    sizes = sizes.select("key", F.col("main.component").alias("main"), "main.head", (F.col("n") - F.col("main.n")).alias("others"))
+    sizes = stored(sizes.where("others > 0"), "sizes")
+    last = F.lit(depth >= MAX_DEPTH)
+    large = small_table(sizes.where((F.col("others") > BUCKET) & ~last))
+    others = rows.join(small_table(sizes.where((F.col("others") <= BUCKET) | last)), "key").where("component != main")
+    others = small_table(stored(others.select("key", F.col("set_id").alias("other"), F.col("component").alias("group")), "others"))
+    pairs = rows.join(others, "key").where("component != group").select(*ordered("set_id", "other"))
+    stars = rows.join(large, "key").where("component != main").select(*ordered("set_id", "head"))
+    pairs = stored(pairs.unionAll(stars).distinct(), "pairs")
+    rows = rows.join(large, "key").select("key", "set_id")
+    parts = texts.join(rows.select("set_id").distinct(), "set_id").mapInArrow(divide(depth), "set_id long, parts array<long>")
+    # Each bucket takes its own choice of the keys.
+    choice = lambda k: F.get("parts", (F.pmod(F.col("key"), F.lit(COLLECTION)) + k * COLLECTION).cast("int"))
+    keys = F.explode(F.array(*[F.xxhash64("key", F.lit(k), choice(k)) for k in range(DIVISIONS)]))
+    return pairs, stored(rows.join(parts, "set_id").select(keys.alias("key"), "set_id"), "crowded")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -170,7 +268,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = owners.alias("o").join(filled.alias("f"), (F.col("o.set_id") == F.col("f.set_id")) & (F.col("o.text_key") == F.col("f.text_key"))
                                   & F.col("o.doc_id").eqNullSafe(F.col("f.doc_id"))).select("f.*").dropDuplicates(["set_id"])
     sets = stored(sets, "sets")
-    grouped = components(links(docs, sets)).withColumnRenamed("id", "set_id").join(sets.select("set_id", "doc_id"), "set_id")
+    grouped = linked_sets(docs, sets).withColumnRenamed("id", "set_id").join(sets.select("set_id", "doc_id"), "set_id")
     least = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     grouped = grouped.join(least, "component").select("set_id", "component_id")
     # Every set has its group's document, most often its own.
