@@ -47,7 +47,7 @@ MAX_DEPTH = 16
 # more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
-SIGNATURE = "doc_id long, text_key long, n_shingles long, set_id long, first array<long>, second array<long>"
+SIGNATURE = "row long, doc_id long, text_key long, n_shingles long, set_id long, first array<long>, second array<long>"
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +80,7 @@ def minhashes(values: np.ndarray, offsets: np.ndarray, count: int, first: int =
 
 
 def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For doc_id, text_key and text: size and hash of the shingle set, and the
+    """For row, doc_id, text_key and text: size and hash of the shingle set, and the
     keys of both collections (zeros for an empty set)."""
     for batch in batches:
         at = 0
@@ -101,9 +101,9 @@ def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(np.stack(some, axis=1).ravel()), COLLECTION).cast(pa.list_(pa.int64()))
             set_id = column(mix(np.add.reduceat(mix(values), starts)) if len(starts) else 0)
             yield pa.RecordBatch.from_arrays([
-                *[batch.column(c).slice(at, len(texts)) for c in ("doc_id", "text_key")], pa.array(sizes), pa.array(set_id),
+                *[batch.column(c).slice(at, len(texts)) for c in ("row", "doc_id", "text_key")], pa.array(sizes), pa.array(set_id),
                 collection(keys[:COLLECTION]), collection(keys[COLLECTION:]),
-            ], ["doc_id", "text_key", "n_shingles", "set_id", "first", "second"])
+            ], ["row", "doc_id", "text_key", "n_shingles", "set_id", "first", "second"])
             at += len(texts)
 
 
@@ -251,15 +251,16 @@ def divided(crowded: DataFrame, groups: DataFrame, texts: DataFrame, depth: int)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per document of (doc_id, text): doc_id, text_key, n_shingles,
-    component_id (the least doc_id among all documents linked to it, directly or
+    """One row per document of (row, doc_id, text): row, doc_id, text_key,
+    n_shingles, group (the same number for all documents linked, null without
+    shingles), component_id (the least doc_id among all documents linked to it, directly or
     not) and kept, true for that document.
 
     A text without words, or null, has no shingles and is alone.  Rows that repeat
     a doc_id and text fare alike.  A row without a doc_id takes that of its group
-    and goes; where no document of a group has one, all stay.
+    and is not kept; where no document of a group has one, all are.
     """
-    docs = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    docs = docs.select("row", "doc_id", F.xxhash64("text").alias("text_key"), "text")
     signed = stored(docs.mapInArrow(signatures, SIGNATURE), "signatures")
     filled = signed.where("n_shingles > 0")
     one = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key")).alias("one")
@@ -270,29 +271,35 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = stored(sets, "sets")
     grouped = linked_sets(docs, sets).withColumnRenamed("id", "set_id").join(sets.select("set_id", "doc_id"), "set_id")
     least = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    grouped = grouped.join(least, "component").select("set_id", "component_id")
+    grouped = grouped.join(least, "component").select("set_id", "component", "component_id")
     # Every set has its group's document, most often its own.
     labels = sets.select("set_id", F.col("doc_id").alias("own")).join(grouped, "set_id", "left")
-    labels = labels.select("set_id", F.coalesce("component_id", "own").alias("component_id"))
-    result = signed.select("doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
+    labels = labels.select("set_id", F.coalesce("component", "set_id").alias("group"), F.coalesce("component_id", "own").alias("component_id"))
+    result = signed.select("row", "doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
     result = result.join(labels, "set_id", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return result.select("doc_id", "text_key", "n_shingles", component.alias("component_id"),
+    return result.select("row", "doc_id", "text_key", "n_shingles", "group", component.alias("component_id"),
                          F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
 def document_groups(docs: DataFrame) -> DataFrame:
     """One row per document: size of its shingle set, its group and whether it is
     the document kept of the group."""
-    return near_duplicates(docs).drop("text_key")
+    docs = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    return near_duplicates(docs).select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of every group, its columns unchanged."""
-    name = free_prefix(docs, "near_")
-    gone = near_duplicates(docs).where("not kept").select(
-        F.col("doc_id").alias(f"{name}id"), F.col("text_key").alias(f"{name}key")).distinct()
-    gone = stored(gone, "near-duplicates")
-    if gone.count() <= BROADCAST_ROWS:
-        gone = F.broadcast(gone)
-    return docs.join(gone, docs.doc_id.eqNullSafe(F.col(f"{name}id")) & (F.xxhash64(docs.text) == F.col(f"{name}key")), "left_anti")
+    """One row of every group, its columns unchanged: the one with the least doc_id,
+    and of several such rows the first.  Of texts without words only rows that
+    repeat a doc_id and text go."""
+    row = f"{free_prefix(docs, 'near_')}row"
+    # The numbers are written, so that they mean the same rows later.
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    found = stored(near_duplicates(numbered.select(F.col(row).alias("row"), "doc_id", "text")), "grouped")
+    alone = lambda column, rule=F.lit(True): F.when(F.col("group").isNull() & rule, F.col(column))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row")).alias("first")
+    kept = found.groupBy("group", alone("doc_id").alias("id"), alone("text_key").alias("key"),
+                         alone("row", F.col("doc_id").isNull()).alias("own")).agg(first).select("first.row")
+    gone = small_table(stored(found.select("row").join(kept, "row", "left_anti").withColumnRenamed("row", f"{row}_gone"), "gone"))
+    return numbered.join(gone, F.col(row) == F.col(f"{row}_gone"), "left_anti").drop(row)
