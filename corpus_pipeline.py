@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dealerlake.llm.bpe import tokenize
+from dealerlake.llm.bpe import decode, tokenize
 from dealerlake.llm.decontaminate import drop_contaminated
 from dealerlake.llm.near_dups import drop_near_duplicates
 from dealerlake.llm.quality import drop_low_quality
@@ -34,8 +35,9 @@ def secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode the texts: doc_id, tokens (packed) and n_tokens."""
-    return tokenize(docs)
+    """Encode the texts and decode them again: doc_id, tokens (packed), n_tokens and
+    the SHA-256 of the decoded bytes."""
+    return tokenize(docs).withColumn("decoded_sha256", F.sha2(decode(F.col("tokens")), 256))
 
 
 STAGES = [

@@ -15,4 +15,6 @@ def test_stages_keep_columns_and_drop_rows(spark, small_dir):
         docs = kept
     assert docs.count() < before
     tokens = corpus_pipeline.run(spark, small_dir)
-    assert tokens.columns == ["doc_id", "tokens", "n_tokens"] and tokens.count() == docs.count()
+    assert tokens.columns == ["doc_id", "tokens", "n_tokens", "decoded_sha256"] and tokens.count() == docs.count()
+    texts = docs.selectExpr("doc_id", "sha2(cast(text as binary), 256)")
+    assert sorted(map(tuple, tokens.select("doc_id", "decoded_sha256").collect())) == sorted(map(tuple, texts.collect()))
