@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealerlake.llm.groups import components
-from dealerlake.llm.tables import free_prefix, stored
+from dealerlake.llm.tables import free_prefix, small_table, stored
 from dealerlake.llm.words import mix, split_words, text_slices, window_hashes
 
 SHINGLE_WORDS = 5
@@ -43,10 +43,6 @@ DIVISIONS = 2
 # between their groups are confirmed.
 MAX_DEPTH = 16
 
-# Documents listed up to this number are sent to the scan that fetches texts;
-# more are joined by a shuffle.
-BROADCAST_ROWS = 1_000_000
-
 SIGNATURE = "row long, doc_id long, text_key long, n_shingles long, set_id long, first array<long>, second array<long>"
 
 
@@ -136,11 +132,6 @@ def bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, sets = key[-BUCKET:], sets[-BUCKET:]
 
 
-def small_table(df: DataFrame) -> DataFrame:
-    """``df``, marked to be sent to every task if it has few rows."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def ordered(one, other) -> list:
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealerlake.llm import (bpe, chats, decontaminate, near_dups, quality, secret_scan, shards, substrings, warc,
-                            wordpiece)
+from dealerlake.llm import (bpe, chats, decontaminate, near_dups, packing, quality, secret_scan, shards, source_audit,
+                            substrings, warc, wordpiece)
 from dealerlake.session import read_table
 
 
@@ -57,3 +57,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's tokens and of the text decoded from them."""
     return bpe.token_digests(read_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pieces of every document in the training sequences that they fill."""
+    return packing.piece_digests(read_table(spark, data_dir, "documents"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and in which terms."""
+    return source_audit.audit_sources(read_table(spark, data_dir, "documents"))

@@ -5,9 +5,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dealerlake.session import shared_root
 
+# A side of a join with up to this number of rows is sent to every task; more are
+# joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
+
 
 def new_folder(spark, name: str) -> str:
     """Path of a folder no other run uses, below ``spark.checkpoint.dir``."""
@@ -25,6 +30,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small_table(df: DataFrame) -> DataFrame:
+    """``df``, marked to be sent to every task if it has few rows."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def free_prefix(df: DataFrame, prefix: str) -> str:
     """``prefix``, lengthened until no column of ``df`` starts with it (case
     ignored), so that columns made under it clash with none."""
