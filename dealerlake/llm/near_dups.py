@@ -7,11 +7,12 @@ the full sets of five-word shingles before it counts, and confirmed links are
 joined into groups.
 
 Texts with equal sets are one from the start, so exact copies cost nothing
-later.  In a small bucket all pairs are confirmed.  A large one, as texts with a
-common template make, is divided by further minhashes, twice over so that alike
-texts stay together in one part or another, until few of its texts lie outside
-its largest group; these meet all others.  Texts already in one group need not
-meet again.
+later.  In a small bucket all pairs are confirmed.  In a large one, as texts with
+a common template make, all texts first meet the one that is likely their
+original.  A bucket that this does not make one group is divided by further
+minhashes until it is small, or few of its texts lie outside its largest group;
+these meet all others.  No pair is confirmed twice, and texts already in one
+group need not meet.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealerlake.llm.groups import components
@@ -36,9 +37,15 @@ ROWS = 2
 
 # A bucket is small with up to this many sets, or as many outside its largest group.
 BUCKET = 16
-# A large bucket is divided by a key of ROWS new minhashes, this many times side
-# by side: a pair at the limit stays together in more than one part on average.
+# A large bucket is divided by a key of ROWS new minhashes.  A pair at the limit
+# shares about twenty buckets, so it may well be parted in some: only after so many
+# divisions is each bucket divided by two keys side by side, which keeps such a
+# pair together in more than one part on average.
+SINGLE_DIVISIONS = 2
 DIVISIONS = 2
+# After so many divisions the few texts outside a large bucket's main group meet
+# all of it; before, they would do so in too many buckets.
+FEW_AFTER = 2
 # Buckets divided this often are of tight groups that no key parts: all pairs
 # between their groups are confirmed.
 MAX_DEPTH = 16
@@ -132,35 +139,49 @@ def bucket_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, sets = key[-BUCKET:], sets[-BUCKET:]
 
 
+def head() -> Column:
+    """The set that stands for those it is grouped with."""
+    return F.max(F.struct("score", "set_id")).getField("set_id").alias("head")
+
+
 def ordered(one, other) -> list:
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
 
 def candidates(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """From (set_id, first, second): distinct pairs a < b of set ids that may be
-    alike, and the rows (key, set_id) of large buckets, of whose pairs only those
-    with one set of the bucket are among the first."""
+    alike, and the rows (key, set_id, score) of large buckets, of whose pairs only
+    those with one set of the bucket are among the first.
+
+    The score tells how many sets a set meets in large buckets.  Of near copies of
+    one text it is highest for that text, which is alike to all of them."""
     keys = sets.select("set_id", "first", "second").mapInArrow(table_keys, "key long, set_id long")
-    large = stored(keys.groupBy("key").count().where(F.col("count") > BUCKET).select("key"), "large")
+    large = stored(keys.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > BUCKET), "large")
     large = small_table(large)
     crowded = stored(keys.join(large, "key"), "crowded")
-    heads = small_table(stored(crowded.groupBy("key").agg(F.min("set_id").alias("head")), "heads"))
+    scores = stored(crowded.groupBy("set_id").agg(F.sum("n").alias("score")), "scores")
+    crowded = stored(crowded.select("key", "set_id").join(small_table(scores), "set_id"), "crowded")
+    heads = small_table(stored(crowded.groupBy("key").agg(head()), "heads"))
     stars = crowded.join(heads, "key").where("set_id != head").select(*ordered("set_id", "head"))
     small = keys.join(large, "key", "left_anti").repartition("key").sortWithinPartitions("key")
     return small.mapInArrow(bucket_pairs, "a long, b long").unionAll(stars).distinct(), crowded
 
 
+def divisions(depth: int) -> int:
+    return 1 if depth < SINGLE_DIVISIONS else DIVISIONS
+
+
 def divide(depth: int):
     """Task function: of rows (set_id, text), the keys that divide buckets at
     ``depth``, each made from minhashes not used before."""
-    first = 2 * COLLECTION * ROWS + depth * DIVISIONS * COLLECTION * ROWS
+    first, copies = 2 * COLLECTION * ROWS + depth * DIVISIONS * COLLECTION * ROWS, divisions(depth)
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for texts in text_slices(batch.column("text")):
                 values, offsets = shingle_sets(texts)
-                count = DIVISIONS * COLLECTION
+                count = copies * COLLECTION
                 hashes = minhashes(values, offsets, count * ROWS, first).reshape(count, ROWS, -1)
                 made = mix(sum(hashes[:, r] * np.uint64(2 * r + 3) for r in range(ROWS)))
                 parts = pa.FixedSizeListArray.from_arrays(pa.array(made.T.ravel().view(np.int64)), count).cast(pa.list_(pa.int64()))
@@ -203,9 +224,11 @@ def linked_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     texts = docs.join(small, (docs.text_key == small.key) & docs.doc_id.eqNullSafe(small.id))
     texts = stored(texts.select("set_id", "text").dropDuplicates(["set_id"]), "texts")
     groups = stored(components(confirmed(pairs, texts)), "groups")
-    depth = 0
+    depth, compared = 0, pairs
     while not crowded.isEmpty():
         pairs, crowded = divided(crowded, groups, texts, depth)
+        pairs = stored(pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
+        compared = compared.unionAll(pairs)
         found = stored(confirmed(pairs, texts), "found")
         if not found.isEmpty():
             known = groups.where("id != component").select(F.col("id").alias("a"), F.col("component").alias("b"))
@@ -215,30 +238,30 @@ def linked_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def divided(crowded: DataFrame, groups: DataFrame, texts: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs to confirm in the buckets of ``crowded`` (key, set_id), and the rows of
-    the parts of those still large.
+    """Pairs to confirm in the buckets of ``crowded`` (key, set_id, score), and the
+    rows of the parts of those still large.
 
     A bucket within one group is done.  Where few sets lie outside the largest
-    group, they meet all sets of other groups; else one set of the largest."""
-    rows = crowded.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
-    rows = stored(rows.select("key", "set_id", F.coalesce("component", "set_id").alias("component")), "members")
-    held = rows.groupBy("key", "component").agg(F.count("*").alias("n"), F.min("set_id").alias("head"))
+    group, they meet all sets of other groups; else the head of the largest."""
+    rows = crowded.join(small_table(groups.withColumnRenamed("id", "set_id")), "set_id", "left")
+    rows = stored(rows.select("key", "set_id", "score", F.coalesce("component", "set_id").alias("component")), "members")
+    held = rows.groupBy("key", "component").agg(F.count("*").alias("n"), head())
     sizes = held.groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component", "head")).alias("main"))
-    sizes = sizes.select("key", F.col("main.component").alias("main"), "main.head", (F.col("n") - F.col("main.n")).alias("others"))
+    sizes = sizes.select("key", "n", F.col("main.component").alias("main"), "main.head", (F.col("n") - F.col("main.n")).alias("others"))
     sizes = stored(sizes.where("others > 0"), "sizes")
-    last = F.lit(depth >= MAX_DEPTH)
-    large = small_table(sizes.where((F.col("others") > BUCKET) & ~last))
-    others = rows.join(small_table(sizes.where((F.col("others") <= BUCKET) | last)), "key").where("component != main")
+    few = (F.col("others") <= BUCKET) & ((F.col("n") <= 2 * BUCKET) | F.lit(depth >= FEW_AFTER)) | F.lit(depth >= MAX_DEPTH)
+    large = small_table(sizes.where(~few))
+    others = rows.join(small_table(sizes.where(few)), "key").where("component != main")
     others = small_table(stored(others.select("key", F.col("set_id").alias("other"), F.col("component").alias("group")), "others"))
     pairs = rows.join(others, "key").where("component != group").select(*ordered("set_id", "other"))
     stars = rows.join(large, "key").where("component != main").select(*ordered("set_id", "head"))
-    pairs = stored(pairs.unionAll(stars).distinct(), "pairs")
-    rows = rows.join(large, "key").select("key", "set_id")
-    parts = texts.join(rows.select("set_id").distinct(), "set_id").mapInArrow(divide(depth), "set_id long, parts array<long>")
+    rows = rows.join(large, "key").select("key", "set_id", "score")
+    parts = texts.join(small_table(stored(rows.select("set_id").distinct(), "open")), "set_id").mapInArrow(divide(depth), "set_id long, parts array<long>")
     # Each bucket takes its own choice of the keys.
     choice = lambda k: F.get("parts", (F.pmod(F.col("key"), F.lit(COLLECTION)) + k * COLLECTION).cast("int"))
-    keys = F.explode(F.array(*[F.xxhash64("key", F.lit(k), choice(k)) for k in range(DIVISIONS)]))
-    return pairs, stored(rows.join(parts, "set_id").select(keys.alias("key"), "set_id"), "crowded")
+    keys = [F.xxhash64("key", F.lit(k), choice(k)) for k in range(divisions(depth))]
+    parted = rows.join(parts, "set_id").select(F.explode(F.array(*keys)) if len(keys) > 1 else keys[0], "set_id", "score").toDF("key", "set_id", "score")
+    return pairs.unionAll(stars).distinct(), stored(parted, "crowded")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
