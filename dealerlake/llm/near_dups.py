@@ -10,9 +10,9 @@ Texts with equal sets are one from the start, so exact copies cost nothing
 later.  In a small bucket all pairs are confirmed.  In a large one, as texts with
 a common template make, all texts first meet the one that is likely their
 original.  A bucket that this does not make one group is divided by further
-minhashes until it is small, or few of its texts lie outside its largest group;
-these meet all others.  No pair is confirmed twice, and texts already in one
-group need not meet.
+minhashes until its parts are small.  Each row brings a whole path of keys, so one
+sort lays the parts of every depth side by side.  No pair is confirmed twice, and
+texts already in one group need not meet.
 """
 
 from __future__ import annotations
@@ -35,20 +35,17 @@ MIN_SIMILARITY_PERCENT = 75
 COLLECTION = 8
 ROWS = 2
 
-# A bucket is small with up to this many sets, or as many outside its largest group.
+# A bucket, or a part of one, is small with up to this many sets.
 BUCKET = 16
-# A large bucket is divided by a key of ROWS new minhashes.  A pair at the limit
-# shares about twenty buckets, so it may well be parted in some: only after so many
-# divisions is each bucket divided by two keys side by side, which keeps such a
-# pair together in more than one part on average.
-SINGLE_DIVISIONS = 2
-DIVISIONS = 2
-# After so many divisions the few texts outside a large bucket's main group meet
-# all of it; before, they would do so in too many buckets.
-FEW_AFTER = 2
-# Buckets divided this often are of tight groups that no key parts: all pairs
-# between their groups are confirmed.
-MAX_DEPTH = 16
+# Keys of ROWS new minhashes for the division of large buckets, and how many of
+# them one path takes.
+PATH_KEYS = 32
+PATH = 8
+# A pair at the limit shares about twenty buckets, and may be parted in each.  A
+# bucket is divided along more paths the more sets lie outside its largest group.
+SETS_A_PATH = 60
+# Parts of about this many sets may be handled by one task.
+TASK_SETS = 2048
 
 SIGNATURE = "row long, doc_id long, text_key long, n_shingles long, set_id long, first array<long>, second array<long>"
 
@@ -167,28 +164,72 @@ def candidates(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     return small.mapInArrow(bucket_pairs, "a long, b long").unionAll(stars).distinct(), crowded
 
 
-def divisions(depth: int) -> int:
-    return 1 if depth < SINGLE_DIVISIONS else DIVISIONS
+def division_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows (set_id, text), the keys that divide buckets, from minhashes not used
+    before."""
+    for batch in batches:
+        at = 0
+        for texts in text_slices(batch.column("text")):
+            values, offsets = shingle_sets(texts)
+            hashes = minhashes(values, offsets, PATH_KEYS * ROWS, 2 * COLLECTION * ROWS).reshape(PATH_KEYS, ROWS, -1)
+            made = mix(sum(hashes[:, r] * np.uint64(2 * r + 3) for r in range(ROWS)))
+            parts = pa.FixedSizeListArray.from_arrays(pa.array(made.T.ravel().view(np.int64)), PATH_KEYS).cast(pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("set_id").slice(at, len(texts)), parts], ["set_id", "parts"])
+            at += len(texts)
 
 
-def divide(depth: int):
-    """Task function: of rows (set_id, text), the keys that divide buckets at
-    ``depth``, each made from minhashes not used before."""
-    first, copies = 2 * COLLECTION * ROWS + depth * DIVISIONS * COLLECTION * ROWS, divisions(depth)
+BRANCH = "branch long, set_id long, component long, path array<long>"
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = 0
-            for texts in text_slices(batch.column("text")):
-                values, offsets = shingle_sets(texts)
-                count = copies * COLLECTION
-                hashes = minhashes(values, offsets, count * ROWS, first).reshape(count, ROWS, -1)
-                made = mix(sum(hashes[:, r] * np.uint64(2 * r + 3) for r in range(ROWS)))
-                parts = pa.FixedSizeListArray.from_arrays(pa.array(made.T.ravel().view(np.int64)), count).cast(pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([batch.column("set_id").slice(at, len(texts)), parts], ["set_id", "parts"])
-                at += len(texts)
 
-    return keys
+def branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows (key, set_id, component, n, paths, parts): a row for each path.  All
+    sets of a bucket take the same keys for a path.  The path's first keys, the
+    more the larger the bucket, name the branch that a task handles."""
+    for batch in batches:
+        key, sets, component, n, paths = (np.asarray(batch.column(c)) for c in ("key", "set_id", "component", "n", "paths"))
+        parts = np.asarray(batch.column("parts").flatten()).view(np.uint64).reshape(-1, PATH_KEYS)
+        row = np.repeat(np.arange(len(key)), paths)
+        copy = np.arange(len(row)) - np.repeat(np.cumsum(paths) - paths, paths)
+        seed = mix(key[row].view(np.uint64) + copy.astype(np.uint64))
+        chosen = np.argsort(mix(seed[:, None] + np.arange(PATH_KEYS, dtype=np.uint64)), axis=1)[:, :PATH]
+        path, branch = parts[row[:, None], chosen], seed
+        ahead = np.ceil(np.log2(np.maximum(n[row] / TASK_SETS, 1)))
+        for level in range(PATH):
+            branch = np.where(level < ahead, mix(branch + path[:, level]), branch)
+        lists = pa.FixedSizeListArray.from_arrays(pa.array(path.ravel().view(np.int64)), PATH).cast(pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([pa.array(branch.view(np.int64)), pa.array(sets[row]), pa.array(component[row]), lists],
+                                         ["branch", "set_id", "component", "path"])
+
+
+def part_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All pairs a < b of different groups within each part, from rows sorted by branch
+    and path.  A part is the largest that is small, or one that no key divides."""
+    rows = None
+    for batch in [*batches, None]:
+        if batch is not None:
+            new = np.column_stack([np.asarray(batch.column(c)) for c in ("set_id", "component", "branch")]
+                                  + [np.asarray(batch.column("path").flatten()).reshape(-1, PATH)])
+            rows = new if rows is None else np.concatenate((rows, new))
+        if rows is None or not len(rows):
+            continue
+        # The last branch may go on in the next batch.
+        done = len(rows) if batch is None else int(np.argmax(rows[:, 2] == rows[-1, 2]))
+        now, rows = rows[:done], rows[done:]
+        first, last, open_ = np.zeros(done, np.int64), np.full(done, done), np.ones(done, bool)
+        edge = np.arange(done + 1) % max(done, 1) == 0
+        for level in range(2, 3 + PATH):
+            edge[1:done] |= now[1:, level] != now[:-1, level]
+            edges = np.flatnonzero(edge)
+            part = np.searchsorted(edges, np.arange(done), "right") - 1
+            first[open_], last[open_] = edges[part[open_]], edges[part[open_] + 1]
+            open_ &= last - first > BUCKET
+        found, at = [np.zeros((2, 0), np.int64)], np.arange(done)
+        for step in range(1, int((last - at).max(initial=1))):
+            at = at[at + step < last[at]]
+            pair = at[now[at, 1] != now[at + step, 1]]
+            found.append(np.sort(np.stack((now[pair, 0], now[pair + step, 0])), axis=0))
+        a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
 def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,44 +265,25 @@ def linked_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     texts = docs.join(small, (docs.text_key == small.key) & docs.doc_id.eqNullSafe(small.id))
     texts = stored(texts.select("set_id", "text").dropDuplicates(["set_id"]), "texts")
     groups = stored(components(confirmed(pairs, texts)), "groups")
-    depth, compared = 0, pairs
-    while not crowded.isEmpty():
-        pairs, crowded = divided(crowded, groups, texts, depth)
-        pairs = stored(pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
-        compared = compared.unionAll(pairs)
-        found = stored(confirmed(pairs, texts), "found")
-        if not found.isEmpty():
-            known = groups.where("id != component").select(F.col("id").alias("a"), F.col("component").alias("b"))
-            groups = stored(components(known.unionAll(found)), "groups")
-        depth += 1
-    return groups
-
-
-def divided(crowded: DataFrame, groups: DataFrame, texts: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs to confirm in the buckets of ``crowded`` (key, set_id, score), and the
-    rows of the parts of those still large.
-
-    A bucket within one group is done.  Where few sets lie outside the largest
-    group, they meet all sets of other groups; else the head of the largest."""
+    if crowded.isEmpty():
+        return groups
+    more = stored(divided_pairs(crowded, groups, texts).join(pairs, ["a", "b"], "left_anti"), "pairs")
+    known = groups.where("id != component").select(F.col("id").alias("a"), F.col("component").alias("b"))
+    return stored(components(known.unionAll(confirmed(more, texts))), "groups")
+
+
+def divided_pairs(crowded: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Distinct pairs a < b to confirm in the large buckets (key, set_id) that hold
+    sets of several groups."""
     rows = crowded.join(small_table(groups.withColumnRenamed("id", "set_id")), "set_id", "left")
-    rows = stored(rows.select("key", "set_id", "score", F.coalesce("component", "set_id").alias("component")), "members")
-    held = rows.groupBy("key", "component").agg(F.count("*").alias("n"), head())
-    sizes = held.groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component", "head")).alias("main"))
-    sizes = sizes.select("key", "n", F.col("main.component").alias("main"), "main.head", (F.col("n") - F.col("main.n")).alias("others"))
-    sizes = stored(sizes.where("others > 0"), "sizes")
-    few = (F.col("others") <= BUCKET) & ((F.col("n") <= 2 * BUCKET) | F.lit(depth >= FEW_AFTER)) | F.lit(depth >= MAX_DEPTH)
-    large = small_table(sizes.where(~few))
-    others = rows.join(small_table(sizes.where(few)), "key").where("component != main")
-    others = small_table(stored(others.select("key", F.col("set_id").alias("other"), F.col("component").alias("group")), "others"))
-    pairs = rows.join(others, "key").where("component != group").select(*ordered("set_id", "other"))
-    stars = rows.join(large, "key").where("component != main").select(*ordered("set_id", "head"))
-    rows = rows.join(large, "key").select("key", "set_id", "score")
-    parts = texts.join(small_table(stored(rows.select("set_id").distinct(), "open")), "set_id").mapInArrow(divide(depth), "set_id long, parts array<long>")
-    # Each bucket takes its own choice of the keys.
-    choice = lambda k: F.get("parts", (F.pmod(F.col("key"), F.lit(COLLECTION)) + k * COLLECTION).cast("int"))
-    keys = [F.xxhash64("key", F.lit(k), choice(k)) for k in range(divisions(depth))]
-    parted = rows.join(parts, "set_id").select(F.explode(F.array(*keys)) if len(keys) > 1 else keys[0], "set_id", "score").toDF("key", "set_id", "score")
-    return pairs.unionAll(stars).distinct(), stored(parted, "crowded")
+    rows = stored(rows.select("key", "set_id", F.coalesce("component", "set_id").alias("component")), "members")
+    sizes = rows.groupBy("key", "component").count().groupBy("key").agg(F.sum("count").alias("n"), F.max("count").alias("main"))
+    paths = F.ceil(2 * F.pow((F.col("n") - F.col("main")) / SETS_A_PATH, F.lit(2 / 3))).alias("paths")
+    rows = stored(rows.join(small_table(stored(sizes.where("n > main").select("key", "n", paths), "sizes")), "key"), "open")
+    divided = small_table(rows.select("set_id").distinct())
+    parts = stored(texts.join(divided, "set_id").mapInArrow(division_keys, "set_id long, parts array<long>"), "parts")
+    spread = rows.join(parts, "set_id").select("key", "set_id", "component", "n", "paths", "parts").mapInArrow(branches, BRANCH)
+    return spread.repartition("branch").sortWithinPartitions("branch", "path").mapInArrow(part_pairs, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -304,16 +326,21 @@ def document_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row of every group, its columns unchanged: the one with the least doc_id,
-    and of several such rows the first.  Of texts without words only rows that
-    repeat a doc_id and text go."""
-    row = f"{free_prefix(docs, 'near_')}row"
-    # The numbers are written, so that they mean the same rows later.
-    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
-    found = stored(near_duplicates(numbered.select(F.col(row).alias("row"), "doc_id", "text")), "grouped")
-    alone = lambda column, rule=F.lit(True): F.when(F.col("group").isNull() & rule, F.col(column))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row")).alias("first")
-    kept = found.groupBy("group", alone("doc_id").alias("id"), alone("text_key").alias("key"),
-                         alone("row", F.col("doc_id").isNull()).alias("own")).agg(first).select("first.row")
-    gone = small_table(stored(found.select("row").join(kept, "row", "left_anti").withColumnRenamed("row", f"{row}_gone"), "gone"))
-    return numbered.join(gone, F.col(row) == F.col(f"{row}_gone"), "left_anti").drop(row)
+    """One row of every group, its columns unchanged: one with the least doc_id.  Of
+    texts without words only rows that repeat a doc_id and text go, and rows without
+    a doc_id stay.
+
+    Rows are told apart by doc_id and text hash, so no text is written or shuffled
+    but those of rows that repeat both."""
+    found = stored(near_duplicates(docs.select(F.lit(0).cast("long").alias("row"), "doc_id", "text")), "grouped")
+    rows = found.groupBy("group", "doc_id", "text_key").agg(F.count("*").alias("n"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key")).alias("first")
+    best = rows.where("group is not null").groupBy("group").agg(first).select("group", F.lit(True).alias("best"), "first.doc_id", "first.text_key")
+    rows = rows.alias("r").join(best.alias("b"), F.expr("r.group = b.group and r.doc_id <=> b.doc_id and r.text_key = b.text_key"), "left")
+    rows = rows.select("r.group", "r.doc_id", "r.text_key", "n", "best")
+    name = free_prefix(docs, "near_")
+    listed = lambda which: small_table(stored(rows.where(which).select(F.col("doc_id").alias(f"{name}id"), F.col("text_key").alias(f"{name}key")), "listed"))
+    same = F.col("doc_id").eqNullSafe(F.col(f"{name}id")) & (F.xxhash64("text") == F.col(f"{name}key"))
+    repeated = listed("n > 1 and (best or group is null and doc_id is not null)")
+    gone = listed("group is not null and best is null or n > 1 and (best or doc_id is not null)")
+    return docs.join(gone, same, "left_anti").unionAll(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
