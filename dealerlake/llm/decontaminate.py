@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealerlake.llm.tables import stored
 from dealerlake.llm.words import LETTERS_DIGITS, Words, split_words, text_slices, window_hashes
 
 # Shared words that make a hit; items with fewer words match as a whole.
@@ -125,12 +127,15 @@ def find_hits(texts: pa.Array, indexes: list[Index], ids: pa.Array) -> pa.Array:
     ], ["n_words", "hits", "items"])
 
 
+def block_count(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> int:
+    return 1 + (benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes
+
+
 def benchmark_blocks(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[pa.Table]:
     """Items (item_id as text, text) in blocks of about ``block_bytes``; a block is
     what the driver and a task hold at a time, however large the benchmark."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = 1 + total // block_bytes
+    count = block_count(benchmark, block_bytes)
     for block in range(count):
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block).toArrow()
 
@@ -153,22 +158,22 @@ def hits_column(text: Column, items: pa.Table) -> Column:
 
 def contamination(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per document of (doc_id, text): doc_id, n_words, hits (positions of
-    the words inside benchmark spans) and items (ids of the items they come from).
+    the words inside benchmark spans) and items (distinct ids of the items they come
+    from).
 
-    A null text has no words; an item without words matches nothing.  With more
-    than one block, rows that agree in doc_id and text become one.
+    A null text has no words; an item without words matches nothing; repeated rows
+    of documents stay, those of items count once.  Beyond one block the documents
+    are written once with a row number, by which the blocks' findings meet.
     """
-    blocks = [docs.select("doc_id", "text", hits_column(F.col("text"), items).alias("found"))
-              for items in benchmark_blocks(benchmark, block_bytes)]
-    if len(blocks) == 1:
-        return blocks[0].select("doc_id", "found.*")
-    found = blocks[0].select("doc_id", F.xxhash64("text").alias("key"), "found")
-    for block in blocks[1:]:
-        found = found.unionAll(block.select("doc_id", F.xxhash64("text"), "found"))
-    merged = found.groupBy("doc_id", "key").agg(
-        F.max("found.n_words").alias("n_words"),
-        *[F.array_distinct(F.flatten(F.collect_list(f"found.{c}"))).alias(c) for c in ("hits", "items")])
-    return merged.drop("key")
+    if block_count(benchmark, block_bytes) == 1:
+        items, = benchmark_blocks(benchmark, block_bytes)
+        found = docs.select("doc_id", hits_column(F.col("text"), items).alias("found"))
+        return found.select("doc_id", "found.n_words", "found.hits", F.array_distinct("found.items").alias("items"))
+    docs = stored(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")), "documents")
+    blocks = [docs.select("row", "doc_id", hits_column(F.col("text"), items).alias("found")) for items in benchmark_blocks(benchmark, block_bytes)]
+    return reduce(DataFrame.unionAll, blocks).groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"), F.max("found.n_words").alias("n_words"),
+        *[F.array_distinct(F.flatten(F.collect_list(f"found.{c}"))).alias(c) for c in ("hits", "items")]).drop("row")
 
 
 def document_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
