@@ -41,6 +41,12 @@ def is_number(c: Column) -> Column:
     return c.rlike(NUMBER_PATTERN)
 
 
+def is_too_large(raw: Column, parsed: Column) -> Column:
+    """True where ``raw`` is a plain number and yet has no parsed value: it has more
+    digits than the parser's type.  No type here holds fewer than nine."""
+    return parsed.isNull() & (F.length(raw) > 9) & is_number(raw)
+
+
 def to_decimal(c: Column, precision: int, scale: int) -> Column:
     """Parse a plain number to decimal(p, s), rounding half away from zero.
     Blank, junk, thousands separators and overflow give NULL."""

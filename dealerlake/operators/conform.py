@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from dealerlake.functions import values as V
 from dealerlake.sources.layouts import Layout, declared_width, spark_type_name
 
+# Column of staged rows that lists the columns whose number was too large to parse.
+TOO_LARGE = "too_large"
+
 _INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 
@@ -51,6 +54,8 @@ def reject_reasons(staged: DataFrame, layout: Layout) -> Column:
             checks.append(F.when(bad, F.lit(f"{name}:width")))
         else:
             bad = c.isNotNull() & ~fits_type(c, types[name], declared)
+            if TOO_LARGE in types and spark_type_name(declared) != "date":
+                bad = bad | (F.find_in_set(F.lit(name), F.col(TOO_LARGE)) > 0)
             checks.append(F.when(bad, F.lit(f"{name}:type")))
     # concat_ws skips the NULLs of passing checks; unlike array_compact (a
     # lambda filter without code generation) it keeps the projection inside

@@ -23,7 +23,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from dealerlake.functions.text import register_functions
 from dealerlake.operators.conform import conform_types, good_rows, truncate_to_width
@@ -31,7 +31,7 @@ from dealerlake.operators.summary import service_invoice_summary
 from dealerlake.plans.reports import LINE_ID, SPECS, stage_report, type_report
 from dealerlake.session import BROADCAST_MAX_ROWS, join_small
 from dealerlake.sinks.dump import sql_dump, write_dumps
-from dealerlake.sinks.tables import balanced, read_tenants, replace_tenants
+from dealerlake.sinks.tables import balanced, name_tenants, read_tenants, replace_tenants, write_run
 from dealerlake.sources.archives import archive_lines
 from dealerlake.sources.feeds import attach_members, loadable_members, routed_members, skip_preamble
 from dealerlake.sources.layouts import Layout, load_layouts, read_version, spark_type
@@ -110,29 +110,35 @@ def loaded_rows(lines: DataFrame, layout_files: DataFrame, report: str, as_of="2
     return type_report(good_rows(conformed), layout)
 
 
+def write_split(conformed: DataFrame, layout: Layout, path: str) -> str:
+    """Write conformed rows once, typed, with good and rejected ones in folders of
+    their own; gives the name of the run."""
+    typed = type_report(conformed, layout, keep=[*LINE_ID, "reasons", "good"])
+    return write_run(typed, path, ("good", "Client", "Branch"))
+
+
 def _load_one(staged: DataFrame, layout: Layout, target: str, as_of, tenants,
               on_misfit: str = "reject") -> list[tuple]:
     """Load one report: refresh its typed table, rejects and (for service
     sales) the invoice summary for every tenant in ``tenants``.  Returns
-    (client, branch, loaded, rejected) per tenant with rows."""
-    report = layout.report
-    conformed = report_rows(staged, layout, as_of, on_misfit).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = (conformed.groupBy("Client", "Branch")
-                  .agg(F.count(F.when(F.col("good"), 1)).alias("loaded"),
-                       F.count(F.when(~F.col("good"), 1)).alias("rejected"))
-                  .collect())
-        if on_misfit == "fail" and any(r.rejected for r in counts):
-            raise ValueError(f"{report}: rows do not fit the declared types and widths")
-        good = type_report(conformed.where(F.col("good")), layout)
-        replace_tenants(good, os.path.join(target, report), tenants)
-        rejects = conformed.where(~F.col("good")).select(*LINE_ID, "Client", "Branch", "reasons")
-        replace_tenants(rejects, os.path.join(target, "_rejects", report), tenants)
-        if report == "servta":
-            replace_tenants(service_invoice_summary(good), os.path.join(target, SUMMARY_TABLE), tenants)
-        return [(r.Client, r.Branch, r.loaded, r.rejected) for r in counts]
-    finally:
-        conformed.unpersist()
+    (client, branch, loaded, rejected) per tenant with rows.
+
+    Rows are cleaned and written once.  They are counted where they lie, which reads
+    no more than the files' own row counts."""
+    spark, report = staged.sparkSession, layout.report
+    path, rejects = os.path.join(target, report), os.path.join(target, "_rejects", report)
+    run = write_split(report_rows(staged, layout, as_of, on_misfit), layout, path)
+    good = StructType([StructField(n, spark_type(layout.output_type(n))) for n, _ in layout.outputs])
+    bad = StructType.fromDDL("package string, member string, line_no int, Client int, Branch int, reasons array<string>")
+    written = spark.read.schema(StructType([StructField("good", BooleanType()), *good])).parquet(f"{path}/{run}")
+    counts = written.groupBy("Client", "Branch").agg(F.count_if("good").alias("loaded"), F.count_if(~F.col("good")).alias("rejected")).collect()
+    if on_misfit == "fail" and any(r.rejected for r in counts):
+        raise ValueError(f"{report}: rows do not fit the declared types and widths")
+    name_tenants(spark, path, good, f"{run}/good=true", tenants)
+    name_tenants(spark, rejects, bad, f"{run}/good=false", tenants, data=f"../../{report}")
+    if report == "servta":
+        replace_tenants(service_invoice_summary(written.where("good").drop("good")), os.path.join(target, SUMMARY_TABLE), tenants)
+    return [(r.Client, r.Branch, r.loaded, r.rejected) for r in counts]
 
 
 def load_reports(lines: DataFrame, layout_files: DataFrame, target: str, as_of="2026-01-01",
@@ -245,7 +251,7 @@ def dump_reports(spark: SparkSession, target: str, status: DataFrame, layout_fil
                  dump_root: str | None = None) -> DataFrame:
     """Write a SQL dump per loaded (client, branch, report) with status ok.
 
-    Dumps go to ``<dump_root>/client=<n>/file_name=<REPORT><bb>.sql.dump/``.
+    Dumps go to ``<dump_root>/client=<n>/<REPORT><bb>.sql.dump``.
     Returns client, branch, report, file_name and the number of rows each dump
     recreates.
     """
@@ -265,18 +271,13 @@ def dump_reports(spark: SparkSession, target: str, status: DataFrame, layout_fil
         rows = read_tenants(spark, os.path.join(target, report)).join(small, ["Client", "Branch"], "left_semi")
         layout = layouts[report]
         statements = sql_dump(rows, tenants, report, [(n, layout.output_type(n)) for n, _ in layout.outputs])
-        # The statements feed the range partitioning's sample, the write and
-        # the row counts; cached, they are built once.
-        statements = statements.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_dumps(statements, dump_root)
-            sizes = statements.groupBy("client", "branch", "report", "file_name").agg(F.sum("rows").alias("rows"))
-            return [tuple(r) for r in sizes.collect()]
-        finally:
-            statements.unpersist()
-
-    # Reports are dumped side by side; each job replaces only its own dump
-    # folders under the shared root.
+        write_dumps(statements, dump_root)
+        # Counted from the files' own row counts.
+        sizes = {(r.Client, r.Branch): r["count"] for r in rows.groupBy("Client", "Branch").count().collect()}
+        return [(client, branch, report, f"{report.upper()}{branch:02d}.sql.dump", sizes.get((client, branch), 0)) for client, branch in pairs]
+
+    # Reports are dumped side by side; each job replaces only its own files
+    # under the shared root.
     with ThreadPoolExecutor(max_workers=max(1, len(by_report))) as pool:
         listing_rows = [row for rows in pool.map(dump_one, sorted(by_report)) for row in rows]
     listing = os.path.join(target, "_dump_listing")

@@ -21,9 +21,18 @@ from dealerlake.functions import text as T
 from dealerlake.functions import values as V
 from dealerlake.operators.fields import as_of_column, header_filter, split_fields, split_versions
 from dealerlake.sources.layouts import Layout, spark_type_name
+from dealerlake.operators.conform import TOO_LARGE
 
 Rule = Callable[[dict, dict], Column]
 
+
+def _parsed(name: str, parse: Callable[[Column], Column]) -> Rule:
+    """A number parsed from a field.  The field stays known, so that a number too
+    large for its column can be told from a blank or junk one."""
+    rule = lambda f, o: parse(f[name])
+    rule.number = name
+    return rule
+
 LINE_ID = ["package", "member", "line_no"]
 
 
@@ -60,23 +69,23 @@ def date(name: str, fmt: str) -> Rule:
 
 
 def dec(name: str, p: int, s: int) -> Rule:
-    return lambda f, o: V.to_decimal(f[name], p, s)
+    return _parsed(name, lambda c: V.to_decimal(c, p, s))
 
 
 def zero(name: str, p: int, s: int) -> Rule:
-    return lambda f, o: V.zero_fill_decimal(f[name], p, s)
+    return _parsed(name, lambda c: V.zero_fill_decimal(c, p, s))
 
 
 def integer(name: str) -> Rule:
-    return lambda f, o: V.to_int(f[name])
+    return _parsed(name, V.to_int)
 
 
 def abs_dec(name: str, p: int, s: int) -> Rule:
-    return lambda f, o: F.abs(V.to_decimal(f[name], p, s))
+    return _parsed(name, lambda c: F.abs(V.to_decimal(c, p, s)))
 
 
 def price_or_zero(name: str) -> Rule:
-    return lambda f, o: V.blank_price_to_zero(f[name], 18, 4)
+    return _parsed(name, lambda c: V.blank_price_to_zero(c, 18, 4))
 
 
 def stock_age(bought: str, default: int | None) -> Rule:
@@ -92,7 +101,7 @@ def net_sign(sale: str = "Venta$", cost: str = "Costo$") -> Rule:
 
 
 def profit(name: str = "Utilidad$") -> Rule:
-    return lambda f, o: M.reported_profit(f[name])
+    return _parsed(name, M.reported_profit)
 
 
 def phone_after_code(name: str) -> Rule:
@@ -339,7 +348,8 @@ def stage_report(lines: DataFrame, layout: Layout, as_of=None, keep=LINE_ID) ->
     ``version`` where feeds of several layout versions are read together.  Rows
     whose cleaned key is the header token, '' or NULL are dropped, and so are
     rows missing a required date.  Text columns stay strings until
-    ``type_report``; amounts, dates and measures are already typed.
+    ``type_report``; amounts, dates and measures are already typed.  ``too_large``
+    lists the columns, comma-joined, whose field holds a number that they cannot.
     """
     spec = SPECS[layout.report]
     outputs = [n for n, _ in layout.outputs]
@@ -359,7 +369,9 @@ def stage_report(lines: DataFrame, layout: Layout, as_of=None, keep=LINE_ID) ->
             continue
         rule = spec.rules.get(name, raw(name))
         out[name] = rule(fields, out)
-    staged = split.select(*keep, *[out[n].alias(n) for n in outputs])
+    numbers = {n: spec.rules[n].number for n in outputs if hasattr(spec.rules.get(n), "number")}
+    large = F.concat_ws(",", *[F.when(V.is_too_large(fields[source], out[n]), F.lit(n)) for n, source in numbers.items()])
+    staged = split.select(*keep, *[out[n].alias(n) for n in outputs], large.alias(TOO_LARGE))
     key = F.col(f"`{spec.key}`")
     cond = header_filter(key, spec.token)
     for req in spec.require:

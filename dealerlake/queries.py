@@ -32,7 +32,7 @@ from dealerlake.operators.conform import conform_types
 from dealerlake import session
 from dealerlake.session import job_folder, new_folder
 from dealerlake.sinks import tables as K
-from dealerlake.sinks.dump import sql_tuple
+from dealerlake.sinks.dump import sql_tuple, table_dump, write_dumps
 from dealerlake.sources import archives as A
 from dealerlake.sources import packages as P
 from dealerlake.sources.feeds import line_scan, member_list, routed_members, skip_preamble
@@ -201,8 +201,13 @@ def exclude_branches(spark: SparkSession, d: str) -> DataFrame:
 
 
 def conform_types_check(spark: SparkSession, d: str) -> DataFrame:
+    """Counter-sales rows split into good ones, written typed, and rejected ones,
+    written with the reasons."""
     staged, layout = _staged(spark, d, "refmos")
-    return conform_types(staged, layout).select(*LINE_ID, "good", "reasons")
+    path = new_folder(spark, "conformed")
+    run = L.write_split(conform_types(staged, layout), layout, path)
+    schema = "package string, member string, line_no int, good boolean, reasons array<string>"
+    return spark.read.schema(schema).parquet(f"{path}/{run}").select(*LINE_ID, "good", "reasons")
 
 
 def _report_job(spark, d, report):
@@ -306,7 +311,10 @@ def money_rename(spark: SparkSession, d: str) -> DataFrame:
 
 
 def sql_dump(spark: SparkSession, d: str) -> DataFrame:
+    """Write one dump file per tenant of the counter-sales table; gives the rows as
+    they stand in the dumps."""
     table = _published(spark, d)
+    write_dumps(table_dump(table, "refmos"), new_folder(spark, "dumps"))
     return table.select("client", "branch", sql_tuple(table).alias("tuple"))
 
 

@@ -3,14 +3,15 @@
 A dump holds a comment header, ``DROP TABLE``, ``CREATE TABLE`` with the
 layout's declared types, and ``INSERT`` statements of bounded row count (none
 for an empty table).  Rows are rendered to SQL tuples by native expressions;
-statements are assembled per bounded bucket of rows inside each task, so a
-tenant with a third of all rows is spread over many tasks and many files.
-Files of one dump are written in statement order: replaying a dump means
-running its part files in name order.
+statements are assembled per bounded bucket of rows inside each task, so this
+work is spread over many tasks however large a tenant is.  A dump is one file: the
+task that writes it streams its statements in order, and holds only what it sorts.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -107,13 +108,33 @@ def sql_dump(rows: DataFrame, tenants: DataFrame, report: str, outputs,
     )
 
 
+def table_dump(table: DataFrame, report: str, tenants: DataFrame | None = None) -> DataFrame:
+    """Dump statements of a published table (client, branch, ...), with column types
+    from its schema, for ``tenants`` or else for every tenant with rows."""
+    text = {"string": "text", "int": "int(11)", "tinyint": "tinyint(4)"}
+    outputs = [(name, text.get(kind, kind)) for name, kind in table.dtypes]
+    tenants = table.select("client", "branch").distinct() if tenants is None else tenants
+    return sql_dump(table, tenants, report, outputs, "client", "branch")
+
+
 def write_dumps(statements: DataFrame, root: str) -> None:
-    """Write dump statements as text, one folder per client and dump file,
-    statements in order across the part files of each folder.  Only the dump
-    folders being written are replaced, so dumps of other reports written to
-    the same root stay."""
-    (statements.repartitionByRange("client", "file_name", "seq")
-        .sortWithinPartitions("client", "file_name", "seq")
-        .select("client", "file_name", "statement")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("client", "file_name").text(root))
+    """Write each dump as one text file ``<root>/client=<n>/<file_name>``, replacing
+    an older one.  Dumps are written aside first and take their names when all are
+    whole."""
+    spark, run = statements.sparkSession, f"{root}/_run-{uuid.uuid4().hex}"
+    # Names that cannot be NULL keep the sort: for others the writer sorts anew.
+    rows = statements.select(F.coalesce("client", F.lit(0)).alias("client"), F.coalesce("file_name", F.lit("")).alias("file_name"), "seq", "statement")
+    (rows.repartition("client", "file_name").sortWithinPartitions("client", "file_name", "seq")
+        .select("client", "file_name", "statement").write.partitionBy("client", "file_name").text(run))
+    hadoop, options = spark._jvm.org.apache.hadoop.fs, spark.sparkContext._gateway.new_array(
+        getattr(spark._jvm.org.apache.hadoop.fs, "Options$Rename"), 1)
+    options[0] = getattr(hadoop, "Options$Rename").valueOf("OVERWRITE")
+    made = hadoop.Path(run)
+    store = made.getFileSystem(spark._jsc.hadoopConfiguration())
+    files = hadoop.FileContext.getFileContext(made.toUri(), spark._jsc.hadoopConfiguration())
+    for part in store.globStatus(hadoop.Path(f"{run}/client=*/file_name=*/part-*")) or []:
+        folder = part.getPath().getParent()
+        client = hadoop.Path(root, folder.getParent().getName())
+        store.mkdirs(client)
+        files.rename(part.getPath(), hadoop.Path(client, folder.getName().removeprefix("file_name=")), options)
+    store.delete(made, True)

@@ -1,10 +1,12 @@
 """Report tables on shared storage, partitioned by tenant.
 
 Every refresh writes the new rows of its tenants into a run folder of its own.
-One small manifest names the run that holds each tenant's current rows, and
-replacing it, by a single rename, is what makes a refresh visible: all of it or
-nothing.  A tenant without rows is simply not named.  Readers take the named
-folders only and prune to the tenants they ask for.
+A small manifest names the run that holds each tenant's current rows.  Manifests
+are numbered and the last one counts: adding the next, by a single rename, is what
+makes a refresh visible, all of it or nothing.  Of two refreshes at the same time
+one finds the number taken and adds its tenants to the other's manifest.  A tenant
+without rows is simply not named.  Readers take the named folders only and prune to
+the tenants they ask for.
 """
 
 from __future__ import annotations
@@ -13,11 +15,12 @@ import json
 import os
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-MANIFEST = "_current.json"
+MANIFEST = "_manifest-{}.json"
 
 # Money columns that older tables carry without the ``$`` suffix.
 MONEY_NAMES = ["CostoActual", "CostoUnit", "Costo", "CostoCompra"]
@@ -37,11 +40,18 @@ def _store(spark: SparkSession, path: str):
     return at, at.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def read_manifest(spark: SparkSession, path: str) -> dict | None:
-    """``schema`` and ``tenants`` (partition folder to run) of a table, or None."""
-    at, store = _store(spark, f"{path}/{MANIFEST}")
-    if not store.exists(at):
+def _manifests(spark: SparkSession, path: str) -> list[int]:
+    at, store = _store(spark, f"{path}/{MANIFEST.format('*')}")
+    return sorted(int(f.getPath().getName().split("-")[1].split(".")[0]) for f in store.globStatus(at) or [])
+
+
+def read_manifest(spark: SparkSession, path: str, number: int | None = None) -> dict | None:
+    """``schema``, ``data`` (folder of the runs, seen from the table's) and ``tenants``
+    (partition folder to run) of a table, or None."""
+    number = number or max(_manifests(spark, path), default=0)
+    if not number:
         return None
+    at, store = _store(spark, f"{path}/{MANIFEST.format(f'{number:09d}')}")
     stream = store.open(at)
     try:
         return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
@@ -49,40 +59,77 @@ def read_manifest(spark: SparkSession, path: str) -> dict | None:
         stream.close()
 
 
-def write_manifest(spark: SparkSession, path: str, schema: dict, tenants: dict[str, str]) -> None:
-    """Replace the manifest by one rename."""
+def write_manifest(spark: SparkSession, path: str, number: int, manifest: dict) -> bool:
+    """Add manifest ``number`` by one rename; False if another writer has added it."""
     draft, store = _store(spark, f"{path}/_{uuid.uuid4().hex}.json")
     out = store.create(draft, True)
-    out.write(bytearray(json.dumps({"schema": schema, "tenants": tenants}).encode()))
+    out.write(bytearray(json.dumps(manifest).encode()))
     out.close()
-    final, _ = _store(spark, f"{path}/{MANIFEST}")
+    final, _ = _store(spark, f"{path}/{MANIFEST.format(f'{number:09d}')}")
     hadoop = spark._jvm.org.apache.hadoop.fs
-    rename = getattr(hadoop, "Options$Rename")
-    options = spark.sparkContext._gateway.new_array(rename, 1)
-    options[0] = rename.valueOf("OVERWRITE")
-    hadoop.FileContext.getFileContext(final.toUri(), spark._jsc.hadoopConfiguration()).rename(draft, final, options)
+    options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        hadoop.FileContext.getFileContext(final.toUri(), spark._jsc.hadoopConfiguration()).rename(draft, final, options)
+    except Py4JJavaError as error:
+        store.delete(draft, False)
+        if "FileAlreadyExists" in error.java_exception.getClass().getName():
+            return False
+        raise
+    return True
+
+
+def update_manifest(spark: SparkSession, path: str, change) -> None:
+    """Add the manifest that ``change`` makes of the current one, which it gets anew
+    whenever another writer was first."""
+    while True:
+        number = max(_manifests(spark, path), default=0)
+        if write_manifest(spark, path, number + 1, change(read_manifest(spark, path, number))):
+            return
 
 
 def _folder(partition_cols, values) -> str:
     return "/".join(f"{c}={v}" for c, v in zip(partition_cols, values))
 
 
+def write_run(df: DataFrame, path: str, partition_cols=("Client", "Branch")) -> str:
+    """Write rows into a new run folder of the table at ``path``; gives its name.
+    Nobody reads them before a manifest names them."""
+    run = f"run={uuid.uuid4().hex}"
+    balanced(df, partition_cols).write.partitionBy(*partition_cols).parquet(f"{path}/{run}")
+    return run
+
+
+def name_tenants(spark: SparkSession, path: str, schema: StructType, run: str, refreshed=(), partition_cols=("Client", "Branch"),
+                 data: str = ".") -> None:
+    """Make the rows in ``run`` the current ones of every tenant in it and of every
+    tenant in ``refreshed``, who may have none; others keep theirs.  ``data`` leads
+    from ``path`` to the folder that holds the run, if that is another table's."""
+    at, store = _store(spark, f"{_follow(path, data)}/{run}/" + "/".join("*=*" for _ in partition_cols))
+    written = ["/".join(status.getPath().toString().split("/")[-len(partition_cols):]) for status in store.globStatus(at) or []]
+    gone = {_folder(partition_cols, values) for values in refreshed}
+
+    def change(manifest):
+        kept = {t: r for t, r in (manifest or {"tenants": {}})["tenants"].items() if t not in gone}
+        return {"schema": schema.jsonValue(), "data": data, "tenants": kept | dict.fromkeys(written, run)}
+
+    update_manifest(spark, path, change)
+
+
+def _follow(path: str, way: str) -> str:
+    for step in way.split("/"):
+        path = path.rsplit("/", 1)[0] if step == ".." else path if step == "." else f"{path}/{step}"
+    return path
+
+
 def replace_tenants(df: DataFrame, path: str, refreshed=(), partition_cols=("Client", "Branch")) -> None:
     """Make ``df`` the rows of every tenant in it and of every tenant in
     ``refreshed`` (partition values), who may have none; others keep theirs.
 
     One write, whatever the number of tenants.  Stopped before the manifest is
-    replaced, it leaves the table as it was.  Rows of earlier runs stay on disk
-    until the storage's clean-up takes run folders that no manifest names.
+    added, it leaves the table as it was.  Rows of earlier runs, and earlier
+    manifests, stay on disk until the storage's clean-up takes them.
     """
-    spark, run = df.sparkSession, f"run={uuid.uuid4().hex}"
-    balanced(df, partition_cols).write.partitionBy(*partition_cols).parquet(f"{path}/{run}")
-    at, store = _store(spark, f"{path}/{run}/" + "/".join("*=*" for _ in partition_cols))
-    written = ["/".join(status.getPath().toString().split("/")[-len(partition_cols):]) for status in store.globStatus(at)]
-    tenants = (read_manifest(spark, path) or {"tenants": {}})["tenants"]
-    for values in refreshed:
-        tenants.pop(_folder(partition_cols, values), None)
-    write_manifest(spark, path, df.schema.jsonValue(), tenants | dict.fromkeys(written, run))
+    name_tenants(df.sparkSession, path, df.schema, write_run(df, path, partition_cols), refreshed, partition_cols)
 
 
 def read_tenants(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -92,10 +139,10 @@ def read_tenants(spark: SparkSession, path: str, schema: StructType | None = Non
     schema = StructType.fromJson(manifest["schema"]) if manifest else schema
     if schema is None:
         raise FileNotFoundError(f"no table at {path}")
-    folders = [f"{path}/{run}/{tenant}" for tenant, run in (manifest or {"tenants": {}})["tenants"].items()]
-    if not folders:
+    if not manifest or not manifest["tenants"]:
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema).option("basePath", path).parquet(*folders)
+    data = _follow(path, manifest["data"])
+    rows = spark.read.schema(schema).option("basePath", data).parquet(*[f"{data}/{run}/{tenant}" for tenant, run in manifest["tenants"].items()])
     return rows.select(*[F.col(f"`{name}`") for name in schema.names])
 
 
@@ -197,7 +244,6 @@ def purge_tenant(spark: SparkSession, client: int, table_path: str | None = None
     untouched; purging twice equals purging once."""
     db = namespace(client, prefix)
     spark.sql(f"DROP DATABASE IF EXISTS `{db}` CASCADE")
-    manifest = read_manifest(spark, table_path) if table_path else None
-    if manifest:
-        kept = {t: run for t, run in manifest["tenants"].items() if f"{client_col}={client}" not in t.split("/")}
-        write_manifest(spark, table_path, manifest["schema"], kept)
+    if table_path and read_manifest(spark, table_path):
+        update_manifest(spark, table_path, lambda manifest: manifest | {"tenants": {
+            t: run for t, run in manifest["tenants"].items() if f"{client_col}={client}" not in t.split("/")}})

@@ -2,8 +2,8 @@
 tenant-level full refresh, reruns and SQL dumps."""
 
 import datetime as dt
-import glob
 import os
+import re
 from decimal import Decimal
 
 import pytest
@@ -13,6 +13,7 @@ from dealerlake import queries
 from dealerlake.plans import load as L
 from dealerlake.session import read_table
 from dealerlake.sinks import tables
+from dealerlake.sinks.dump import table_dump, write_dumps
 from dealerlake.sinks.tables import read_tenants
 
 T0 = dt.datetime(2025, 6, 1, 12, 0, 0)
@@ -95,8 +96,7 @@ def test_sql_dump_files(spark, layouts, tmp_path):
     assert [(r.client, r.branch, r.report, r.file_name, r.rows) for r in listing] == [
         (47, 2, "sertec", "SERTEC02.sql.dump", 1)
     ]
-    parts = sorted(glob.glob(str(tmp_path / "dumps" / "client=47" / "file_name=SERTEC02.sql.dump" / "part-*")))
-    text = "".join(open(p, encoding="utf-8").read() for p in parts)
+    text = (tmp_path / "dumps" / "client=47" / "SERTEC02.sql.dump").read_text(encoding="utf-8")
     assert text.index("DROP TABLE IF EXISTS `sertec02`;") < text.index("CREATE TABLE `sertec02`")
     assert "INSERT INTO `sertec02`" in text
     assert "('47','2','OT 1001','AF10','2024-03-05','SERVICIO','GARANTIA','1.2600','2.0000000000','M 7','JOSE MUNOZ')" in text
@@ -180,3 +180,62 @@ def test_published_branches_follow_the_rows(spark, tmp_path):
         assert names == [f"client_71.refmos{b:02d}" for c, b, _ in given if c == 71]
         found = tables.read_namespace(spark, 71, "refmos")
         assert sorted(tuple(r) for r in found.collect()) == given if names else found is None
+
+
+def test_two_refreshes_at_once_both_stay(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "table")
+    rows = lambda *values: spark.createDataFrame(values, "Client int, Branch int, x int")
+    tables.replace_tenants(rows((1, 1, 10), (2, 1, 20), (3, 1, 30)), path)
+    write, others = tables.write_manifest, [((2, 1, 21),)]
+
+    def second_comes_first(*args):
+        if others:
+            tables.replace_tenants(rows(*others.pop()), path)
+        return write(*args)
+
+    monkeypatch.setattr(tables, "write_manifest", second_comes_first)
+    tables.replace_tenants(rows((1, 1, 11)), path, [(1, 1), (3, 1)])
+    assert sorted(map(tuple, read_tenants(spark, path).collect())) == [(1, 1, 11), (2, 1, 21)]
+
+
+def test_too_large_amounts_are_rejected(spark, layouts, tmp_path):
+    from dealerlake.sources.layouts import load_layouts
+
+    layout = load_layouts(layouts)["refmos"]
+    amounts = {"Cantidad": "Cantidad", "VentaUnit$": "VentaUnit$", "Venta$": "Venta$", "CostoUnit$": "CostoUnit$", "Costo$": "Costo$", "Utilidad$": "Utilidad$"}
+    amounts = {n: i for n, i in amounts.items() if i in layout.inputs and n in dict(layout.outputs)}
+    assert len(amounts) >= 5
+    # Made-up lines: one has plain amounts, one blank and junk ones, the others one of 40 digits.
+    values = {n: "1.5" for n in amounts.values()}
+    line = lambda **some: "|".join({"Factura": "f1", **values, **some}.get(n, "") for n in layout.inputs)
+    lines = ["|".join(layout.inputs), line(), line(**{i: ("", "N/D")[k % 2] for k, i in enumerate(amounts.values()) if i != "Cantidad"})]
+    lines += [line(**{i: "9" * 40}) for i in amounts.values()]
+    target = str(tmp_path / "tables")
+    status = L.load_reports(lines_df(spark, feed_rows("004702_20250601_1.zip", T0, "a_REFMOS.txt", lines)), layouts, target, reports=["refmos"])
+    assert [(r.loaded, r.rejected) for r in status.collect()] == [(2, len(amounts))]
+    rejects = {r.line_no: r.reasons for r in read_tenants(spark, os.path.join(target, "_rejects", "refmos")).collect()}
+    assert rejects == {4 + k: [f"{n}:type"] for k, n in enumerate(amounts)}
+
+
+def test_replaying_a_dump_gives_the_same_rows(spark, tmp_path):
+    # Made-up values with quotes, backslashes, line ends and NULLs; branch 2 has no rows.
+    values = [(7, 1, f"o'{k}\\ \n);", None if k % 3 else Decimal(k), dt.date(2025, 1, 1 + k % 28)) for k in range(1300)] + [(7, 3, None, None, None)]
+    table = spark.createDataFrame(values + values[:1], "client int, branch int, name string, paid decimal(12,4), day date").repartition(3)
+    tenants = spark.createDataFrame([(7, 1), (7, 2), (7, 3)], "client int, branch int")
+    for _ in range(2):
+        write_dumps(table_dump(table, "refmos", tenants), str(tmp_path))
+    assert sorted(n for n in os.listdir(tmp_path / "client=7") if n[0] != ".") == [f"REFMOS0{b}.sql.dump" for b in (1, 2, 3)]
+    found = []
+    for branch in (1, 2, 3):
+        text = (tmp_path / "client=7" / f"REFMOS0{branch}.sql.dump").read_text(encoding="utf-8")
+        head, *inserts = text.split(f"INSERT INTO `refmos0{branch}` (`client`,`branch`,`name`,`paid`,`day`) VALUES\n")
+        assert head.index("DROP TABLE IF EXISTS") < head.index(f"CREATE TABLE `refmos0{branch}`") and "`paid` decimal(12,4)" in head
+        assert len(inserts) == {1: len(inserts), 2: 0, 3: 1}[branch]
+        for statement in inserts:
+            rows = re.findall(r"\(((?:'(?:[^'\\]|\\.)*'|NULL|,)+)\)", statement, re.S)
+            assert 0 < len(rows) <= 500
+            for row in rows:
+                items = re.findall(r"'((?:[^'\\]|\\.)*)'|(NULL)", row, re.S)
+                c, b, name, paid, day = [None if null else re.sub(r"\\(.)", r"\1", item, flags=re.S) for item, null in items]
+                found.append((int(c), int(b), name, paid and Decimal(paid), day and dt.date.fromisoformat(day)))
+    assert sorted(found, key=str) == sorted(values + values[:1], key=str)
