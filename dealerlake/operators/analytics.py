@@ -105,3 +105,23 @@ def refresh_impact(before: DataFrame, after: DataFrame, refreshed: DataFrame) ->
     return refreshed.join(changes, tenant, "left").select(
         *tenant, "package", count("rows_before"), count("rows_after"), "sale_before", "sale_after",
         count("invoices_lost"), count("invoices_new"))
+
+
+def workshop_parts_check(service: DataFrame, workshop: DataFrame) -> DataFrame:
+    """Service invoices whose billed parts differ, in sale or cost, from the parts
+    issued to them; an amount that is missing counts as 0.
+
+    Both tables are stacked and summed by invoice, so no line meets another.
+    """
+    invoice = ["Client", "Branch", "Factura"]
+    side = lambda table, name, sale, cost: table.select(
+        *invoice, F.lit(name).alias("side"), F.col(f"`{sale}`").cast(AMOUNT).alias("sale"), F.col(f"`{cost}`").cast(AMOUNT).alias("cost"))
+    rows = side(service, "billed", "VentaPartes$", "CostoPartes$").unionAll(side(workshop, "issued", "Venta$", "Costo$"))
+    of = lambda name: F.col("side") == name
+    sums = rows.where("Factura <> ''").groupBy(*invoice).agg(
+        F.count_if(of("billed")).alias("service_lines"),
+        _total("sale", where=of("billed")).alias("billed_sale"), _total("cost", where=of("billed")).alias("billed_cost"),
+        F.count_if(of("issued")).alias("parts_lines"),
+        _total("sale", where=of("issued")).alias("issued_sale"), _total("cost", where=of("issued")).alias("issued_cost"))
+    amount = lambda name: F.coalesce(name, F.lit(0).cast(AMOUNT))
+    return sums.where((amount("billed_sale") != amount("issued_sale")) | (amount("billed_cost") != amount("issued_cost")))

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructField, StructType
 from dealerlake.functions import measures as M
 from dealerlake.functions import text as T
 from dealerlake.functions import values as V
-from dealerlake.operators import analytics
+from dealerlake.operators import analytics, customers
 from dealerlake.operators.fields import as_of_column
 from dealerlake.operators.summary import invoice_net_sign_summary
 from dealerlake.operators.summary import service_invoice_summary as service_invoice_summary_rows
@@ -647,6 +647,18 @@ def parts_turnover(spark: SparkSession, d: str) -> DataFrame:
     return analytics.parts_turnover(*_loaded(spark, d, "refinv", "refmos", "refser"))
 
 
+def workshop_parts_check(spark: SparkSession, d: str) -> DataFrame:
+    """Service invoices whose billed parts differ from the parts issued to them."""
+    return analytics.workshop_parts_check(*_loaded(spark, d, "servta", "refser"))
+
+
+def customer_groups(spark: SparkSession, d: str) -> DataFrame:
+    """Customers of a client that share a phone or an e-mail address, directly or
+    through others."""
+    contacts = customers.customer_contacts(*_loaded(spark, d, "vtanue", "vtausa", "refmos", "servta"))
+    return customers.customer_groups(spark, contacts, new_folder(spark, "customer-groups"))
+
+
 def missing_feeds(spark: SparkSession, d: str) -> DataFrame:
     """Reports that each tenant's newest package lacks, whose tables keep older
     data."""
