@@ -27,11 +27,12 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from dealerlake.functions.text import register_functions
 from dealerlake.operators.conform import conform_types, good_rows, truncate_to_width
+from dealerlake.operators.erasure import erased_rows
 from dealerlake.operators.summary import service_invoice_summary
 from dealerlake.plans.reports import LINE_ID, SPECS, stage_report, type_report
 from dealerlake.session import BROADCAST_MAX_ROWS, join_small
 from dealerlake.sinks.dump import sql_dump, write_dumps
-from dealerlake.sinks.tables import balanced, name_tenants, read_tenants, replace_tenants, write_run
+from dealerlake.sinks.tables import balanced, exists, name_tenants, read_tenants, replace_tenants, write_run
 from dealerlake.sources.archives import archive_lines
 from dealerlake.sources.feeds import attach_members, loadable_members, routed_members, skip_preamble
 from dealerlake.sources.layouts import Layout, load_layouts, read_version, spark_type
@@ -41,6 +42,8 @@ log = logging.getLogger(__name__)
 
 STATUS_SCHEMA = "client int, branch int, report string, package string, status string, loaded bigint, rejected bigint"
 SUMMARY_TABLE = "servtc"
+# Keys of customers who asked to be erased, beside the tables.
+ERASED = "_erased"
 
 
 def newest_packages(routed: DataFrame, excluded=()) -> DataFrame:
@@ -110,10 +113,23 @@ def loaded_rows(lines: DataFrame, layout_files: DataFrame, report: str, as_of="2
     return type_report(good_rows(conformed), layout)
 
 
-def write_split(conformed: DataFrame, layout: Layout, path: str) -> str:
+def table_schema(layout: Layout) -> StructType:
+    return StructType([StructField(n, spark_type(layout.output_type(n))) for n, _ in layout.outputs])
+
+
+def erased_customers(spark: SparkSession, target: str) -> DataFrame | None:
+    """Distinct keys of the customers erased from the tables under ``target``; None if
+    nobody ever asked."""
+    path = f"{target}/{ERASED}"
+    return spark.read.schema("customer string").parquet(path).distinct() if exists(spark, path) else None
+
+
+def write_split(conformed: DataFrame, layout: Layout, path: str, erased: DataFrame | None = None) -> str:
     """Write conformed rows once, typed, with good and rejected ones in folders of
-    their own; gives the name of the run."""
+    their own; gives the name of the run.  Customers in ``erased`` stay unknown."""
     typed = type_report(conformed, layout, keep=[*LINE_ID, "reasons", "good"])
+    if erased is not None and "RFC" in typed.columns:
+        typed = erased_rows(typed, erased)
     return write_run(typed, path, ("good", "Client", "Branch"))
 
 
@@ -127,8 +143,8 @@ def _load_one(staged: DataFrame, layout: Layout, target: str, as_of, tenants,
     no more than the files' own row counts."""
     spark, report = staged.sparkSession, layout.report
     path, rejects = os.path.join(target, report), os.path.join(target, "_rejects", report)
-    run = write_split(report_rows(staged, layout, as_of, on_misfit), layout, path)
-    good = StructType([StructField(n, spark_type(layout.output_type(n))) for n, _ in layout.outputs])
+    run = write_split(report_rows(staged, layout, as_of, on_misfit), layout, path, erased_customers(spark, target))
+    good = table_schema(layout)
     bad = StructType.fromDDL("package string, member string, line_no int, Client int, Branch int, reasons array<string>")
     written = spark.read.schema(StructType([StructField("good", BooleanType()), *good])).parquet(f"{path}/{run}")
     counts = written.groupBy("Client", "Branch").agg(F.count_if("good").alias("loaded"), F.count_if(~F.col("good")).alias("rejected")).collect()
@@ -209,8 +225,7 @@ def load_reports(lines: DataFrame, layout_files: DataFrame, target: str, as_of="
 def report_table(spark: SparkSession, target: str, layout: Layout) -> DataFrame:
     """A loaded report table, columns in layout order; empty if no tenant sent
     the report."""
-    schema = StructType([StructField(n, spark_type(layout.output_type(n))) for n, _ in layout.outputs])
-    table = read_tenants(spark, os.path.join(target, layout.report), schema)
+    table = read_tenants(spark, os.path.join(target, layout.report), table_schema(layout))
     return table.select(*[F.col(f"`{n}`") for n, _ in layout.outputs])
 
 

@@ -40,6 +40,11 @@ def _store(spark: SparkSession, path: str):
     return at, at.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    at, store = _store(spark, path)
+    return store.exists(at)
+
+
 def _manifests(spark: SparkSession, path: str) -> list[int]:
     at, store = _store(spark, f"{path}/{MANIFEST.format('*')}")
     return sorted(int(f.getPath().getName().split("-")[1].split(".")[0]) for f in store.globStatus(at) or [])
@@ -99,13 +104,18 @@ def write_run(df: DataFrame, path: str, partition_cols=("Client", "Branch")) ->
     return run
 
 
+def _written(spark: SparkSession, run: str, partition_cols) -> list[str]:
+    """Partition folders of the tenants with rows in a run folder."""
+    at, store = _store(spark, f"{run}/" + "/".join("*=*" for _ in partition_cols))
+    return ["/".join(status.getPath().toString().split("/")[-len(partition_cols):]) for status in store.globStatus(at) or []]
+
+
 def name_tenants(spark: SparkSession, path: str, schema: StructType, run: str, refreshed=(), partition_cols=("Client", "Branch"),
                  data: str = ".") -> None:
     """Make the rows in ``run`` the current ones of every tenant in it and of every
     tenant in ``refreshed``, who may have none; others keep theirs.  ``data`` leads
     from ``path`` to the folder that holds the run, if that is another table's."""
-    at, store = _store(spark, f"{_follow(path, data)}/{run}/" + "/".join("*=*" for _ in partition_cols))
-    written = ["/".join(status.getPath().toString().split("/")[-len(partition_cols):]) for status in store.globStatus(at) or []]
+    written = _written(spark, f"{_follow(path, data)}/{run}", partition_cols)
     gone = {_folder(partition_cols, values) for values in refreshed}
 
     def change(manifest):
@@ -132,6 +142,34 @@ def replace_tenants(df: DataFrame, path: str, refreshed=(), partition_cols=("Cli
     name_tenants(df.sparkSession, path, df.schema, write_run(df, path, partition_cols), refreshed, partition_cols)
 
 
+def rewrite_tenants(rows: DataFrame, path: str, old: dict, partition_cols=("Client", "Branch")) -> None:
+    """Put ``rows`` in place of those that ``old``, a manifest with the tenants to
+    change only, names.  A tenant that another writer has refreshed since keeps that
+    writer's rows."""
+    spark, data = rows.sparkSession, _follow(path, old["data"])
+    # A run's tenants may lie in a folder within it.
+    within = next(iter(old["tenants"].values())).split("/")[1:]
+    run = "/".join([f"run={uuid.uuid4().hex}", *within])
+    balanced(rows, partition_cols).write.partitionBy(*partition_cols).parquet(f"{data}/{run}")
+    written = _written(spark, f"{data}/{run}", partition_cols)
+
+    def change(manifest):
+        same = {t for t, before in old["tenants"].items() if manifest["tenants"].get(t) == before}
+        kept = {t: r for t, r in manifest["tenants"].items() if t not in same}
+        return manifest | {"tenants": kept | {t: run for t in written if t in same}}
+
+    update_manifest(spark, path, change)
+
+
+def read_named(spark: SparkSession, path: str, manifest: dict, schema: StructType) -> DataFrame:
+    """Rows that a manifest of the table at ``path`` names, with the columns of ``schema``."""
+    if not manifest["tenants"]:
+        return spark.createDataFrame([], schema)
+    data = _follow(path, manifest["data"])
+    rows = spark.read.schema(schema).option("basePath", data).parquet(*[f"{data}/{run}/{tenant}" for tenant, run in manifest["tenants"].items()])
+    return rows.select(*[F.col(f"`{name}`") for name in schema.names])
+
+
 def read_tenants(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Current rows of a table.  A table that was never written is empty, with the
     given schema."""
@@ -139,11 +177,7 @@ def read_tenants(spark: SparkSession, path: str, schema: StructType | None = Non
     schema = StructType.fromJson(manifest["schema"]) if manifest else schema
     if schema is None:
         raise FileNotFoundError(f"no table at {path}")
-    if not manifest or not manifest["tenants"]:
-        return spark.createDataFrame([], schema)
-    data = _follow(path, manifest["data"])
-    rows = spark.read.schema(schema).option("basePath", data).parquet(*[f"{data}/{run}/{tenant}" for tenant, run in manifest["tenants"].items()])
-    return rows.select(*[F.col(f"`{name}`") for name in schema.names])
+    return read_named(spark, path, manifest or {"tenants": {}}, schema)
 
 
 def refresh_tenants(new_rows: DataFrame, path: str, refreshed: DataFrame,
