@@ -237,18 +237,26 @@ def publish_tenant(df: DataFrame, client: int, root: str, report: str,
     The namespace (a catalog database located under ``root``) is created if
     absent.  Afterwards it holds one table ``<report><branch code>`` for each
     branch with rows, and none for other branches.  Returns the table names.
+
+    The rows are written once, whatever the number of branches, and each table is
+    defined over its branch's folder.  Folders of earlier runs stay until they are
+    cleaned up or the client is purged.
     """
     spark = df.sparkSession
     db = namespace(client, prefix)
     location = os.path.join(root, db)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{location}'")
-    mine = df.where(F.col(client_col) == client)
-    branches = sorted(r[0] for r in mine.select(branch_col).distinct().collect())
+    # Files lack the column they are divided by, so that is a copy.
+    folder = f"{branch_col}_folder"
+    run = f"{location}/{report}-{uuid.uuid4().hex}"
+    mine = df.where(F.col(client_col) == client).withColumn(folder, F.col(branch_col))
+    balanced(mine, [folder]).write.partitionBy(folder).parquet(run)
+    branches = sorted(int(name.split("=")[1]) for name in _written(spark, run, [folder]))
     names = [f"{report}{b:02d}" for b in branches]
-    for name in set(_published_tables(spark, db, report)) - set(names):
+    for name in {*_published_tables(spark, db, report), *names}:
         spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
     for b, name in zip(branches, names):
-        mine.where(F.col(branch_col) == b).write.mode("overwrite").format("parquet").saveAsTable(f"{db}.{name}")
+        spark.catalog.createTable(f"{db}.{name}", f"{run}/{folder}={b}", "parquet", df.schema)
     return [f"{db}.{name}" for name in names]
 
 

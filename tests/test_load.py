@@ -180,6 +180,18 @@ def test_published_branches_follow_the_rows(spark, tmp_path):
         assert names == [f"client_71.refmos{b:02d}" for c, b, _ in given if c == 71]
         found = tables.read_namespace(spark, 71, "refmos")
         assert sorted(tuple(r) for r in found.collect()) == given if names else found is None
+    # Purging takes the files too, those of earlier runs included.
+    tables.purge_tenant(spark, 71)
+    assert not os.path.exists(tmp_path / "client_71")
+
+
+def test_publishing_writes_once(spark, tmp_path):
+    rows = spark.createDataFrame([(73, b, v) for b in range(1, 13) for v in range(3)], "client int, branch int, v int")
+    assert len(tables.publish_tenant(rows, 73, str(tmp_path), "refmos")) == 12
+    runs = os.listdir(tmp_path / "client_73")
+    assert len(runs) == 1 and len([f for f in os.listdir(tmp_path / "client_73" / runs[0]) if f.startswith("branch_folder=")]) == 12
+    assert spark.table("client_73.refmos07").collect() == rows.where("branch = 7").collect()
+    tables.purge_tenant(spark, 73)
 
 
 def test_two_refreshes_at_once_both_stay(spark, tmp_path, monkeypatch):
