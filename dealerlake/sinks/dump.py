@@ -132,9 +132,13 @@ def write_dumps(statements: DataFrame, root: str) -> None:
     made = hadoop.Path(run)
     store = made.getFileSystem(spark._jsc.hadoopConfiguration())
     files = hadoop.FileContext.getFileContext(made.toUri(), spark._jsc.hadoopConfiguration())
-    for part in store.globStatus(hadoop.Path(f"{run}/client=*/file_name=*/part-*")) or []:
-        folder = part.getPath().getParent()
-        client = hadoop.Path(root, folder.getParent().getName())
-        store.mkdirs(client)
-        files.rename(part.getPath(), hadoop.Path(client, folder.getName().removeprefix("file_name=")), options)
+    # There is a file for each tenant, so it gets as few calls as can be.
+    for client in store.listStatus(made):
+        client = client.getPath()
+        if client.getName().startswith("client="):
+            store.mkdirs(hadoop.Path(root, client.getName()))
+            for part in store.globStatus(hadoop.Path(client, "file_name=*/part-*")):
+                path = part.getPath()
+                name = path.toString().split("/")[-2].removeprefix("file_name=")
+                files.rename(path, hadoop.Path(f"{root}/{client.getName()}/{name}"), options)
     store.delete(made, True)

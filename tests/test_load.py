@@ -251,3 +251,13 @@ def test_replaying_a_dump_gives_the_same_rows(spark, tmp_path):
                 c, b, name, paid, day = [None if null else re.sub(r"\\(.)", r"\1", item, flags=re.S) for item, null in items]
                 found.append((int(c), int(b), name, paid and Decimal(paid), day and dt.date.fromisoformat(day)))
     assert sorted(found, key=str) == sorted(values + values[:1], key=str)
+
+
+def test_staged_lines_lie_in_files_of_bounded_length(spark, tmp_path):
+    # Made-up lines, so alike that they would all fit one small file.
+    lines = spark.range(1, 45_001).select(
+        F.lit("004702_20250601_1.zip").alias("package"), F.lit(T0).alias("received_at"), F.lit("a_SERTEC.txt").alias("member"),
+        F.col("id").cast("int").alias("line_no"), F.lit("|1|x").alias("line"))
+    staged = L.stage_newest_lines(lines, str(tmp_path / "lines"))
+    sizes = [r["count"] for r in staged.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 45_000 and max(sizes) <= tables.LINES_PER_FILE
