@@ -109,3 +109,18 @@ def test_sales_history(spark, data_root):
     assert {p.endswith(".2") for p, *_ in want.values()} == {True, False}
     again = history.sales_history(lines, tables["layout_files"], f"{folder}/tables", f"{folder}/2")
     assert Counter(again.collect()) == Counter(found.collect())
+
+
+def test_sales_history_cleans_rows_once(spark, data_root, monkeypatch):
+    tables = {name: spark.read.parquet(os.path.join(data_root, "sf0.001", f"{name}.parquet")) for name in ("feed_lines", "layout_files")}
+    last_sent, plans = history.last_sent, []
+
+    def seen(rows, arrivals):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return last_sent(rows, arrivals)
+
+    monkeypatch.setattr(history, "last_sent", seen)
+    folder = new_folder(spark, "history")
+    history.sales_history(tables["feed_lines"], tables["layout_files"], f"{folder}/tables", folder)
+    # The rows are read twice, so they must be stored ones and not lines to clean.
+    assert len(plans) == len(history.SALES_REPORTS) and not any("split(" in plan for plan in plans)
