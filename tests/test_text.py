@@ -71,3 +71,14 @@ def test_price_options(spark):
     cleaned = [r[0] for r in df.select(V.blank_price_to_zero(F.col("v"), clean_first=True)).collect()]
     assert [str(x) for x in plain] == ["12.5000", "0.0000", "0.0000"]
     assert [str(x) for x in cleaned] == ["1250.0000", "0.0000", "0.0000"]
+
+
+def test_plain_values_are_cleaned_like_others(spark):
+    """A value in ASCII takes a shorter way.  With a folded letter in it, it takes the
+    long one, and the rest must come out the same."""
+    marks = [chr(c) for c in range(1, 128) if chr(c) not in "xX"]
+    values = [f"{a}x{b}{a}y{b}" for a in marks for b in ("", "-", ".", "@", "<", " ")]
+    df = spark.createDataFrame([(v, v.replace("x", "xé")) for v in values], "plain string, other string")
+    for clean in (T.clean_code, T.clean_code_angle, T.clean_text, T.clean_text_ascii_first, T.clean_email):
+        rows = df.select(clean(df.plain).alias("plain"), clean(df.other).alias("other")).collect()
+        assert [r.plain for r in rows] == [r.other.replace("XE", "X", 1) for r in rows]
